@@ -241,6 +241,24 @@ WHERE b.boh_qty > 0
   AND NOT EXISTS (SELECT 1 FROM inv_cycle_counts c WHERE c.lot_id = l.lot_id AND c.facility = l.facility)
 """
 
+RECONCILIATION_ROWS_SQL = _RECON_ROWS_SQL
+
+
+def with_lines_sql(sql: str, lines_sql: str) -> str:
+    """``sql`` with the pick feed replaced by the rows of ``lines_sql``."""
+    return sql.replace("JOIN inv_order_lines ", f"JOIN ({lines_sql}) ").replace(
+        "FROM inv_order_lines ", f"FROM ({lines_sql}) "
+    )
+
+
+def _latest_lines_sql() -> str:
+    from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
+
+    return with_lines_sql(EOW_RECONCILIATION_SQL, ORDER_LINE_STATUS_UPSERT_SQL)
+
+
+EOW_RECONCILIATION_LATEST_LINES_SQL = _latest_lines_sql()
+
 FACILITY_VARIANCE_SUMMARY_SQL = f"""
 SELECT facility, count(*) AS lots_reconciled,
        CAST(count(*) FILTER (WHERE variance_flag = 'NEEDS INVESTIGATION') AS BIGINT) AS lots_flagged,
