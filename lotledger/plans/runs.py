@@ -15,7 +15,9 @@ from lotledger.operators import aging, approx, current_state, excursions, fefo,
 from lotledger.operators import reconciliation as recon
 from lotledger.operators import reports
 from lotledger.sources import storage
-from lotledger.sources.tables import InventoryTables
+from lotledger.sources.schemas import LINES
+from lotledger.sources.tables import InventoryTables, table_path
+from lotledger.streaming import feed as streams
 
 
 def _tables(spark: SparkSession, source_dir: str) -> InventoryTables:
@@ -385,3 +387,33 @@ def run_facility_risk_scorecard(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_lot_action_list(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.lot_action_list(_tables(spark, source_dir))
+
+
+# Streams over the pick feed (run until caught up, then the stored result is returned).
+
+
+def _feed_source(source_dir: str) -> str:
+    return table_path(source_dir, LINES)
+
+
+def run_order_line_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.ingest_order_lines(spark, _feed_source(source_dir))
+
+
+def run_dispatch_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.dispatch_totals(spark, _feed_source(source_dir))
+
+
+def run_excursion_units_at_risk_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return streams.excursion_units_at_risk(spark, _feed_source(source_dir), t.skus, t.lots)
+
+
+def run_fefo_violation_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return streams.fefo_violation_alerts(spark, _feed_source(source_dir), t.lots, t.boh)
+
+
+def run_stalled_order_monitor_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return streams.stalled_order_monitor(spark, _feed_source(source_dir), t.lots)

@@ -1,7 +1,7 @@
 """Where stored results go, and how they are written.
 
 Results and stream checkpoints live under one shared root. The root is the
-session setting ``lotledger.output.dir`` when present, otherwise a
+session setting ``spark.lotledger.output.dir`` when present, otherwise a
 ``lotledger`` folder inside the cluster's ``spark.checkpoint.dir``. Only on a
 local master with neither set does the library make a scratch folder of its
 own; on a cluster that is an error, since a machine-local folder would not
@@ -24,7 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "lotledger.output.dir"
+OUTPUT_DIR_CONF = "spark.lotledger.output.dir"
 VERSION_PREFIX = "v="
 
 

@@ -118,3 +118,16 @@ class InventoryTables:
     def with_lines(self, lines: DataFrame) -> "InventoryTables":
         """The same tables with a different pick feed (for example, its current state)."""
         return InventoryTables(self.skus, self.lots, self.boh, lines, self.counts)
+
+
+def _scan_sql(table: str) -> str:
+    columns = ", ".join(f.name for f in S.SCHEMAS[table].fields)
+    return f"SELECT {columns} FROM {table}"
+
+
+# DuckDB statements of the scans: the declared columns, every stored row.
+SCAN_SKUS_SQL = _scan_sql(S.SKUS)
+SCAN_LOTS_SQL = _scan_sql(S.LOTS)
+SCAN_BOH_SNAPSHOT_SQL = _scan_sql(S.BOH)
+SCAN_ORDER_LINES_SQL = _scan_sql(S.LINES)
+SCAN_CYCLE_COUNTS_SQL = _scan_sql(S.COUNTS)

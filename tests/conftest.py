@@ -16,7 +16,7 @@ def spark():
     session = build_session(
         "local[4]",
         shuffle_partitions=4,
-        **{"spark.checkpoint.dir": f"{scratch}/ckpt", "lotledger.output.dir": f"{scratch}/out"},
+        **{"spark.checkpoint.dir": f"{scratch}/ckpt", "spark.lotledger.output.dir": f"{scratch}/out"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -12,11 +12,22 @@ import pytest
 from lotledger.operators import aging, current_state, excursions, fefo, movement, profiling, quality, reports
 from lotledger.operators import reconciliation as recon
 from lotledger.plans import runs
+from lotledger.sources import tables
 
 from .conftest import duckdb_over
 from .rowcompare import multiset_diff
 
 CASES = {
+    "scan_skus": (runs.run_scan_skus, tables.SCAN_SKUS_SQL),
+    "scan_lots": (runs.run_scan_lots, tables.SCAN_LOTS_SQL),
+    "scan_boh_snapshot": (runs.run_scan_boh_snapshot, tables.SCAN_BOH_SNAPSHOT_SQL),
+    "scan_cycle_counts": (runs.run_scan_cycle_counts, tables.SCAN_CYCLE_COUNTS_SQL),
+    "scan_order_lines": (runs.run_scan_order_lines, tables.SCAN_ORDER_LINES_SQL),
+    "order_line_stream_ingest": (runs.run_order_line_stream_ingest, tables.SCAN_ORDER_LINES_SQL),
+    "dispatch_totals_stream": (runs.run_dispatch_totals_stream, fefo.DISPATCHED_BY_FACILITY_SKU_SQL),
+    "excursion_units_at_risk_stream": (runs.run_excursion_units_at_risk_stream, excursions.UNITS_AT_RISK_SQL),
+    "fefo_violation_alerts_stream": (runs.run_fefo_violation_alerts_stream, fefo.FEFO_VIOLATIONS_SQL),
+    "stalled_order_monitor_stream": (runs.run_stalled_order_monitor_stream, aging.STALLED_ORDER_DETAIL_SQL),
     "table_row_counts": (runs.run_table_row_counts, profiling.TABLE_ROW_COUNTS_SQL),
     "table_schema_report": (runs.run_table_schema_report, profiling.TABLE_SCHEMA_REPORT_SQL),
     "warehouse_data_check": (runs.run_warehouse_data_check, profiling.WAREHOUSE_DATA_CHECK_SQL),
