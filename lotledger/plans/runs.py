@@ -417,3 +417,13 @@ def run_fefo_violation_alerts_stream(spark: SparkSession, source_dir: str) -> Da
 def run_stalled_order_monitor_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return streams.stalled_order_monitor(spark, _feed_source(source_dir), t.lots)
+
+
+# The weekly audit.
+
+
+def run_weekly_inventory_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run or resume the weekly audit at the default as-of date; return its manifest."""
+    from lotledger.plans.weekly_audit import weekly_inventory_audit
+
+    return weekly_inventory_audit(spark, source_dir)

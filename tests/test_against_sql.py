@@ -11,7 +11,7 @@ import pytest
 
 from lotledger.operators import aging, current_state, excursions, fefo, movement, profiling, quality, reports
 from lotledger.operators import reconciliation as recon
-from lotledger.plans import runs
+from lotledger.plans import runs, weekly_audit
 from lotledger.sources import tables
 
 from .conftest import duckdb_over
@@ -93,6 +93,7 @@ CASES = {
     "distinct_units_affected": (runs.run_distinct_units_affected, reports.DISTINCT_UNITS_AFFECTED_SQL),
     "facility_risk_scorecard": (runs.run_facility_risk_scorecard, reports.FACILITY_RISK_SCORECARD_SQL),
     "lot_action_list": (runs.run_lot_action_list, reports.LOT_ACTION_LIST_SQL),
+    "weekly_inventory_audit": (runs.run_weekly_inventory_audit, weekly_audit.WEEKLY_INVENTORY_AUDIT_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
