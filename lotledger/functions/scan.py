@@ -1,0 +1,64 @@
+"""Running totals that stay distributed when one group holds most of the rows.
+
+A window partitioned by the group key sends each group to one task, so a
+group holding a third of the data would be computed by a single task.
+``running_aggregate`` instead range-partitions the rows by (group, order) into
+balanced chunks, so a large group spans many chunks, and computes the running
+value in two passes:
+
+1. within each chunk, a window over (group, chunk) gives the local running
+   value; each (group, chunk) holds at most one range partition of rows;
+2. per (group, chunk) totals, a small table, give each chunk the value of all
+   earlier chunks of its group (a window over at most ``chunks`` rows per
+   group), which is combined with the local value.
+
+The chunk a row lands in depends on the sampled range bounds, so the chunked
+rows are checkpointed (to the shared ``spark.checkpoint.dir``) before they are
+used twice; a recomputation after a lost executor then sees the same chunks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lotledger.sources.storage import checkpoint_dir
+
+_COMBINE = {
+    "sum": (F.sum, lambda before, local: F.coalesce(before, F.lit(0)) + local),
+    "max": (F.max, lambda before, local: F.greatest(before, local)),
+}
+
+
+def running_aggregate(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    value: Column,
+    out_col: str,
+    how: str = "sum",
+    chunks: int | None = None,
+) -> DataFrame:
+    """``df`` with ``out_col`` = running ``how`` of ``value`` within each group, in ``order``.
+
+    Rows of a group must have a total order under ``order``; the running value
+    includes the current row. Group keys must not be NULL. ``how`` is ``'sum'``
+    or ``'max'`` (NULL values are skipped by both).
+    """
+    agg, combine = _COMBINE[how]
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    chunked = (
+        df.withColumn("_value", value)
+        .repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local_w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumn("_local", agg("_value").over(local_w))
+    totals = chunked.groupBy(*group_cols, "_chunk").agg(agg("_value").alias("_chunk_value"))
+    before_w = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_before", agg("_chunk_value").over(before_w)).drop("_chunk_value")
+    joined = local.join(offsets, [*group_cols, "_chunk"])
+    return joined.withColumn(out_col, combine(F.col("_before"), F.col("_local"))).drop("_value", "_chunk", "_local", "_before")

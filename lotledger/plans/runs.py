@@ -427,3 +427,10 @@ def run_weekly_inventory_audit(spark: SparkSession, source_dir: str) -> DataFram
     from lotledger.plans.weekly_audit import weekly_inventory_audit
 
     return weekly_inventory_audit(spark, source_dir)
+
+
+def run_fefo_allocation_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lotledger.operators.allocation import fefo_allocation_replay
+
+    t = _tables(spark, source_dir)
+    return fefo_allocation_replay(t.lines, t.lots, t.boh)

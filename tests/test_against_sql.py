@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from lotledger.operators import aging, current_state, excursions, fefo, movement, profiling, quality, reports
+from lotledger.operators import aging, allocation, current_state, excursions, fefo, movement, profiling, quality, reports
 from lotledger.operators import reconciliation as recon
 from lotledger.plans import runs, weekly_audit
 from lotledger.sources import tables
@@ -94,6 +94,7 @@ CASES = {
     "facility_risk_scorecard": (runs.run_facility_risk_scorecard, reports.FACILITY_RISK_SCORECARD_SQL),
     "lot_action_list": (runs.run_lot_action_list, reports.LOT_ACTION_LIST_SQL),
     "weekly_inventory_audit": (runs.run_weekly_inventory_audit, weekly_audit.WEEKLY_INVENTORY_AUDIT_SQL),
+    "fefo_allocation_replay": (runs.run_fefo_allocation_replay, allocation.FEFO_ALLOCATION_REPLAY_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
