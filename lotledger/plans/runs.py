@@ -434,3 +434,9 @@ def run_fefo_allocation_replay(spark: SparkSession, source_dir: str) -> DataFram
 
     t = _tables(spark, source_dir)
     return fefo_allocation_replay(t.lines, t.lots, t.boh)
+
+
+def run_variance_root_cause_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lotledger.operators.attribution import variance_root_cause_attribution
+
+    return variance_root_cause_attribution(_tables(spark, source_dir))
