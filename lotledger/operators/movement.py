@@ -105,6 +105,41 @@ def order_fill_rate(lines: DataFrame) -> DataFrame:
     return agg.withColumn("fill_rate_pct", pct(F.col("units_fulfilled"), F.col("units_ordered")))
 
 
+def short_shelf_life_dispatches(lines: DataFrame, lots: DataFrame, skus: DataFrame, min_life_pct: float = 25) -> DataFrame:
+    """Picks that left with less than ``min_life_pct`` percent of the product's shelf life.
+
+    Cold-chain customers commonly refuse stock near its end of life. For every
+    feed row with a positive picked quantity, a known lot with an expiry and
+    an order date, the days left are expiry minus order date and the share is
+    taken of the lot's product shelf life. Product rows equal in sku_id are
+    copies, so one shelf life per product is used (the largest, should they
+    differ). Rows of products without a positive shelf life are left out.
+    """
+    life = skus.where(F.col("shelf_life_days") > 0).groupBy("sku_id").agg(F.max("shelf_life_days").alias("shelf_life_days"))
+    lot_life = lots.select("lot_id", F.col("sku_id").alias("lot_sku_id"), "expiration_date").join(
+        life.withColumnRenamed("sku_id", "lot_sku_id"), "lot_sku_id"
+    )
+    picked = lines.where(F.col("qty_fulfilled") > 0).select("order_line_id", "lot_id", "facility", "order_date", "qty_fulfilled")
+    joined = picked.join(lot_life, "lot_id")
+    days_left = days_between(F.col("expiration_date"), F.col("order_date"))
+    share = pct(days_left, F.col("shelf_life_days"))
+    return (
+        joined.select(
+            "order_line_id",
+            "lot_id",
+            "facility",
+            F.col("lot_sku_id").alias("sku_id"),
+            "order_date",
+            "expiration_date",
+            "shelf_life_days",
+            days_left.alias("days_left"),
+            share.alias("life_left_pct"),
+            "qty_fulfilled",
+        )
+        .where(F.col("life_left_pct") < F.lit(min_life_pct))
+    )
+
+
 # DuckDB statements of the same results.
 LOT_DISPATCH_SUMMARY_SQL = """
 SELECT lot_id, facility, count(*) AS line_rows, count(DISTINCT order_line_id) AS distinct_lines,
@@ -152,3 +187,15 @@ SELECT facility, sku_id, count(*) AS line_rows, CAST(sum(qty_ordered) AS BIGINT)
 FROM inv_order_lines WHERE qty_ordered IS NOT NULL AND qty_fulfilled IS NOT NULL
 GROUP BY facility, sku_id
 """
+
+SHORT_SHELF_LIFE_DISPATCHES_SQL = f"""
+WITH life AS (SELECT sku_id, max(shelf_life_days) AS shelf_life_days FROM inv_skus WHERE shelf_life_days > 0 GROUP BY sku_id),
+r AS (
+  SELECT o.order_line_id, o.lot_id, o.facility, l.sku_id, o.order_date, l.expiration_date, f.shelf_life_days,
+         CAST(l.expiration_date - o.order_date AS INTEGER) AS days_left,
+         {pct_sql('l.expiration_date - o.order_date', 'f.shelf_life_days')} AS life_left_pct, o.qty_fulfilled
+  FROM inv_order_lines o JOIN inv_lots l ON l.lot_id = o.lot_id JOIN life f ON f.sku_id = l.sku_id
+  WHERE o.qty_fulfilled > 0
+)
+SELECT * FROM r WHERE life_left_pct < 25
+"""

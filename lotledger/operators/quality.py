@@ -299,6 +299,26 @@ def dq_orphan_skus(lots: DataFrame, skus: DataFrame) -> DataFrame:
     return lots.select("lot_id", "sku_id", "facility").join(ids, "sku_id", "left_anti").select("lot_id", "sku_id", "facility")
 
 
+def dq_excursion_flag_variants(lots: DataFrame) -> DataFrame:
+    """Lot rows whose excursion flag is spelt other than exactly 'true' or 'false'.
+
+    The breach analyses accept only the exact text 'true', so a lot flagged
+    'TRUE' or 'true ' is silently treated as not breached. ``reads_as`` is the
+    flag trimmed and lower-cased; ``missed_breach`` marks the rows that read
+    as 'true' but are not counted as breached.
+    """
+    flag = F.col("excursion_flag")
+    reads_as = F.lower(F.trim(flag))
+    return lots.where(flag.isNotNull() & ~flag.isin("true", "false")).select(
+        "lot_id",
+        "sku_id",
+        "facility",
+        "excursion_flag",
+        reads_as.alias("reads_as"),
+        (reads_as == "true").alias("missed_breach"),
+    )
+
+
 def check_counts(lots: DataFrame, boh: DataFrame, lines: DataFrame) -> DataFrame:
     """Number of findings of each of the four cleaning checks, 0 included."""
     return check_counts_from_log(dq_issue_log(lots, boh, lines))
@@ -454,3 +474,9 @@ DQ_ORPHAN_SKUS_SQL = """
 SELECT l.lot_id, l.sku_id, l.facility FROM inv_lots l
 WHERE NOT EXISTS (SELECT 1 FROM inv_skus s WHERE s.sku_id = l.sku_id)
 """
+
+DQ_EXCURSION_FLAG_VARIANTS_SQL = """
+SELECT lot_id, sku_id, facility, excursion_flag, lower(trim(excursion_flag)) AS reads_as,
+       lower(trim(excursion_flag)) = 'true' AS missed_breach
+FROM inv_lots WHERE excursion_flag IS NOT NULL AND excursion_flag NOT IN ('true', 'false')
+"""

@@ -440,3 +440,12 @@ def run_variance_root_cause_attribution(spark: SparkSession, source_dir: str) ->
     from lotledger.operators.attribution import variance_root_cause_attribution
 
     return variance_root_cause_attribution(_tables(spark, source_dir))
+
+
+def run_short_shelf_life_dispatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return movement.short_shelf_life_dispatches(t.lines, t.lots, t.skus)
+
+
+def run_dq_excursion_flag_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_excursion_flag_variants(_tables(spark, source_dir).lots)

@@ -95,6 +95,8 @@ CASES = {
     "lot_action_list": (runs.run_lot_action_list, reports.LOT_ACTION_LIST_SQL),
     "weekly_inventory_audit": (runs.run_weekly_inventory_audit, weekly_audit.WEEKLY_INVENTORY_AUDIT_SQL),
     "fefo_allocation_replay": (runs.run_fefo_allocation_replay, allocation.FEFO_ALLOCATION_REPLAY_SQL),
+    "short_shelf_life_dispatches": (runs.run_short_shelf_life_dispatches, movement.SHORT_SHELF_LIFE_DISPATCHES_SQL),
+    "dq_excursion_flag_variants": (runs.run_dq_excursion_flag_variants, quality.DQ_EXCURSION_FLAG_VARIANTS_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
