@@ -4,7 +4,7 @@ A window partitioned by the group key sends each group to one task, so a
 group holding a third of the data would be computed by a single task.
 ``running_aggregate`` instead range-partitions the rows by (group, order) into
 balanced chunks, so a large group spans many chunks, and computes the running
-value in two passes:
+values in two passes:
 
 1. within each chunk, a window over (group, chunk) gives the local running
    value; each (group, chunk) holds at most one range partition of rows;
@@ -24,41 +24,62 @@ from pyspark.sql import functions as F
 
 from lotledger.sources.storage import checkpoint_dir
 
-_COMBINE = {
-    "sum": (F.sum, lambda before, local: F.coalesce(before, F.lit(0)) + local),
-    "max": (F.max, lambda before, local: F.greatest(before, local)),
-}
+_AGG = {"sum": F.sum, "max": F.max}
 
 
-def running_aggregate(
+def _combine(how: str, before: Column, local: Column) -> Column:
+    if how == "sum":
+        return F.coalesce(before, F.lit(0)) + local
+    return F.greatest(before, local)
+
+
+def running_aggregates(
     df: DataFrame,
     group_cols: list[str],
     order: list[Column],
-    value: Column,
-    out_col: str,
+    values: dict[str, Column],
     how: str = "sum",
     chunks: int | None = None,
 ) -> DataFrame:
-    """``df`` with ``out_col`` = running ``how`` of ``value`` within each group, in ``order``.
+    """``df`` with one running ``how`` column per entry of ``values``, within each group in ``order``.
 
-    Rows of a group must have a total order under ``order``; the running value
-    includes the current row. Group keys must not be NULL. ``how`` is ``'sum'``
-    or ``'max'`` (NULL values are skipped by both).
+    Rows of a group need a total order under ``order``; each running value
+    includes the current row. Group keys must not be NULL. ``how`` is
+    ``'sum'`` or ``'max'``; NULL values are skipped.
     """
-    agg, combine = _COMBINE[how]
+    agg = _AGG[how]
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
+    tmp = {out: f"_v_{out}" for out in values}
     chunked = (
-        df.withColumn("_value", value)
+        df.select("*", *[col.alias(tmp[out]) for out, col in values.items()])
         .repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
         .withColumn("_chunk", F.spark_partition_id())
         .checkpoint(eager=True)
     )
     local_w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.withColumn("_local", agg("_value").over(local_w))
-    totals = chunked.groupBy(*group_cols, "_chunk").agg(agg("_value").alias("_chunk_value"))
+    local = chunked.select("*", *[agg(tmp[out]).over(local_w).alias(f"_l_{out}") for out in values])
+    totals = chunked.groupBy(*group_cols, "_chunk").agg(*[agg(tmp[out]).alias(f"_t_{out}") for out in values])
     before_w = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_before", agg("_chunk_value").over(before_w)).drop("_chunk_value")
+    offsets = totals.select(
+        *group_cols, "_chunk", *[agg(f"_t_{out}").over(before_w).alias(f"_b_{out}") for out in values]
+    )
     joined = local.join(offsets, [*group_cols, "_chunk"])
-    return joined.withColumn(out_col, combine(F.col("_before"), F.col("_local"))).drop("_value", "_chunk", "_local", "_before")
+    result = joined.select(
+        *[c for c in df.columns], *[_combine(how, F.col(f"_b_{out}"), F.col(f"_l_{out}")).alias(out) for out in values]
+    )
+    return result
+
+
+def running_aggregate(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    value: Column,
+    out_col: str,
+    how: str = "sum",
+    chunks: int | None = None,
+) -> DataFrame:
+    """``df`` with ``out_col`` = running ``how`` of ``value`` within each group, in ``order``."""
+    return running_aggregates(df, group_cols, order, {out_col: value}, how, chunks)

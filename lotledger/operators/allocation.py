@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.scan import running_aggregate
+from lotledger.functions.scan import running_aggregate, running_aggregates
 from lotledger.operators.current_state import latest_records
 from lotledger.operators.fefo import AVAILABLE_LOTS_SQL, available_lots
 
@@ -40,9 +40,8 @@ def stock_bins(lots: DataFrame, boh: DataFrame) -> DataFrame:
         F.max("boh_qty").alias("stock"), F.min("expiration_date").alias("expiry")
     )
     order = [F.col("expiry").asc_nulls_last(), F.col("lot_id").asc()]
-    with_s1 = running_aggregate(bins, GROUP, order, F.col("stock"), "s1")
-    with_k = running_aggregate(with_s1, GROUP, order, F.lit(1).cast("long"), "k")
-    return with_k.withColumn("s0", F.col("s1") - F.col("stock"))
+    ranked = running_aggregates(bins, GROUP, order, {"s1": F.col("stock"), "k": F.lit(1).cast("long")})
+    return ranked.withColumn("s0", F.col("s1") - F.col("stock"))
 
 
 def replay_demand(lines: DataFrame) -> DataFrame:
@@ -81,15 +80,16 @@ def fefo_allocation_replay(lines: DataFrame, lots: DataFrame, boh: DataFrame) ->
         *[v.alias(c) for c, v in null_line.items()],
     )
     drawing = cumulative.where(F.col("d0") < F.col("total"))
-    first_events = drawing.select(
-        *GROUP, F.col("d0").alias("pos"), F.lit(1).alias("kind"), F.lit("first").alias("which"),
-        F.lit(None).cast("long").alias("k"), *line_cols,
+    # Each drawing line looks up the lot holding its first unit and the lot holding its last.
+    points = F.array(
+        F.struct(F.col("d0").alias("pos"), F.lit("first").alias("which")),
+        F.struct((F.col("d1") - 1).alias("pos"), F.lit("last").alias("which")),
     )
-    last_events = drawing.select(
-        *GROUP, (F.col("d1") - 1).alias("pos"), F.lit(1).alias("kind"), F.lit("last").alias("which"),
+    line_events = drawing.select(*GROUP, *line_cols, F.explode(points).alias("point")).select(
+        *GROUP, F.col("point.pos").alias("pos"), F.lit(1).alias("kind"), F.col("point.which").alias("which"),
         F.lit(None).cast("long").alias("k"), *line_cols,
     )
-    events = bin_events.unionByName(first_events).unionByName(last_events)
+    events = bin_events.unionByName(line_events)
     scanned = running_aggregate(
         events,
         GROUP,

@@ -116,43 +116,59 @@ def picked_combinations(lines: DataFrame, lots: DataFrame) -> DataFrame:
     ``lot_expiry`` is that lot row's expiry. Distinct is taken before the join,
     so the feed is reduced map-side to its combinations.
     """
-    combos = (
-        lines.select("sku_id", "facility", "lot_id")
-        .where(F.col("sku_id").isNotNull() & F.col("lot_id").isNotNull())
-        .distinct()
-    )
-    return combos.join(lots.select("lot_id", F.col("expiration_date").alias("lot_expiry")), "lot_id")
+    combos = lines.select("sku_id", "facility", "lot_id").distinct()
+    return _with_lot_expiry(combos, lots)
 
 
-def earlier_lot_pairs(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
-    """For each picked combination and lot row, every stocked lot that expires earlier.
+def _with_lot_expiry(keyed: DataFrame, lots: DataFrame) -> DataFrame:
+    usable = keyed.where(F.col("sku_id").isNotNull() & F.col("lot_id").isNotNull())
+    return usable.join(lots.select("lot_id", F.col("expiration_date").alias("lot_expiry")), "lot_id")
 
-    Columns: sku_id, facility, lot_id, lot_expiry, earlier_lot, earlier_expiry,
-    earlier_boh.
-    """
-    stocked = available_lots(lots, boh).select(
+
+def _stocked_for_pairs(lots: DataFrame, boh: DataFrame) -> DataFrame:
+    return available_lots(lots, boh).select(
         "sku_id",
         "facility",
         F.col("lot_id").alias("earlier_lot"),
         F.col("expiration_date").alias("earlier_expiry"),
         F.col("boh_qty").alias("earlier_boh"),
     )
-    picked = picked_combinations(lines, lots)
-    cond = [
+
+
+def _earlier_condition(picked: DataFrame, stocked: DataFrame) -> list:
+    return [
         picked["sku_id"] == stocked["sku_id"],
         picked["facility"] == stocked["facility"],
         picked["lot_id"] != stocked["earlier_lot"],
         stocked["earlier_expiry"] < picked["lot_expiry"],
     ]
-    return picked.join(stocked, cond).select(
-        picked["sku_id"],
-        picked["facility"],
-        picked["lot_id"],
-        "lot_expiry",
-        "earlier_lot",
-        "earlier_expiry",
-        "earlier_boh",
-    )
+
+
+def with_earlier_lots(keyed: DataFrame, lots: DataFrame, boh: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows keyed by (sku_id, facility, lot_id), paired with every earlier-expiring stocked lot.
+
+    Each row meets every lot-master row of its lot (for ``lot_expiry``) and
+    then every stocked lot of its product and facility that expires strictly
+    earlier (``earlier_lot``, ``earlier_expiry``, ``earlier_boh``). Extra
+    columns of ``keyed`` are carried through, so measures summed per
+    combination travel with the pairs. With ``how='left_semi'`` the rows that
+    have at least one earlier lot are returned instead.
+    """
+    picked = _with_lot_expiry(keyed, lots)
+    stocked = _stocked_for_pairs(lots, boh)
+    joined = picked.join(stocked, _earlier_condition(picked, stocked), how)
+    if how == "left_semi":
+        return joined
+    return joined.select(picked["*"], "earlier_lot", "earlier_expiry", "earlier_boh")
+
+
+def earlier_lot_pairs(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
+    """For each picked combination and lot row, every stocked lot that expires earlier.
+
+    Columns: lot_id, sku_id, facility, lot_expiry, earlier_lot, earlier_expiry,
+    earlier_boh.
+    """
+    return with_earlier_lots(lines.select("sku_id", "facility", "lot_id").distinct(), lots, boh)
 
 
 def _violation_rows(joined: DataFrame) -> DataFrame:
@@ -181,23 +197,28 @@ def fefo_violations(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFr
     return _violation_rows(feed.join(pairs, ["sku_id", "facility", "lot_id"]))
 
 
-def _picked_by_combination(lines: DataFrame) -> DataFrame:
+def picked_by_combination(lines: DataFrame) -> DataFrame:
+    """Feed rows and units picked per (sku_id, facility, lot_id), NULL keys included."""
     return lines.groupBy("sku_id", "facility", "lot_id").agg(
         F.count(F.lit(1)).alias("line_rows"), F.sum("qty_fulfilled").alias("units")
     )
 
 
+def _summary_from(per_combo: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
+    joined = with_earlier_lots(per_combo, lots, boh)
+    return joined.groupBy("facility", "sku_id").agg(
+        F.sum("line_rows").alias("total_violations"), F.sum("units").alias("total_units_violated")
+    )
+
+
 def fefo_summary(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
     """Violation pairs and their units per facility and product.
 
-    Lines are summed per (sku_id, facility, lot_id) before meeting the pairs,
-    so the work grows with lots, not with lines.
+    Lines are summed per (sku_id, facility, lot_id) once; those totals meet
+    the earlier lots, so the work grows with lots, not with lines, and the
+    feed is read once.
     """
-    pairs = earlier_lot_pairs(lines, lots, boh)
-    joined = _picked_by_combination(lines).join(pairs, ["sku_id", "facility", "lot_id"])
-    return joined.groupBy("facility", "sku_id").agg(
-        F.sum("line_rows").alias("total_violations"), F.sum("units").alias("total_units_violated")
-    )
+    return _summary_from(picked_by_combination(lines), lots, boh)
 
 
 def dispatched_by_facility_sku(lines: DataFrame) -> DataFrame:
@@ -209,8 +230,10 @@ def by_facility_sku(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("facility").asc_nulls_last(), F.col("sku_id").asc_nulls_last())
 
 
-def _compliance(summary: DataFrame, lines: DataFrame) -> DataFrame:
-    joined = summary.join(dispatched_by_facility_sku(lines), ["facility", "sku_id"])
+def _compliance(summary: DataFrame, per_combo: DataFrame) -> DataFrame:
+    # Per-product totals come from the same per-combination sums, so the feed is read once.
+    totals = per_combo.groupBy("facility", "sku_id").agg(F.sum("units").alias("total_dispatched"))
+    joined = summary.join(totals, ["facility", "sku_id"])
     return joined.select(
         "facility",
         "sku_id",
@@ -226,34 +249,22 @@ def fefo_compliance(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFr
 
     Groups without violations are absent. Sorted by facility, then product.
     """
-    return _compliance(fefo_summary(lines, lots, boh), lines)
+    per_combo = picked_by_combination(lines)
+    return _compliance(_summary_from(per_combo, lots, boh), per_combo)
 
 
 def fefo_compliance_per_line(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
     """FEFO compliance counting each offending picked row once, so the share stays within 100%.
 
-    A row of ``dispatched_lots`` offends when at least one earlier stocked
-    lot exists for it.
+    A row of ``dispatched_lots`` (a feed row with one matching lot row)
+    offends when at least one earlier stocked lot exists for it.
     """
-    stocked = available_lots(lots, boh).select(
-        "sku_id", "facility", F.col("lot_id").alias("earlier_lot"), F.col("expiration_date").alias("earlier_expiry")
-    )
-    picked = picked_combinations(lines, lots)
-    offending = picked.join(
-        stocked,
-        [
-            picked["sku_id"] == stocked["sku_id"],
-            picked["facility"] == stocked["facility"],
-            picked["lot_id"] != stocked["earlier_lot"],
-            stocked["earlier_expiry"] < picked["lot_expiry"],
-        ],
-        "left_semi",
-    )
-    joined = _picked_by_combination(lines).join(offending, ["sku_id", "facility", "lot_id"])
-    summary = joined.groupBy("facility", "sku_id").agg(
+    per_combo = picked_by_combination(lines)
+    offending = with_earlier_lots(per_combo, lots, boh, how="left_semi")
+    summary = offending.groupBy("facility", "sku_id").agg(
         F.sum("line_rows").alias("total_violations"), F.sum("units").alias("total_units_violated")
     )
-    return _compliance(summary, lines)
+    return _compliance(summary, per_combo)
 
 
 def lot_run_out_dates(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:

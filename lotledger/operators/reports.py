@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.measures import days_between
 from lotledger.operators.aging import AS_OF, HIGH_RISK, STALLED, stalled_order_flags
 from lotledger.operators.excursions import excursion_lots, units_at_risk
-from lotledger.operators.fefo import earlier_lot_pairs
+from lotledger.operators.fefo import picked_by_combination, with_earlier_lots
 from lotledger.operators.quality import dq_boh_exceeds_received
 from lotledger.operators.reconciliation import NEEDS_INVESTIGATION, reconcile
 from lotledger.sources.tables import InventoryTables
@@ -50,9 +50,8 @@ def stalled_by_lot_row(lines: DataFrame, lots: DataFrame, as_of: str = AS_OF, st
 
 
 def _fefo_units(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
-    pairs = earlier_lot_pairs(lines, lots, boh)
-    per_combo = lines.groupBy("sku_id", "facility", "lot_id").agg(F.sum("qty_fulfilled").alias("units"))
-    return per_combo.join(pairs, ["sku_id", "facility", "lot_id"]).agg(F.sum("units").alias("unit_impact"))
+    pairs = with_earlier_lots(picked_by_combination(lines), lots, boh)
+    return pairs.agg(F.sum("units").alias("unit_impact"))
 
 
 def root_cause_ranking(
@@ -94,9 +93,9 @@ def distinct_units_affected(t: InventoryTables, as_of: str = AS_OF, stall_days:
     per_combo = t.lines.groupBy("sku_id", "facility", "lot_id", open_stalled.alias("open_stalled")).agg(
         F.count(F.lit(1)).alias("line_rows"), F.sum("qty_fulfilled").alias("units")
     )
-    fefo = earlier_lot_pairs(t.lines, t.lots, t.boh).select("sku_id", "facility", "lot_id").distinct().withColumn(
-        "fefo", F.lit(True)
-    )
+    keys = per_combo.select("sku_id", "facility", "lot_id").distinct()
+    fefo = with_earlier_lots(keys, t.lots, t.boh, how="left_semi").select("sku_id", "facility", "lot_id").distinct()
+    fefo = fefo.withColumn("fefo", F.lit(True))
     breached = excursion_lots(t.skus, t.lots).select("lot_id").distinct().withColumn("temperature", F.lit(True))
     known = t.lots.select("lot_id").where(F.col("lot_id").isNotNull()).distinct().withColumn("known", F.lit(True))
     flagged = (
