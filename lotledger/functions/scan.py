@@ -1,16 +1,20 @@
-"""Running totals that stay distributed when one group holds most of the rows.
+"""Ordered scans within groups that stay distributed when one group holds most of the rows.
 
 A window partitioned by the group key sends each group to one task, so a
 group holding a third of the data would be computed by a single task.
-``running_aggregate`` instead range-partitions the rows by (group, order) into
-balanced chunks, so a large group spans many chunks, and computes the running
-values in two passes:
+``running_aggregates`` instead range-partitions the rows by (group, order)
+into balanced chunks, so a large group spans many chunks, and works in two
+passes:
 
 1. within each chunk, a window over (group, chunk) gives the local running
-   value; each (group, chunk) holds at most one range partition of rows;
-2. per (group, chunk) totals, a small table, give each chunk the value of all
-   earlier chunks of its group (a window over at most ``chunks`` rows per
-   group), which is combined with the local value.
+   values and the next row; each (group, chunk) holds at most one range
+   partition of rows;
+2. only a group that straddles a chunk boundary needs anything from another
+   chunk. Such a group is the first or last group of some chunk, so there are
+   at most two per chunk. For those (group, chunk) pairs a small table gives
+   the totals of all earlier chunks and the first row of the next chunk. It
+   has at most ``2 * chunks`` rows, a bound that does not grow with the data,
+   so it is broadcast back to the rows.
 
 The chunk a row lands in depends on the sampled range bounds, so the chunked
 rows are checkpointed (to the shared ``spark.checkpoint.dir``) before they are
@@ -19,6 +23,8 @@ used twice; a recomputation after a lost executor then sees the same chunks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +39,10 @@ def _combine(how: str, before: Column, local: Column) -> Column:
     return F.greatest(before, local)
 
 
+def _same_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"_e_{c}"]) for c in cols])
+
+
 def running_aggregates(
     df: DataFrame,
     group_cols: list[str],
@@ -40,14 +50,19 @@ def running_aggregates(
     values: dict[str, Column],
     how: str = "sum",
     chunks: int | None = None,
+    following: dict[str, str] | None = None,
 ) -> DataFrame:
-    """``df`` with one running ``how`` column per entry of ``values``, within each group in ``order``.
+    """``df`` with running values and next-row values within each group, in ``order``.
 
-    Rows of a group need a total order under ``order``; each running value
-    includes the current row. Group keys must not be NULL. ``how`` is
-    ``'sum'`` or ``'max'``; NULL values are skipped.
+    For each entry of ``values`` an output column holds the running ``how``
+    (``'sum'`` or ``'max'``, NULLs skipped) of that value, current row
+    included. For each entry of ``following`` an output column holds the
+    named column of the next row of the group, NULL on the group's last row.
+    Rows of a group need a total order under ``order``. NULL group keys form
+    a group of their own, as in a window.
     """
     agg = _AGG[how]
+    following = following or {}
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
@@ -58,18 +73,46 @@ def running_aggregates(
         .withColumn("_chunk", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    local_w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.select("*", *[agg(tmp[out]).over(local_w).alias(f"_l_{out}") for out in values])
-    totals = chunked.groupBy(*group_cols, "_chunk").agg(*[agg(tmp[out]).alias(f"_t_{out}") for out in values])
-    before_w = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group_cols, "_chunk", *[agg(f"_t_{out}").over(before_w).alias(f"_b_{out}") for out in values]
+
+    # Pass 1: everything a chunk can compute on its own.
+    local_w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order)
+    upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.select(
+        "*",
+        *[agg(tmp[out]).over(upto).alias(f"_l_{out}") for out in values],
+        *[F.lead(src).over(local_w).alias(f"_n_{out}") for out, src in following.items()],
+        F.lead(F.lit(True)).over(local_w).isNull().alias("_last_in_chunk"),
+        F.lag(F.lit(True)).over(local_w).isNull().alias("_first_in_chunk"),
     )
-    joined = local.join(offsets, [*group_cols, "_chunk"])
-    result = joined.select(
-        *[c for c in df.columns], *[_combine(how, F.col(f"_b_{out}"), F.col(f"_l_{out}")).alias(out) for out in values]
+
+    # Pass 2: carry-over for groups that straddle a chunk boundary.
+    key = F.struct(*[F.col(c) for c in group_cols])
+    ends = chunked.groupBy("_chunk").agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+    edge_keys = ends.select(F.explode(F.array("lo", "hi")).alias("k")).select(
+        *[F.col("k").getField(c).alias(f"_e_{c}") for c in group_cols]
+    ).distinct()
+    edge_rows = local.join(F.broadcast(edge_keys), _same_keys(local, edge_keys, group_cols), "left_semi")
+    first_fields = F.struct(*[F.col(src).alias(f"f{i}") for i, src in enumerate(following.values())])
+    per_chunk = edge_rows.groupBy(*group_cols, "_chunk").agg(
+        *[agg(tmp[out]).alias(f"_t_{out}") for out in values],
+        *([F.max(F.when(F.col("_first_in_chunk"), first_fields)).alias("_first")] if following else []),
+    )
+    by_chunk = Window.partitionBy(*group_cols).orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(
+        *[F.col(c).alias(f"_e_{c}") for c in group_cols],
+        F.col("_chunk").alias("_e_chunk"),
+        *[agg(f"_t_{out}").over(earlier).alias(f"_b_{out}") for out in values],
+        *([F.lead("_first").over(by_chunk).alias("_next_first")] if following else []),
     )
-    return result
+    cond = _same_keys(local, carry, group_cols) & (local["_chunk"] == carry["_e_chunk"])
+    joined = local.join(F.broadcast(carry), cond, "left")
+
+    out_cols = [_combine(how, F.col(f"_b_{out}"), F.col(f"_l_{out}")).alias(out) for out in values]
+    for i, out in enumerate(following):
+        from_next_chunk = F.col("_next_first").getField(f"f{i}")
+        out_cols.append(F.when(F.col("_last_in_chunk"), from_next_chunk).otherwise(F.col(f"_n_{out}")).alias(out))
+    return joined.select(*df.columns, *out_cols)
 
 
 def running_aggregate(

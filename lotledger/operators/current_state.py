@@ -16,9 +16,9 @@ never replaces a newer one).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lotledger.functions.scan import running_aggregates
 from lotledger.sources.schemas import LINES_SCHEMA
 
 LINE_COLUMNS = [f.name for f in LINES_SCHEMA.fields]
@@ -41,21 +41,28 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 def line_status_transitions(lines: DataFrame) -> DataFrame:
     """Each line's status records in time order with the hours spent in each status.
 
-    Copies of a record are collapsed first, map-side, so the window sees one
-    row per status change.
+    Copies of a record are collapsed first, map-side. Position and next
+    record come from a chunked scan rather than a window per line, so a line
+    with a very long history is still spread over many tasks.
     """
     records = lines.select("order_line_id", "lifecycle_status", "status_updated_at").dropDuplicates(
         ["order_line_id", "status_updated_at"]
     )
-    ordered = Window.partitionBy("order_line_id").orderBy("status_updated_at")
-    nxt_ts = F.lead("status_updated_at").over(ordered)
-    return records.select(
+    scanned = running_aggregates(
+        records,
+        ["order_line_id"],
+        [F.col("status_updated_at").asc()],
+        {"seq": F.lit(1).cast("long")},
+        following={"next_status": "lifecycle_status", "next_updated_at": "status_updated_at"},
+    )
+    nxt_ts = F.col("next_updated_at")
+    return scanned.select(
         "order_line_id",
-        F.row_number().over(ordered).cast("int").alias("seq"),
+        F.col("seq").cast("int").alias("seq"),
         "lifecycle_status",
         "status_updated_at",
-        F.lead("lifecycle_status").over(ordered).alias("next_status"),
-        nxt_ts.alias("next_updated_at"),
+        "next_status",
+        "next_updated_at",
         ((F.unix_micros(nxt_ts) - F.unix_micros(F.col("status_updated_at"))) / F.lit(3.6e9)).alias("hours_in_status"),
     )
 

@@ -1,0 +1,91 @@
+"""The chunked scan against a plain pandas computation over rows the test builds.
+
+The made-up rows hold one hot group that spans many chunks, groups of one
+row, a NULL group key and values with NULLs, so every carry-over path runs.
+"""
+
+from __future__ import annotations
+
+import random
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from lotledger.functions.scan import running_aggregates
+from lotledger.operators.current_state import line_status_transitions
+
+
+def _rows():
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        rows.append(("HOT", i, rng.choice([None, 1, 2, 3, 5])))
+    for g in range(200):
+        for i in range(rng.randint(1, 4)):
+            rows.append((f"g{g:03d}", i, rng.choice([None, 4, 9])))
+    for i in range(5):
+        rows.append((None, i, i))
+    rng.shuffle(rows)
+    return rows
+
+
+def _expected(rows, descending: bool) -> pd.DataFrame:
+    pdf = pd.DataFrame(rows, columns=["g", "o", "v"])
+    pdf["gk"] = pdf["g"].fillna("\x00null")
+    pdf = pdf.sort_values(["gk", "o"], ascending=[True, not descending])
+    grouped = pdf.groupby("gk", sort=False)
+    pdf["run_sum"] = grouped["v"].transform(lambda s: s.fillna(0).cumsum())
+    pdf["run_max"] = grouped["v"].transform(lambda s: s.cummax().ffill())
+    pdf["next_o"] = grouped["o"].shift(-1)
+    pdf["next_v"] = grouped["v"].shift(-1)
+    return pdf
+
+
+def _check(spark, descending: bool):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, o int, v long")
+    order = [F.col("o").desc()] if descending else [F.col("o").asc()]
+    summed = running_aggregates(df, ["g"], order, {"run_sum": F.col("v")}, chunks=9, following={"next_o": "o", "next_v": "v"})
+    maxed = running_aggregates(df, ["g"], order, {"run_max": F.col("v")}, how="max", chunks=9)
+    got = summed.join(maxed.select("g", "o", "run_max"), [summed["g"].eqNullSafe(maxed["g"]), summed["o"] == maxed["o"]])
+    got = got.select(summed["g"], summed["o"], "run_sum", "run_max", "next_o", "next_v").toPandas()
+    assert len(got) == len(rows)
+    exp = _expected(rows, descending)
+    got["gk"] = got["g"].fillna("\x00null")
+    merged = exp.merge(got, on=["gk", "o"], suffixes=("", "_got"))
+    assert len(merged) == len(rows)
+    assert (merged["run_sum"].fillna(0) == merged["run_sum_got"].fillna(0)).all()
+    assert (merged["run_max"].fillna(-1) == merged["run_max_got"].fillna(-1)).all()
+    assert (merged["next_o"].fillna(-1) == merged["next_o_got"].fillna(-1)).all()
+    assert (merged["next_v"].fillna(-1) == merged["next_v_got"].fillna(-1)).all()
+
+
+def test_scan_matches_pandas_ascending(spark):
+    _check(spark, descending=False)
+
+
+def test_scan_matches_pandas_descending(spark):
+    _check(spark, descending=True)
+
+
+def test_transitions_of_a_long_history(spark):
+    # A made-up line with many status changes, so its history spans several chunks.
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 11)
+    statuses = ["Awaiting Shipment", "Shipped", "Completed"]
+    rows = [("OL-LONG", statuses[i % 3], t0 + dt.timedelta(hours=i)) for i in range(500)]
+    rows += [("OL-LONG", statuses[0], t0)]  # an exact re-send
+    rows += [("OL-ONE", "Completed", t0)]
+    df = spark.createDataFrame(rows, "order_line_id string, lifecycle_status string, status_updated_at timestamp")
+    got = {r["order_line_id"] + str(r["seq"]): r for r in line_status_transitions(df).collect()}
+    assert len(got) == 501
+    for i in range(1, 501):
+        r = got[f"OL-LONG{i}"]
+        assert r["lifecycle_status"] == statuses[(i - 1) % 3]
+        if i < 500:
+            assert r["next_status"] == statuses[i % 3]
+            assert r["hours_in_status"] == 1.0
+        else:
+            assert r["next_status"] is None and r["hours_in_status"] is None
+    assert got["OL-ONE1"]["next_status"] is None
