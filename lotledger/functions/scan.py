@@ -34,8 +34,10 @@ _AGG = {"sum": F.sum, "max": F.max}
 
 
 def _combine(how: str, before: Column, local: Column) -> Column:
+    # NULLs are skipped, as in a window: a chunk whose rows so far are all NULL
+    # keeps the carried value, and only an all-NULL prefix of the group stays NULL.
     if how == "sum":
-        return F.coalesce(before, F.lit(0)) + local
+        return F.when(before.isNull(), local).when(local.isNull(), before).otherwise(before + local)
     return F.greatest(before, local)
 
 
