@@ -46,7 +46,7 @@ def stock_bins(lots: DataFrame, boh: DataFrame) -> DataFrame:
 
 def replay_demand(lines: DataFrame) -> DataFrame:
     """Current line records with a date and a positive picked quantity."""
-    current = latest_records(lines)
+    current = latest_records(lines, ["facility", "sku_id", "order_date", "lot_id", "qty_fulfilled"])
     return current.where(F.col("order_date").isNotNull() & (F.col("qty_fulfilled") > 0)).select(
         "order_line_id",
         "facility",

@@ -24,9 +24,15 @@ from lotledger.sources.schemas import LINES_SCHEMA
 LINE_COLUMNS = [f.name for f in LINES_SCHEMA.fields]
 
 
-def latest_records(lines: DataFrame) -> DataFrame:
-    """One row per order_line_id: its record with the greatest status_updated_at."""
-    others = [c for c in LINE_COLUMNS if c != "order_line_id"]
+def latest_records(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per order_line_id: its record with the greatest status_updated_at.
+
+    ``columns`` limits the record to the named columns (order_line_id is
+    always kept). The optimizer cannot prune fields out of the aggregated
+    record, so naming the columns a caller needs is what keeps the scan of
+    the feed from reading the rest, such as the long picker notes.
+    """
+    others = [c for c in (columns or LINE_COLUMNS) if c != "order_line_id"]
     latest = lines.groupBy("order_line_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.col("status_updated_at")).alias("rec")
     )

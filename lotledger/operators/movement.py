@@ -140,6 +140,51 @@ def short_shelf_life_dispatches(lines: DataFrame, lots: DataFrame, skus: DataFra
     )
 
 
+def expired_stock_write_off(
+    lots: DataFrame, boh: DataFrame, lines: DataFrame, as_of: str = "2026-03-17", unit_value: int = 10
+) -> DataFrame:
+    """Units still expected on hand in lots already past expiry, per facility and product.
+
+    A stocked lot (opening stock above zero at its own facility) counts once
+    per (facility, sku_id, lot_id), with its largest opening quantity and
+    earliest expiry, as in the FEFO replay. A lot whose expiry is before
+    ``as_of`` is expected to hold its opening stock minus the positive picked
+    quantities booked to it at its facility; what remains must be written
+    off. Lots with nothing left are not listed. Pass each line's current
+    record (``current_state.latest_records``) so earlier status records of a
+    line are not counted again. ``write_off_value`` prices the units at
+    ``unit_value``.
+
+    Picks are summed to lot grain before the join, so a lot holding a large
+    share of the feed is collapsed map-side; the join and the final grouping
+    work at lot grain only.
+    """
+    as_of_date = F.lit(as_of).cast("date")
+    bins = (
+        available_lots(lots, boh)
+        .groupBy("facility", "sku_id", "lot_id")
+        .agg(F.max("boh_qty").alias("stock"), F.min("expiration_date").alias("expiry"))
+        .where(F.col("expiry") < as_of_date)
+    )
+    picked = (
+        lines.where(F.col("qty_fulfilled") > 0)
+        .groupBy("lot_id", "facility")
+        .agg(F.sum("qty_fulfilled").alias("units"))
+    )
+    joined = bins.join(picked, ["lot_id", "facility"], "left").withColumn(
+        "picked", F.coalesce(F.col("units"), F.lit(0)).cast("long")
+    )
+    remaining = joined.withColumn("remaining", F.col("stock") - F.col("picked")).where(F.col("remaining") > 0)
+    return remaining.groupBy("facility", "sku_id").agg(
+        F.count(F.lit(1)).alias("expired_lots"),
+        F.min("expiry").alias("oldest_expiry"),
+        F.sum("stock").cast("long").alias("boh_units"),
+        F.sum("picked").cast("long").alias("picked_units"),
+        F.sum("remaining").cast("long").alias("write_off_units"),
+        (F.sum("remaining") * F.lit(unit_value)).cast("long").alias("write_off_value"),
+    )
+
+
 # DuckDB statements of the same results.
 LOT_DISPATCH_SUMMARY_SQL = """
 SELECT lot_id, facility, count(*) AS line_rows, count(DISTINCT order_line_id) AS distinct_lines,
@@ -199,3 +244,32 @@ r AS (
 )
 SELECT * FROM r WHERE life_left_pct < 25
 """
+
+
+def _write_off_sql() -> str:
+    from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
+
+    return f"""
+WITH cur AS ({ORDER_LINE_STATUS_UPSERT_SQL}),
+bins AS (
+  SELECT facility, sku_id, lot_id, max(boh_qty) AS stock, min(expiration_date) AS expiry
+  FROM ({AVAILABLE_LOTS_SQL}) a GROUP BY facility, sku_id, lot_id
+),
+picked AS (
+  SELECT lot_id, facility, sum(qty_fulfilled) AS units FROM cur WHERE qty_fulfilled > 0 GROUP BY lot_id, facility
+),
+rem AS (
+  SELECT b.facility, b.sku_id, b.expiry, b.stock, CAST(coalesce(p.units, 0) AS BIGINT) AS picked,
+         b.stock - CAST(coalesce(p.units, 0) AS BIGINT) AS remaining
+  FROM bins b LEFT JOIN picked p ON p.lot_id = b.lot_id AND p.facility = b.facility
+  WHERE b.expiry < DATE '2026-03-17'
+)
+SELECT facility, sku_id, count(*) AS expired_lots, min(expiry) AS oldest_expiry,
+       CAST(sum(stock) AS BIGINT) AS boh_units, CAST(sum(picked) AS BIGINT) AS picked_units,
+       CAST(sum(remaining) AS BIGINT) AS write_off_units, CAST(sum(remaining) * 10 AS BIGINT) AS write_off_value
+FROM rem WHERE remaining > 0 GROUP BY facility, sku_id
+"""
+
+
+# DuckDB statement of the expired-stock write-off over each line's current record.
+EXPIRED_STOCK_WRITE_OFF_SQL = _write_off_sql()

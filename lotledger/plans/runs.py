@@ -188,7 +188,7 @@ def run_facility_variance_summary(spark: SparkSession, source_dir: str) -> DataF
 def run_eow_reconciliation_latest_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconciliation counting each order line once, by its current status record."""
     t = _tables(spark, source_dir)
-    current = current_state.latest_records(t.lines)
+    current = current_state.latest_records(t.lines, ["lot_id", "facility", "qty_fulfilled"])
     return recon.eow_reconciliation(t.lots, t.boh, t.counts, current)
 
 
@@ -311,7 +311,10 @@ def run_stalled_order_breakdown(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_current_stalled_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return aging.stalled_order_detail(current_state.latest_records(t.lines), t.lots)
+    current = current_state.latest_records(
+        t.lines, ["order_id", "facility", "lot_id", "lifecycle_status", "order_date", "qty_fulfilled"]
+    )
+    return aging.stalled_order_detail(current, t.lots)
 
 
 def run_expired_lot_dispatches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -449,3 +452,10 @@ def run_short_shelf_life_dispatches(spark: SparkSession, source_dir: str) -> Dat
 
 def run_dq_excursion_flag_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.dq_excursion_flag_variants(_tables(spark, source_dir).lots)
+
+
+def run_expired_stock_write_off(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return movement.expired_stock_write_off(
+        t.lots, t.boh, current_state.latest_records(t.lines, ["lot_id", "facility", "qty_fulfilled"])
+    )

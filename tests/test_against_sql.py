@@ -97,6 +97,7 @@ CASES = {
     "fefo_allocation_replay": (runs.run_fefo_allocation_replay, allocation.FEFO_ALLOCATION_REPLAY_SQL),
     "short_shelf_life_dispatches": (runs.run_short_shelf_life_dispatches, movement.SHORT_SHELF_LIFE_DISPATCHES_SQL),
     "dq_excursion_flag_variants": (runs.run_dq_excursion_flag_variants, quality.DQ_EXCURSION_FLAG_VARIANTS_SQL),
+    "expired_stock_write_off": (runs.run_expired_stock_write_off, movement.EXPIRED_STOCK_WRITE_OFF_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
