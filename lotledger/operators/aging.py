@@ -13,7 +13,7 @@ feed (``lotledger.operators.current_state``) to judge each line once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.measures import days_between
@@ -94,6 +94,30 @@ def stalled_order_detail(
     return by_days_to_expiry(stalled_lines_with_expiry(lines, lots, as_of, stall_days, risk_days).select(*DETAIL_COLUMNS))
 
 
+def normalised_status(status: Column) -> Column:
+    """The status spelt the usual way: white space trimmed and collapsed, each word capitalised.
+
+    ``'completed '``, ``'SHIPPED'`` and ``'Awaiting  Shipment'`` become
+    ``'Completed'``, ``'Shipped'`` and ``'Awaiting Shipment'``; NULL stays NULL.
+    """
+    single_spaced = F.regexp_replace(F.regexp_replace(status, r"\s+", " "), r"^ | $", "")
+    return F.initcap(single_spaced)
+
+
+def stalled_order_detail_normalised(
+    lines: DataFrame, lots: DataFrame, as_of: str = AS_OF, stall_days: int = 2, risk_days: int = 60
+) -> DataFrame:
+    """``stalled_order_detail`` over records whose status spelling is normalised first.
+
+    The exact-text rule treats ``'completed '`` or ``'COMPLETED'`` as open, so
+    such records are reported as stalled; here they count as closed, and the
+    open ones are reported under one spelling per status. The normalisation
+    is a projection of each record, so it adds no shuffle.
+    """
+    normalised = lines.withColumn("lifecycle_status", normalised_status(F.col("lifecycle_status")))
+    return stalled_order_detail(normalised, lots, as_of, stall_days, risk_days)
+
+
 def by_facility_status(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("facility").asc_nulls_last(), F.col("lifecycle_status").asc_nulls_last())
 
@@ -201,3 +225,15 @@ def _current_stalled_sql() -> str:
 
 CURRENT_STALLED_LINES_SQL = _current_stalled_sql()
 STALLED_DETAIL_ROWS_SQL = _STALLED_DETAIL_ROWS_SQL
+
+
+# DuckDB spelling of ``normalised_status`` for a column named lifecycle_status.
+NORMALISED_STATUS_SQL = (
+    "list_aggr(list_transform(string_split(lower(regexp_replace(regexp_replace(lifecycle_status, '\\s+', ' ', 'g'), "
+    "'^ | $', '', 'g')), ' '), lambda w: upper(w[1]) || w[2:]), 'string_agg', ' ')"
+)
+
+STALLED_ORDER_DETAIL_NORMALISED_SQL = STALLED_ORDER_DETAIL_SQL.replace(
+    "FROM inv_order_lines ",
+    f"FROM (SELECT * REPLACE ({NORMALISED_STATUS_SQL} AS lifecycle_status) FROM inv_order_lines) n ",
+)

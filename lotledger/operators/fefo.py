@@ -421,3 +421,13 @@ JOIN avail a ON a.sku_id = o.sku_id AND a.facility = o.facility AND a.lot_id <>
             AND a.expiration_date < l.expiration_date
 WHERE a.run_out_date IS NULL OR o.order_date IS NULL OR a.run_out_date >= o.order_date
 """
+
+
+def _current_lines_compliance_sql() -> str:
+    from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
+
+    return FEFO_COMPLIANCE_SQL.replace("FROM inv_order_lines ", f"FROM ({ORDER_LINE_STATUS_UPSERT_SQL}) ")
+
+
+# DuckDB statement of FEFO compliance over each line's current record.
+FEFO_COMPLIANCE_CURRENT_LINES_SQL = _current_lines_compliance_sql()

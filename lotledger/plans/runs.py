@@ -459,3 +459,15 @@ def run_expired_stock_write_off(spark: SparkSession, source_dir: str) -> DataFra
     return movement.expired_stock_write_off(
         t.lots, t.boh, current_state.latest_records(t.lines, ["lot_id", "facility", "qty_fulfilled"])
     )
+
+
+def run_fefo_compliance_current_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """FEFO compliance counting each order line once, by its current status record."""
+    t = _tables(spark, source_dir)
+    current = current_state.latest_records(t.lines, ["sku_id", "facility", "lot_id", "qty_fulfilled"])
+    return fefo.fefo_compliance(current, t.lots, t.boh)
+
+
+def run_stalled_order_detail_normalised(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return aging.stalled_order_detail_normalised(t.lines, t.lots)

@@ -98,6 +98,8 @@ CASES = {
     "short_shelf_life_dispatches": (runs.run_short_shelf_life_dispatches, movement.SHORT_SHELF_LIFE_DISPATCHES_SQL),
     "dq_excursion_flag_variants": (runs.run_dq_excursion_flag_variants, quality.DQ_EXCURSION_FLAG_VARIANTS_SQL),
     "expired_stock_write_off": (runs.run_expired_stock_write_off, movement.EXPIRED_STOCK_WRITE_OFF_SQL),
+    "fefo_compliance_current_lines": (runs.run_fefo_compliance_current_lines, fefo.FEFO_COMPLIANCE_CURRENT_LINES_SQL),
+    "stalled_order_detail_normalised": (runs.run_stalled_order_detail_normalised, aging.STALLED_ORDER_DETAIL_NORMALISED_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.operators import aging, excursions, fefo, profiling, quality, reports
 from lotledger.operators import reconciliation as recon
@@ -161,3 +162,23 @@ def test_empty_tables(spark):
     assert checks == {"BOH_EXCEEDS_RECEIVED": 0, "MISSING_EXCURSION_DATA": 0, "FULFILLMENT_MISMATCH": 0, "ORPHAN_LOT": 0}
     schema = profiling.table_schema_report(t.by_name()).collect()
     assert len(schema) == 30 and all(r.null_count == 0 for r in schema)
+
+
+def test_status_spellings_normalise_to_one(spark):
+    # Made-up spellings of the feed's statuses, with tabs, doubled spaces, an empty one and a NULL.
+    raw = ["completed ", "SHIPPED", "Awaiting  Shipment", "\tpicked\t", "BackOrdered", "", None]
+    df = spark.createDataFrame([(s,) for s in raw], "lifecycle_status string")
+    got = [r[0] for r in df.select(aging.normalised_status(df["lifecycle_status"])).collect()]
+    assert got == ["Completed", "Shipped", "Awaiting Shipment", "Picked", "Backordered", "", None]
+
+
+def test_normalised_stalled_detail_closes_misspelt_completed_lines(spark):
+    t = golden.build(spark)
+    plain = {r.order_line_id for r in aging.stalled_order_detail(t.lines, t.lots).collect()}
+    # Respell every status of the golden feed the way a dirty feed might.
+    respelt = t.lines.withColumn("lifecycle_status", F.concat(F.upper("lifecycle_status"), F.lit("  ")))
+    misspelt = aging.stalled_order_detail(respelt, t.lots).collect()
+    normalised = aging.stalled_order_detail_normalised(respelt, t.lots).collect()
+    assert {r.order_line_id for r in normalised} == plain
+    assert {r.lifecycle_status for r in normalised} <= {"Shipped", "Awaiting Shipment", "Picked", "Backordered", "Cancelled"}
+    assert len(misspelt) >= len(normalised)
