@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.measures import pct, sum_or_zero
 from lotledger.functions.scan import running_aggregate, running_aggregates
 from lotledger.operators.current_state import latest_records
 from lotledger.operators.fefo import AVAILABLE_LOTS_SQL, available_lots
@@ -126,6 +127,30 @@ def fefo_allocation_replay(lines: DataFrame, lots: DataFrame, boh: DataFrame) ->
     return allocated.unionByName(unserved_keyed).unionByName(unserved_unkeyed).select(*OUTPUT)
 
 
+def fefo_allocation_gap(replay: DataFrame) -> DataFrame:
+    """Per facility and product, how far the week's picks were from the FEFO replay.
+
+    ``replay`` is the output of ``fefo_allocation_replay``. Of the units the
+    replay allocates, ``matched_units`` came from the lot actually picked,
+    ``off_fefo_units`` from another stocked lot (FEFO would have drawn them
+    elsewhere) and ``unserved_units`` from no lot at all, because the
+    product's opening stock had run out. ``off_fefo_pct`` is the off-FEFO
+    share of all replayed units. The grouping is reduced map-side, so a
+    product holding most of the picks costs one partial sum per task.
+    """
+    served = F.col("fefo_lot_id").isNotNull()
+    same = served & (F.col("fefo_lot_id") == F.col("picked_lot_id"))
+    other = served & ~F.coalesce(F.col("fefo_lot_id") == F.col("picked_lot_id"), F.lit(False))
+    agg = replay.groupBy(*GROUP).agg(
+        F.countDistinct("order_line_id").alias("replayed_lines"),
+        sum_or_zero("allocated_qty").alias("replayed_units"),
+        sum_or_zero(F.when(same, F.col("allocated_qty"))).alias("matched_units"),
+        sum_or_zero(F.when(other, F.col("allocated_qty"))).alias("off_fefo_units"),
+        sum_or_zero(F.when(~served, F.col("allocated_qty"))).alias("unserved_units"),
+    )
+    return agg.withColumn("off_fefo_pct", pct(F.col("off_fefo_units"), F.col("replayed_units")))
+
+
 def _allocation_sql() -> str:
     from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
 
@@ -161,3 +186,24 @@ WHERE d.d1 > coalesce(t.total, 0)
 
 # DuckDB statement of the same allocation as interval overlaps of cumulative demand and stock.
 FEFO_ALLOCATION_REPLAY_SQL = _allocation_sql()
+
+
+def _gap_sql() -> str:
+    from lotledger.functions.sqltext import pct_sql
+
+    return f"""
+SELECT facility, sku_id, count(DISTINCT order_line_id) AS replayed_lines,
+       CAST(coalesce(sum(allocated_qty), 0) AS BIGINT) AS replayed_units,
+       CAST(coalesce(sum(allocated_qty) FILTER (WHERE fefo_lot_id = picked_lot_id), 0) AS BIGINT) AS matched_units,
+       CAST(coalesce(sum(allocated_qty) FILTER (WHERE fefo_lot_id IS NOT NULL
+                                                  AND fefo_lot_id IS DISTINCT FROM picked_lot_id), 0) AS BIGINT) AS off_fefo_units,
+       CAST(coalesce(sum(allocated_qty) FILTER (WHERE fefo_lot_id IS NULL), 0) AS BIGINT) AS unserved_units,
+       {pct_sql("coalesce(sum(allocated_qty) FILTER (WHERE fefo_lot_id IS NOT NULL AND fefo_lot_id IS DISTINCT FROM picked_lot_id), 0)",
+                "coalesce(sum(allocated_qty), 0)")} AS off_fefo_pct
+FROM ({FEFO_ALLOCATION_REPLAY_SQL}) r
+GROUP BY facility, sku_id
+"""
+
+
+# DuckDB statement of the per-product gap between the picks and the FEFO replay.
+FEFO_ALLOCATION_GAP_SQL = _gap_sql()

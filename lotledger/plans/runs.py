@@ -471,3 +471,10 @@ def run_fefo_compliance_current_lines(spark: SparkSession, source_dir: str) -> D
 def run_stalled_order_detail_normalised(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return aging.stalled_order_detail_normalised(t.lines, t.lots)
+
+
+def run_fefo_allocation_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lotledger.operators.allocation import fefo_allocation_gap, fefo_allocation_replay
+
+    t = _tables(spark, source_dir)
+    return fefo_allocation_gap(fefo_allocation_replay(t.lines, t.lots, t.boh))

@@ -100,6 +100,7 @@ CASES = {
     "expired_stock_write_off": (runs.run_expired_stock_write_off, movement.EXPIRED_STOCK_WRITE_OFF_SQL),
     "fefo_compliance_current_lines": (runs.run_fefo_compliance_current_lines, fefo.FEFO_COMPLIANCE_CURRENT_LINES_SQL),
     "stalled_order_detail_normalised": (runs.run_stalled_order_detail_normalised, aging.STALLED_ORDER_DETAIL_NORMALISED_SQL),
+    "fefo_allocation_gap": (runs.run_fefo_allocation_gap, allocation.FEFO_ALLOCATION_GAP_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")

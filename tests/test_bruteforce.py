@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
-from lotledger.operators.allocation import fefo_allocation_replay
+from lotledger.operators.allocation import fefo_allocation_gap, fefo_allocation_replay
 from lotledger.operators.attribution import variance_root_cause_attribution
 from lotledger.operators.current_state import latest_records, merge_latest
 
@@ -105,6 +105,30 @@ def test_allocation_replay_spreads_one_hot_group_over_many_chunks(spark):
     assert got == _greedy(lines, LOTS, BOH)
 
 
+def test_allocation_gap_sums_the_greedy_replay(spark):
+    lines = _lines(FEED)
+    t = golden.build(spark, skus=[], lots=LOTS, boh=BOH, lines=lines, counts=[])
+    want = defaultdict(lambda: [set(), 0, 0, 0, 0])
+    for (ol, fac, sku, _, picked, fefo_lot, qty), n in _greedy(lines, LOTS, BOH).items():
+        row = want[(fac, sku)]
+        row[0].add(ol)
+        row[1] += qty * n
+        if fefo_lot is None:
+            row[4] += qty * n
+        elif fefo_lot == picked:
+            row[2] += qty * n
+        else:
+            row[3] += qty * n
+    got = {(r.facility, r.sku_id): r for r in fefo_allocation_gap(fefo_allocation_replay(t.lines, t.lots, t.boh)).collect()}
+    assert set(got) == set(want)
+    for key, (ols, units, matched, off, unserved) in want.items():
+        r = got[key]
+        assert (r.replayed_lines, r.replayed_units, r.matched_units, r.off_fefo_units, r.unserved_units) == (
+            len(ols), units, matched, off, unserved
+        )
+        assert r.off_fefo_pct == (round(100 * off / units + 1e-9, 2) if units else None)
+
+
 def test_latest_records_and_merge_are_order_free_and_idempotent(spark):
     lines = golden.line_rows()
     early = [r[:8] + ("Picked",) + r[9:10] + (r[10] - dt.timedelta(days=1),) for r in lines]
