@@ -19,6 +19,15 @@ passes:
 The chunk a row lands in depends on the sampled range bounds, so the chunked
 rows are checkpointed (to the shared ``spark.checkpoint.dir``) before they are
 used twice; a recomputation after a lost executor then sees the same chunks.
+
+The chunked passes cost a range sample, a checkpoint and a second pass, which
+is wasted when every group is small. So the scan first counts the rows of the
+largest group (a grouped count reduced map-side that reads only the group
+columns) and, when that is within ``spark.lotledger.scan.maxGroupRows``
+(default one million rows, a size one task sorts and spills without trouble),
+uses a plain window partitioned by the group instead. The check is on the
+measured size, so a group that grows past the bound switches to the chunked
+plan on its own.
 """
 
 from __future__ import annotations
@@ -32,6 +41,28 @@ from lotledger.sources.storage import checkpoint_dir
 
 _AGG = {"sum": F.sum, "max": F.max}
 
+MAX_GROUP_ROWS_CONF = "spark.lotledger.scan.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
+
+
+def largest_group_rows(df: DataFrame, group_cols: list[str]) -> int:
+    """Rows in the largest group of ``df`` (0 for an empty frame)."""
+    row = df.groupBy(*group_cols).count().agg(F.max("count")).first()
+    return row[0] or 0
+
+
+def _windowed(
+    df: DataFrame, group_cols: list[str], order: list[Column], values: dict[str, Column], how: str, following: dict[str, str]
+) -> DataFrame:
+    agg = _AGG[how]
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select(
+        *df.columns,
+        *[agg(col).over(upto).alias(out) for out, col in values.items()],
+        *[F.lead(src).over(w).alias(out) for out, src in following.items()],
+    )
+
 
 def _combine(how: str, before: Column, local: Column) -> Column:
     # NULLs are skipped, as in a window: a chunk whose rows so far are all NULL
@@ -62,10 +93,18 @@ def running_aggregates(
     named column of the next row of the group, NULL on the group's last row.
     Rows of a group need a total order under ``order``. NULL group keys form
     a group of their own, as in a window.
+
+    Given ``chunks``, the chunked plan is always used with that many chunks;
+    otherwise a plain window is used when the largest group holds at most
+    ``spark.lotledger.scan.maxGroupRows`` rows (see the module notes).
     """
     agg = _AGG[how]
     following = following or {}
     spark = df.sparkSession
+    if chunks is None:
+        limit = int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
+        if largest_group_rows(df, group_cols) <= limit:
+            return _windowed(df, group_cols, order, values, how, following)
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
     tmp = {out: f"_v_{out}" for out in values}

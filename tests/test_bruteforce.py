@@ -97,7 +97,7 @@ def test_allocation_replay_equals_greedy(spark):
     assert per_line["OL-1"] == 15 and per_line["OL-6"] == 70
 
 
-def test_allocation_replay_spreads_one_hot_group_over_many_chunks(spark):
+def test_allocation_replay_spreads_one_hot_group_over_many_chunks(spark, chunked_scans):
     many = [(f"OL-{i:04d}", "A", "P", "L1", "2026-03-11", 1 + i % 3, i) for i in range(400)]
     lines = _lines(many)
     t = golden.build(spark, skus=[], lots=LOTS, boh=BOH, lines=lines, counts=[])

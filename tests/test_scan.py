@@ -41,12 +41,12 @@ def _expected(rows, descending: bool) -> pd.DataFrame:
     return pdf
 
 
-def _check(spark, descending: bool):
+def _check(spark, descending: bool, chunks: int | None = 9):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, o int, v long")
     order = [F.col("o").desc()] if descending else [F.col("o").asc()]
-    summed = running_aggregates(df, ["g"], order, {"run_sum": F.col("v")}, chunks=9, following={"next_o": "o", "next_v": "v"})
-    maxed = running_aggregates(df, ["g"], order, {"run_max": F.col("v")}, how="max", chunks=9)
+    summed = running_aggregates(df, ["g"], order, {"run_sum": F.col("v")}, chunks=chunks, following={"next_o": "o", "next_v": "v"})
+    maxed = running_aggregates(df, ["g"], order, {"run_max": F.col("v")}, how="max", chunks=chunks)
     got = summed.join(maxed.select("g", "o", "run_max"), [summed["g"].eqNullSafe(maxed["g"]), summed["o"] == maxed["o"]])
     got = got.select(summed["g"], summed["o"], "run_sum", "run_max", "next_o", "next_v").toPandas()
     assert len(got) == len(rows)
@@ -68,7 +68,18 @@ def test_scan_matches_pandas_descending(spark):
     _check(spark, descending=True)
 
 
-def test_transitions_of_a_long_history(spark):
+def test_small_groups_take_the_window_plan_with_the_same_result(spark):
+    _check(spark, descending=False, chunks=None)
+    df = spark.createDataFrame(_rows(), "g string, o int, v long")
+    plan = running_aggregates(df, ["g"], [F.col("o")], {"s": F.col("v")})._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "RepartitionByRange" not in plan
+
+
+def test_a_group_past_the_bound_takes_the_chunked_plan(spark, chunked_scans):
+    _check(spark, descending=True, chunks=None)
+
+
+def test_transitions_of_a_long_history(spark, chunked_scans):
     # A made-up line with many status changes, so its history spans several chunks.
     import datetime as dt
 
