@@ -227,8 +227,10 @@ def dq_date_anomalies(lots: DataFrame, lines: DataFrame, week_start: str = "2026
 
 
 def _duplicates(df: DataFrame, table: str, keys: list[str], facility: str | None, updated: str | None) -> DataFrame:
-    # Collapse whole-row copies first (map-side), then count rows and versions per key.
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Rows are hash-partitioned on the key once. The whole-row grouping that
+    # collapses copies and the per-key count of rows and versions both group on
+    # a superset of the key, so both run in place without another shuffle.
+    rows = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     keyed = (
         rows.groupBy(*keys)
         .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
