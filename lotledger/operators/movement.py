@@ -185,6 +185,55 @@ def expired_stock_write_off(
     )
 
 
+def expiry_sell_through_risk(
+    lots: DataFrame, boh: DataFrame, lines: DataFrame, as_of: str = "2026-03-17", window_days: int = 7
+) -> DataFrame:
+    """Stocked lots not yet expired that, at the recent pick rate, will still hold stock at expiry.
+
+    Lots are taken as in ``expired_stock_write_off`` (once per facility,
+    product and lot, largest opening stock, earliest expiry), keeping those
+    with an expiry on or after ``as_of``. ``remaining_units`` is opening
+    stock minus every positive pick booked to the lot at its facility;
+    ``recent_units`` are the picks ordered in the ``window_days`` days ending
+    at ``as_of``. At that pace the lot sells ``recent_units * days_to_expiry
+    / window_days`` units (rounded down) before it expires, and
+    ``units_left_at_expiry`` is what would remain. Only lots with units left
+    are listed. Pass each line's current record, as for the write-off.
+
+    Picks are reduced to lot grain before the join, so a hot lot costs one
+    partial sum per task.
+    """
+    as_of_date = F.lit(as_of).cast("date")
+    start = F.date_sub(as_of_date, window_days - 1)
+    bins = (
+        available_lots(lots, boh)
+        .groupBy("facility", "sku_id", "lot_id")
+        .agg(F.max("boh_qty").alias("stock"), F.min("expiration_date").alias("expiry"))
+        .where(F.col("expiry") >= as_of_date)
+    )
+    recent = F.col("order_date").between(start, as_of_date)
+    picked = (
+        lines.where(F.col("qty_fulfilled") > 0)
+        .groupBy("lot_id", "facility")
+        .agg(
+            F.sum("qty_fulfilled").alias("all_units"),
+            F.sum(F.when(recent, F.col("qty_fulfilled"))).alias("window_units"),
+        )
+    )
+    joined = bins.join(picked, ["lot_id", "facility"], "left").select(
+        "facility",
+        "sku_id",
+        "lot_id",
+        F.col("expiry").alias("expiration_date"),
+        days_between(F.col("expiry"), as_of_date).alias("days_to_expiry"),
+        (F.col("stock") - F.coalesce(F.col("all_units"), F.lit(0))).cast("long").alias("remaining_units"),
+        F.coalesce(F.col("window_units"), F.lit(0)).cast("long").alias("recent_units"),
+    )
+    sold_by_expiry = F.expr(f"(recent_units * days_to_expiry) div {int(window_days)}")
+    left = F.greatest(F.col("remaining_units") - sold_by_expiry, F.lit(0)).cast("long")
+    return joined.withColumn("units_left_at_expiry", left).where(F.col("units_left_at_expiry") > 0)
+
+
 # DuckDB statements of the same results.
 LOT_DISPATCH_SUMMARY_SQL = """
 SELECT lot_id, facility, count(*) AS line_rows, count(DISTINCT order_line_id) AS distinct_lines,
@@ -273,3 +322,34 @@ FROM rem WHERE remaining > 0 GROUP BY facility, sku_id
 
 # DuckDB statement of the expired-stock write-off over each line's current record.
 EXPIRED_STOCK_WRITE_OFF_SQL = _write_off_sql()
+
+
+def _sell_through_sql() -> str:
+    from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
+
+    return f"""
+WITH cur AS ({ORDER_LINE_STATUS_UPSERT_SQL}),
+bins AS (
+  SELECT facility, sku_id, lot_id, max(boh_qty) AS stock, min(expiration_date) AS expiry
+  FROM ({AVAILABLE_LOTS_SQL}) a GROUP BY facility, sku_id, lot_id
+),
+picked AS (
+  SELECT lot_id, facility, sum(qty_fulfilled) AS all_units,
+         sum(qty_fulfilled) FILTER (WHERE order_date BETWEEN DATE '2026-03-11' AND DATE '2026-03-17') AS window_units
+  FROM cur WHERE qty_fulfilled > 0 GROUP BY lot_id, facility
+),
+r AS (
+  SELECT b.facility, b.sku_id, b.lot_id, b.expiry AS expiration_date,
+         CAST(b.expiry - DATE '2026-03-17' AS INTEGER) AS days_to_expiry,
+         CAST(b.stock - coalesce(p.all_units, 0) AS BIGINT) AS remaining_units,
+         CAST(coalesce(p.window_units, 0) AS BIGINT) AS recent_units
+  FROM bins b LEFT JOIN picked p ON p.lot_id = b.lot_id AND p.facility = b.facility
+  WHERE b.expiry >= DATE '2026-03-17'
+)
+SELECT *, CAST(greatest(remaining_units - (recent_units * days_to_expiry) // 7, 0) AS BIGINT) AS units_left_at_expiry
+FROM r WHERE remaining_units - (recent_units * days_to_expiry) // 7 > 0
+"""
+
+
+# DuckDB statement of the sell-through risk over each line's current record.
+EXPIRY_SELL_THROUGH_RISK_SQL = _sell_through_sql()

@@ -478,3 +478,9 @@ def run_fefo_allocation_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
     t = _tables(spark, source_dir)
     return fefo_allocation_gap(fefo_allocation_replay(t.lines, t.lots, t.boh))
+
+
+def run_expiry_sell_through_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    current = current_state.latest_records(t.lines, ["lot_id", "facility", "order_date", "qty_fulfilled"])
+    return movement.expiry_sell_through_risk(t.lots, t.boh, current)

@@ -101,6 +101,7 @@ CASES = {
     "fefo_compliance_current_lines": (runs.run_fefo_compliance_current_lines, fefo.FEFO_COMPLIANCE_CURRENT_LINES_SQL),
     "stalled_order_detail_normalised": (runs.run_stalled_order_detail_normalised, aging.STALLED_ORDER_DETAIL_NORMALISED_SQL),
     "fefo_allocation_gap": (runs.run_fefo_allocation_gap, allocation.FEFO_ALLOCATION_GAP_SQL),
+    "expiry_sell_through_risk": (runs.run_expiry_sell_through_risk, movement.EXPIRY_SELL_THROUGH_RISK_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")

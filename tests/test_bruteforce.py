@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from lotledger.operators.allocation import fefo_allocation_gap, fefo_allocation_replay
 from lotledger.operators.attribution import variance_root_cause_attribution
 from lotledger.operators.current_state import latest_records, merge_latest
+from lotledger.operators.movement import expiry_sell_through_risk
 
 from . import golden
 
@@ -129,6 +130,24 @@ def test_allocation_gap_sums_the_greedy_replay(spark):
         assert r.off_fefo_pct == (round(100 * off / units + 1e-9, 2) if units else None)
 
 
+def test_sell_through_risk_by_hand(spark):
+    # Made-up extra lots: one expiring on the as-of date, one the day before.
+    lots = LOTS + [
+        ("L6", "Q", "A", None, None, D("2026-03-17"), 100, "false", None),
+        ("L7", "Q", "A", None, None, D("2026-03-16"), 100, "false", None),
+    ]
+    boh = BOH + [("L6", "A", 9), ("L7", "A", 4)]
+    lines = _lines(FEED)
+    t = golden.build(spark, skus=[], lots=lots, boh=boh, lines=lines, counts=[])
+    got = {
+        (r.facility, r.sku_id, r.lot_id): (r.days_to_expiry, r.remaining_units, r.recent_units, r.units_left_at_expiry)
+        for r in expiry_sell_through_risk(t.lots, t.boh, latest_records(t.lines)).collect()
+    }
+    # L1 sells its last 2 units long before May; L4 and L5 are oversold; L3 has no expiry;
+    # L2 keeps 19 of its larger opening 25 (its one pick is undated, so its recent pace is 0).
+    assert got == {("A", "P", "L2"): (3, 19, 0, 19), ("A", "Q", "L6"): (0, 9, 0, 9)}
+
+
 def test_latest_records_and_merge_are_order_free_and_idempotent(spark):
     lines = golden.line_rows()
     early = [r[:8] + ("Picked",) + r[9:10] + (r[10] - dt.timedelta(days=1),) for r in lines]
