@@ -3,7 +3,10 @@
 Adaptive execution is what keeps the pick feed's hot lots cheap: it splits a
 skewed join partition into several tasks, coalesces small shuffle partitions
 and turns a sort-merge join into a broadcast only when the measured size of a
-side is below the broadcast threshold. Timestamps are read and shown in UTC.
+side is below the broadcast threshold. The split is forced even where it
+costs an extra shuffle: a row-level join with a lot holding a tenth of the
+feed, followed by a grouping, is far cheaper split than run by one task.
+Timestamps are read and shown in UTC.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
