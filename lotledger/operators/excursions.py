@@ -151,6 +151,36 @@ def excursion_exposure_by_facility(skus: DataFrame, lots: DataFrame, lines: Data
 
 
 # DuckDB statements of the same results.
+def lot_recall_scope(skus: DataFrame, lots: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every customer order that received units of a lot stored above its required temperature.
+
+    A lot is in scope when one of its rows is flagged exactly 'true' and its
+    recorded temperature is above the product's storage temperature (the
+    signed breach, right for frozen goods too); ``temperature_breach_f`` is
+    the largest such breach. One row per (lot, facility, order) with the
+    order's lines, units and first and last order dates, over lines with a
+    positive picked quantity. Pass each line's current record
+    (``current_state.latest_records``) so a line counts once.
+
+    The breached lots are reduced to one row per lot before the join, so the
+    join neither multiplies lines nor carries lot repeats.
+    """
+    breached = (
+        excursion_lots_signed(skus, lots)
+        .where(F.col("temperature_breach_f") > 0)
+        .groupBy("lot_id")
+        .agg(F.max("temperature_breach_f").alias("temperature_breach_f"))
+    )
+    picked = lines.where(F.col("qty_fulfilled") > 0).select("lot_id", "facility", "order_id", "order_date", "qty_fulfilled")
+    joined = picked.join(breached, "lot_id")
+    return joined.groupBy("lot_id", "temperature_breach_f", "facility", "order_id").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("qty_fulfilled").cast("long").alias("units"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
 def _excursion_lots_sql(breach: str) -> str:
     return f"""
 SELECT l.lot_id, l.sku_id, l.facility, l.excursion_temp_f, s.storage_temp_f,
@@ -204,3 +234,25 @@ SELECT e.facility, count(*) AS breached_lots,
        max(e.temperature_breach_f) AS max_breach_f
 FROM ({EXCURSION_LOTS_SQL}) e GROUP BY e.facility
 """
+
+
+def _recall_scope_sql() -> str:
+    from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
+
+    return f"""
+WITH cur AS ({ORDER_LINE_STATUS_UPSERT_SQL}),
+b AS (
+  SELECT lot_id, max(temperature_breach_f) AS temperature_breach_f
+  FROM ({EXCURSION_LOTS_SIGNED_SQL}) e WHERE temperature_breach_f > 0 GROUP BY lot_id
+)
+SELECT c.lot_id, b.temperature_breach_f, c.facility, c.order_id, count(*) AS order_lines,
+       CAST(sum(c.qty_fulfilled) AS BIGINT) AS units, min(c.order_date) AS first_order_date,
+       max(c.order_date) AS last_order_date
+FROM cur c JOIN b ON b.lot_id = c.lot_id
+WHERE c.qty_fulfilled > 0
+GROUP BY c.lot_id, b.temperature_breach_f, c.facility, c.order_id
+"""
+
+
+# DuckDB statement of the recall scope over each line's current record.
+LOT_RECALL_SCOPE_SQL = _recall_scope_sql()

@@ -484,3 +484,9 @@ def run_expiry_sell_through_risk(spark: SparkSession, source_dir: str) -> DataFr
     t = _tables(spark, source_dir)
     current = current_state.latest_records(t.lines, ["lot_id", "facility", "order_date", "qty_fulfilled"])
     return movement.expiry_sell_through_risk(t.lots, t.boh, current)
+
+
+def run_lot_recall_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    current = current_state.latest_records(t.lines, ["order_id", "facility", "lot_id", "order_date", "qty_fulfilled"])
+    return excursions.lot_recall_scope(t.skus, t.lots, current)

@@ -102,6 +102,7 @@ CASES = {
     "stalled_order_detail_normalised": (runs.run_stalled_order_detail_normalised, aging.STALLED_ORDER_DETAIL_NORMALISED_SQL),
     "fefo_allocation_gap": (runs.run_fefo_allocation_gap, allocation.FEFO_ALLOCATION_GAP_SQL),
     "expiry_sell_through_risk": (runs.run_expiry_sell_through_risk, movement.EXPIRY_SELL_THROUGH_RISK_SQL),
+    "lot_recall_scope": (runs.run_lot_recall_scope, excursions.LOT_RECALL_SCOPE_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
