@@ -162,8 +162,9 @@ def lot_recall_scope(skus: DataFrame, lots: DataFrame, lines: DataFrame) -> Data
     positive picked quantity. Pass each line's current record
     (``current_state.latest_records``) so a line counts once.
 
-    The breached lots are reduced to one row per lot before the join, so the
-    join neither multiplies lines nor carries lot repeats.
+    The breached lots are reduced to one row per lot and the lines to one row
+    per (lot, facility, order) before the join, map-side, so the join works at
+    order grain and neither multiplies lines nor carries lot repeats.
     """
     breached = (
         excursion_lots_signed(skus, lots)
@@ -171,13 +172,18 @@ def lot_recall_scope(skus: DataFrame, lots: DataFrame, lines: DataFrame) -> Data
         .groupBy("lot_id")
         .agg(F.max("temperature_breach_f").alias("temperature_breach_f"))
     )
-    picked = lines.where(F.col("qty_fulfilled") > 0).select("lot_id", "facility", "order_id", "order_date", "qty_fulfilled")
-    joined = picked.join(breached, "lot_id")
-    return joined.groupBy("lot_id", "temperature_breach_f", "facility", "order_id").agg(
-        F.count(F.lit(1)).alias("order_lines"),
-        F.sum("qty_fulfilled").cast("long").alias("units"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+    per_order = (
+        lines.where(F.col("qty_fulfilled") > 0)
+        .groupBy("lot_id", "facility", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("order_lines"),
+            F.sum("qty_fulfilled").cast("long").alias("units"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+        )
+    )
+    return per_order.join(breached, "lot_id").select(
+        "lot_id", "temperature_breach_f", "facility", "order_id", "order_lines", "units", "first_order_date", "last_order_date"
     )
 
 
