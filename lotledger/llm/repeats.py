@@ -74,30 +74,35 @@ def _window_prints(kind: str, window: int):
             for row, end, data, offsets in fp.text_chunks(batch.column(1)):
                 values, begins = units(kind, data, offsets)
                 hashed = fp.grams(values, window)
-                out: dict[str, list] = {k: [] for k in ("anchor", "part", "id", "copies", "starts", "prints")}
+                out: dict[str, list] = {k: [] for k in _PRINTS.names}
                 ids = batch.column(0).slice(row, end - row).to_pylist()
                 for doc, begin, listed in zip(ids, begins, phrases.slice(row, end - row).to_pylist()):
                     for x in listed:
-                        starts = np.arange(x["first"], x["last"] + 1, dtype=np.int32)
                         own = hashed[begin + x["first"] : begin + x["last"] + 1]
-                        part = own % np.uint64(x["parts"]) if x["parts"] > 1 else None
-                        for p in range(x["parts"]) if part is None else np.unique(part):
-                            here = slice(None) if part is None else part == p
-                            for k, v in zip(out, (x["anchor"], int(p), doc, x["copies"], starts[here].tobytes(), own[here].tobytes())):
+                        part = own % np.uint64(x["parts"])
+                        for p in np.unique(part) if x["parts"] > 1 else [0]:
+                            here = np.flatnonzero(part == p)
+                            places = here.astype(np.int32).tobytes() if x["parts"] > 1 else None
+                            for k, v in zip(out, (x["anchor"], int(p), doc, x["copies"], x["first"], places, own[here].tobytes())):
                                 out[k].append(v)
                 yield pa.RecordBatch.from_pydict(out, schema=_PRINTS)
 
     return prints
 
 
-_PRINTS = pa.schema({"anchor": pa.int64(), "part": pa.int32(), "id": pa.int64(), "copies": pa.int32(), "starts": pa.binary(), "prints": pa.binary()})
+#: ``prints`` are those of consecutive windows from ``first`` on, unless ``places`` says which (32-bit steps from ``first``).
+_PRINTS = pa.schema({"anchor": pa.int64(), "part": pa.int32(), "id": pa.int64(), "copies": pa.int32(), "first": pa.int32(), "places": pa.binary(), "prints": pa.binary()})
 
 
 def _repeated_starts(rows: pa.Table) -> pa.RecordBatch:
     """Of phrases that occur once, the runs of windows that also occur in another phrase of their anchor."""
-    starts, prints = (np.frombuffer(b"".join(rows[k].to_pylist()), t) for k, t in (("starts", np.int32), ("prints", np.uint64)))
-    sizes = np.array([len(x) // 4 for x in rows["starts"].to_pylist()], np.int64)
+    packed, places = rows["prints"].to_pylist(), rows["places"].to_pylist()
+    prints = np.frombuffer(b"".join(packed), np.uint64)
+    sizes = np.array([len(x) // 8 for x in packed], np.int64)
     spread = lambda k: np.repeat(rows[k].to_numpy(), sizes)
+    steps = np.arange(len(prints), dtype=np.int32) - np.repeat(np.cumsum(sizes) - sizes, sizes).astype(np.int32)
+    steps[np.repeat([x is not None for x in places], sizes)] = np.frombuffer(b"".join(x for x in places if x is not None), np.int32)
+    starts = spread("first") + steps
     keys = prints ^ fp.mix(spread("anchor").view(np.uint64))
     _, which = np.unique(keys, return_inverse=True)
     copies = spread("copies")
@@ -158,7 +163,7 @@ def repeated_windows(docs: DataFrame, kind: str, window: int, gram: int) -> Data
         .groupBy("id")
         .agg(F.collect_list("phrase").alias("phrases"))
     )
-    prints = docs.join(edges, "id").select("id", "text", "phrases").mapInArrow(_window_prints(kind, window), "anchor long, part int, id long, copies int, starts binary, prints binary")
+    prints = docs.join(edges, "id").select("id", "text", "phrases").mapInArrow(_window_prints(kind, window), "anchor long, part int, id long, copies int, first int, places binary, prints binary")
     compared = prints.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_compare, "id long, first int, last int")
     return copies.unionByName(compared).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
