@@ -143,13 +143,14 @@ def repeated_windows(docs: DataFrame, kind: str, window: int, gram: int) -> Data
     ``gram`` is the length of an anchor in units, at most ``window``.
     """
     phrases = docs.mapInArrow(_find_phrases(kind, window, gram), "anchor long, phrase long, id long, first int, last int")
-    shared = phrases.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    # Stored first, so that the join reads both sides from plain shuffles, of which Spark can split a hot anchor's.
+    shared = settled(phrases.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"))
     held = settled(phrases.join(shared, "anchor"))
 
     dictionary = settled(held.groupBy("anchor", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("seat")))
     copies = held.join(dictionary.filter("n > 1").select("anchor", "phrase"), ["anchor", "phrase"]).select("id", "first", "last")
 
-    mixed = dictionary.groupBy("anchor").agg(F.count("*").alias("phrases")).filter("phrases > 1")
+    mixed = settled(dictionary.groupBy("anchor").agg(F.count("*").alias("phrases")).filter("phrases > 1"))
     edges = (
         dictionary.join(mixed, "anchor")
         .select(

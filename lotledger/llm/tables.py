@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.sources.storage import checkpoint_dir
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Path of a new folder below the session's shared checkpoint folder; nothing is there yet."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Write ``df`` below the session's shared checkpoint folder and return the stored rows.
 
@@ -16,6 +21,6 @@ def settled(df: DataFrame) -> DataFrame:
     so a later job survives the loss of any executor. Each call writes to a new folder.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    path = new_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
