@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.llm.tables import settled
+
 REMAINDER_BITS = 44
 
 
@@ -51,7 +53,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("print"))
-    suspects = texts.join(repeated_fingerprints(texts.select("print")), "print")
+    suspects = texts.join(settled(repeated_fingerprints(texts.select("print"))), "print")
     groups = (
         suspects.groupBy("text")
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
