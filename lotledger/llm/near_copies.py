@@ -7,13 +7,14 @@ One hash function orders all shingles, and a document's sketch holds its smalles
 2. The first ``INDEXED`` hashes of each sketch go into inverted lists. Linked documents
    share at least ``SHARED`` of these (missed with a chance under 1 in 50,000 at a similarity
    of 0.85), so they meet in the list of one of their rarest, and common phrases need no list.
-3. In each list every document is paired with the list's hub alone, the document
-   whose hashes are the most common ones: the likely original of a group of copies.
-4. Sketches estimate the similarity of a pair, and where they do not settle it, the full
-   sets do.
-5. Documents around one hub that are still in different components are compared with
-   each other, so links that bypass the hub are found too. Members of one component are
-   not compared again: a large group of copies costs a pair per copy, not one per pair.
+3. Each list has a hub, the document whose hashes are the most common ones: the likely
+   original of a group of copies. Lists with the same hub are one group, so a group of copies
+   that share many hashes is compared once.
+4. A task compares the sketches of a group with one matrix product. It passes on the links
+   that hold the group together, never all pairs, and the few pairs that sketches leave open;
+   their full sets decide.
+5. A group of more than ``GROUP`` documents is dealt into blocks, each with the hub. The
+   documents that the hub does not reach are then compared with every block.
 """
 
 from __future__ import annotations
@@ -22,16 +23,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm import fingerprints as fp
 from lotledger.llm.components import components
 from lotledger.llm.tables import settled
 
-SKETCH = 128
+SKETCH = 256
 INDEXED = 16
 SHARED = 6
+#: Documents that one task compares with each other.
+GROUP = 3_000
+_COLUMNS = 4_096
 _KIND = "id long, n long, same string, sketch array<long>"
 
 
@@ -69,36 +73,97 @@ def _full_sets(size: int):
     return full
 
 
-def _similar_sizes(percent: int) -> Column:
-    return F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-
-
-def _judged(pairs: DataFrame, percent: int) -> DataFrame:
-    """Of pairs with sketches, those that are linked (``sure``) or may be."""
-    last = lambda side: F.when(F.col(f"n_{side}") > SKETCH, F.element_at(f"sketch_{side}", -1))
-    reach = F.least(last("a"), last("b"))  # null where both sketches are whole sets; up to here both are complete
-    within = lambda side: F.when(reach.isNull(), F.size(f"sketch_{side}")).otherwise(F.size(F.filter(f"sketch_{side}", lambda x: x <= reach)))
-    shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    union, share = within("a") + within("b") - shared, percent / 100
-    slack = F.when(reach.isNull(), 0.0).otherwise(4 * F.sqrt(share * (1 - share) / union))
-    sizes = F.least(F.size("sketch_a"), F.size("sketch_b"))
-    return (
-        pairs.filter(_similar_sizes(percent) & (shared * 2 >= sizes))
-        .filter(F.when(reach.isNull(), shared * 100 >= union * percent).otherwise(shared >= union * (share - slack)))
-        .select("a", "b", "n_a", "n_b", reach.isNull().alias("sure"))
-    )
-
-
-def _confirmed(judged: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The linked ones of ``judged`` pairs; full shingle sets decide where the sketches could not."""
-    judged = settled(judged)
-    open_ = judged.filter("not sure")
-    wanted = open_.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _alike(shingles: list[np.ndarray], n: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare all sketches of a group: pairs that are or may be linked, and whether their sketches prove it."""
+    sizes = np.array([len(x) for x in shingles])
+    owner = np.repeat(np.arange(len(n)), sizes)
+    values, rank, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    several = count[rank] > 1
+    rows, (kept, column) = owner[several], np.unique(rank[several], return_inverse=True)
+    shared = np.zeros((len(n), len(n)), np.float32)
+    for begin in range(0, len(kept), _COLUMNS):  # entries of the product are numbers of common hashes
+        here = (column >= begin) & (column < begin + _COLUMNS)
+        holds = np.zeros((len(n), min(_COLUMNS, len(kept) - begin)), np.float32)
+        holds[rows[here], column[here] - begin] = 1
+        shared += holds @ holds.T
+    a, b = np.nonzero(np.triu(2 * shared >= np.minimum.outer(sizes, sizes), 1))
+    close = np.minimum(n[a], n[b]) >= share * np.maximum(n[a], n[b])
+    a, b = a[close], b[close]
+    common = shared[a, b].astype(np.int64)
+    # Both sketches are complete up to the smaller of their last hashes; whole sets have no end.
+    last = np.where(n > SKETCH, rank[np.cumsum(sizes) - 1], len(values))
+    reach, whole = np.minimum(last[a], last[b]), (n[a] <= SKETCH) & (n[b] <= SKETCH)
+    keys, first = owner * (len(values) + 1) + rank, np.cumsum(sizes) - sizes
+    within = lambda side: np.searchsorted(keys, side * (len(values) + 1) + reach, "right") - first[side]
+    union = within(a) + within(b) - common
+    unseen = np.where(whole, 0, np.maximum(0, 1 - union * (1 + share) / (n[a] + n[b])))
+    maybe = common >= union * (share - 4 * np.sqrt(share * (1 - share) / union * unseen)) - 1e-9
+    return a[maybe], b[maybe], whole[maybe]
+
+
+def _joined(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` members the smallest one that links lead to."""
+    label = np.arange(count)
+    while True:
+        least = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _link(percent: int):
+    """Links within each group; rows come sorted by ``hub``, ``block`` and ``other``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            ids, at = np.unique(group["id"].to_numpy(), return_index=True)
+            if len(ids) < 2:
+                continue
+            n = group["n"].to_numpy()[at]
+            a, b, sure = _alike([x.values.to_numpy() for x in group["sketch"].take(at)], n, percent / 100)
+            label = _joined(a[sure], b[sure], len(ids))
+            star = np.flatnonzero(label != np.arange(len(ids)))
+            open_ = ~sure & (label[a] != label[b])
+            a, b = np.append(star, a[open_]), np.append(label[star], b[open_])
+            yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b], "n_a": n[a], "n_b": n[b], "sure": np.arange(len(a)) < len(star)})
+
+    return link
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted rows into groups with the same first three columns."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = [c.to_numpy() for c in batch.columns[:3]]
+        edges = [0, *(np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1).tolist(), batch.num_rows]
+        if held and any(k[0] != c[-1].as_py() for k, c in zip(keys, held[-1].columns)):
+            yield pa.Table.from_batches(held)
+            held = []
+        for begin, end in zip(edges, edges[1:]):
+            if begin:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _linked(groups: DataFrame, forms: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the members of each group (``hub``, ``block``, ``other``, ``id``); full sets decide where sketches cannot."""
+    keys = ["hub", "block", "other"]
+    rows = groups.join(forms.select("id", "n", "sketch"), "id").select(*keys, "id", "n", "sketch")
+    judged = settled(rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_link(percent), "a long, b long, n_a long, n_b long, sure boolean"))
+    open_ = judged.filter("not sure").select("a", "b", "n_a", "n_b").distinct()
+    wanted = settled(open_.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = settled(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets(size), "id long, shingles array<long>"))
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    linked = open_.join(side("a"), "a").join(side("b"), "b").filter(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent)
-    return judged.filter("sure").select("a", "b").unionByName(linked.select("a", "b"))
+    proved = open_.join(side("a"), "a").join(side("b"), "b").filter(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent)
+    return judged.filter("sure").select("a", "b").unionByName(proved.select("a", "b"))
 
 
 def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,22 +190,22 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: st
         .filter((F.col("many") > 1) & (F.col("rank") <= kept - F.ceil(kept * SHARED / INDEXED) + 1))
         .select("value", "id", "n", "weight")
     )
-    hubs = settled(lists.groupBy("value").agg(F.max(F.struct("weight", F.negative("id").alias("id"), "n")).alias("hub")).select("value", F.negative("hub.id").alias("hub"), F.col("hub.n").alias("n_hub")))
-    around = settled(lists.join(hubs, "value").select("hub", "n_hub", "id", "n").distinct())
-
-    sketch = lambda name: forms.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-    pairs = around.filter("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"), F.col("n_hub").alias("n_b")).filter(_similar_sizes(percent))
-    links = settled(_confirmed(_judged(pairs.join(sketch("a"), "a").join(sketch("b"), "b"), percent), texts, shingle, percent))
+    hubs = settled(lists.groupBy("value").agg(F.max(F.struct("weight", F.negative("id").alias("id"))).alias("hub")).select("value", F.negative("hub.id").alias("hub")))
+    around = lists.join(hubs, "value").select("hub", "id").distinct()
+    around = settled(around.join(around.groupBy("hub").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks")), "hub"))
+    dealt = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = around.select("hub", F.explode(F.when(F.col("id") == F.col("hub"), every).otherwise(F.array(dealt))).alias("block"), F.lit(-1).alias("other"), "id")
+    links = settled(_linked(blocks, forms, texts, shingle, percent))
     groups = components(links)
 
-    placed = settled(around.join(groups, "id", "left").select("hub", "id", "n", F.coalesce("component", "id").alias("component")))
-    mixed = settled(placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).filter("low < high and members > 2").select("hub"))
-    members = settled(placed.join(mixed, "hub").join(forms.select("id", "sketch"), "id"))
-    side = lambda name: members.select("hub", F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("component").alias(f"in_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    few = lambda name: F.slice(f"sketch_{name}", 1, INDEXED)
-    enough = F.size(F.array_intersect(few("a"), few("b"))) * INDEXED >= F.least("n_a", "n_b", F.lit(INDEXED)) * SHARED
-    rest = side("a").join(side("b"), "hub").filter(F.col("in_a") < F.col("in_b")).filter(_similar_sizes(percent)).filter(enough)
-    more = _confirmed(_judged(rest, percent).distinct(), texts, shingle, percent)
+    large = around.filter("blocks > 1").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = large.filter("id = hub").select("hub", F.col("component").alias("main"))
+    large = settled(large.join(main, "hub").withColumn("apart", F.col("component") != F.col("main")))
+    apart = large.filter("apart").groupBy("hub").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    strays = large.filter("apart").join(apart, "hub").select("hub", F.explode(every).alias("block"), F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("other"), "id")
+    others = large.join(apart, "hub").select("hub", dealt.alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "id")
+    more = _linked(strays.unionByName(others).distinct(), forms, texts, shingle, percent)
     groups = components(links.unionByName(more))
 
     leaders = forms.select("same", F.col("id").alias("leader")).join(groups.withColumnRenamed("id", "leader"), "leader", "left").select("same", F.coalesce("component", "leader").alias("component"))

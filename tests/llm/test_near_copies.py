@@ -48,6 +48,12 @@ def test_groups_match_a_comparison_of_all_pairs(documents, percent, size):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (r["component_id"] == i) for i, r in rows.items())
 
 
+def test_groups_over_several_blocks(documents, monkeypatch):
+    monkeypatch.setattr("lotledger.llm.near_copies.GROUP", 7)
+    monkeypatch.setattr("lotledger.llm.near_copies._COLUMNS", 50)
+    test_groups_match_a_comparison_of_all_pairs(documents, 85, 3)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (300, 299), (299, 300), (129, 131)]
     rows = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
