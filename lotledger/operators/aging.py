@@ -131,14 +131,17 @@ def stalled_order_breakdown(
     unit_value: int = 10,
 ) -> DataFrame:
     """Stalled lines per facility and status: count, units, dollar exposure, high-risk count."""
-    detail = stalled_lines_with_expiry(lines, lots, as_of, stall_days, risk_days)
+    stalled = stalled_order_flags(lines, as_of, stall_days).where(F.col("stalled_flag") == STALLED)
+    # Summed per lot first, so a hot lot meets the lot master as a few rows.
+    per_lot = stalled.groupBy("lot_id", "facility", "lifecycle_status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("qty_fulfilled").alias("units")
+    )
+    to_expiry = days_between(F.col("expiration_date"), F.lit(as_of).cast("date"))
+    high_risk = F.when(to_expiry <= F.lit(risk_days), F.col("orders")).otherwise(0)
     return (
-        detail.groupBy("facility", "lifecycle_status")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("qty_fulfilled").alias("total_units"),
-            F.count_if(F.col("days_to_expiry") <= F.lit(risk_days)).cast("long").alias("high_risk_orders"),
-        )
+        per_lot.join(lots.select("lot_id", "expiration_date"), "lot_id")
+        .groupBy("facility", "lifecycle_status")
+        .agg(F.sum("orders").alias("total_orders"), F.sum("units").alias("total_units"), F.sum(high_risk).alias("high_risk_orders"))
         .select(
             "facility",
             "lifecycle_status",

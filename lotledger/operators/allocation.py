@@ -9,40 +9,43 @@ with a NULL ``fefo_lot_id``.
 The greedy replay equals an interval overlap: a line covers the units
 ``[d0, d1)`` of its group's cumulative demand, a lot holds ``[s0, s1)`` of its
 group's cumulative stock, and the line draws ``min(d1, s1) - max(d0, s0)`` from
-each lot it overlaps. Cumulative sums come from ``running_aggregate``, which
-stays distributed when one product holds most of the lines. A line's first
-and last lot are found by a running maximum over the merged sequence of lot
-starts and line positions, and the line is expanded only into the lots it
-actually draws from, so no (line, lot) pair is formed that does not appear in
-the output.
+each lot it overlaps. Behind the last lot, an open range without a lot takes
+the units left unserved, so one join gives the whole result.
+
+The demand is stored once, so the feed is read once. Its running totals are the
+totals of earlier days plus a running total within the day, so no task holds
+more of a product than one day's lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.measures import pct, sum_or_zero
-from lotledger.functions.scan import running_aggregate, running_aggregates
 from lotledger.operators.current_state import latest_records
 from lotledger.operators.fefo import AVAILABLE_LOTS_SQL, available_lots
+from lotledger.sources.storage import settled
 
 GROUP = ["facility", "sku_id"]
-OUTPUT = ["order_line_id", "facility", "sku_id", "order_date", "picked_lot_id", "fefo_lot_id", "allocated_qty"]
+NO_END = 2**63 - 1
 
 
-def stock_bins(lots: DataFrame, boh: DataFrame) -> DataFrame:
-    """One bin per stocked lot of each (facility, sku_id) with its cumulative stock range.
+def stock_ranges(lots: DataFrame, boh: DataFrame) -> DataFrame:
+    """Each stocked lot's range ``[s0, s1)`` in the cumulative stock of its (facility, sku_id).
 
-    Columns: facility, sku_id, lot_id, stock, expiry, k (1-based position),
-    s0, s1.
+    A last range per group, with a NULL lot_id, reaches from the end of the stock to ``NO_END``.
     """
-    bins = available_lots(lots, boh).groupBy("facility", "sku_id", "lot_id").agg(
+    stocked = available_lots(lots, boh).groupBy(*GROUP, "lot_id").agg(
         F.max("boh_qty").alias("stock"), F.min("expiration_date").alias("expiry")
     )
-    order = [F.col("expiry").asc_nulls_last(), F.col("lot_id").asc()]
-    ranked = running_aggregates(bins, GROUP, order, {"s1": F.col("stock"), "k": F.lit(1).cast("long")})
-    return ranked.withColumn("s0", F.col("s1") - F.col("stock"))
+    first = Window.partitionBy(*GROUP).orderBy(F.col("expiry").asc_nulls_last(), "lot_id")
+    s1 = F.sum("stock").over(first.rowsBetween(Window.unboundedPreceding, 0))
+    ranges = stocked.select(*GROUP, "lot_id", (s1 - F.col("stock")).alias("s0"), s1.alias("s1"))
+    rest = stocked.groupBy(*GROUP).agg(F.sum("stock").alias("s0")).select(
+        *GROUP, F.lit(None).cast("string").alias("lot_id"), "s0", F.lit(NO_END).alias("s1")
+    )
+    return ranges.unionByName(rest)
 
 
 def replay_demand(lines: DataFrame) -> DataFrame:
@@ -58,73 +61,30 @@ def replay_demand(lines: DataFrame) -> DataFrame:
     )
 
 
+def cumulative_demand(demand: DataFrame) -> DataFrame:
+    """``demand`` with each line's range ``[d0, d1)`` in the cumulative demand of its (facility, sku_id)."""
+    days = demand.groupBy(*GROUP, "order_date").agg(F.sum("qty").alias("units"))
+    earlier = Window.partitionBy(*GROUP).orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    begins = days.select(
+        *[F.col(c).alias(f"of_{c}") for c in (*GROUP, "order_date")], F.coalesce(F.sum("units").over(earlier), F.lit(0)).alias("begin")
+    )
+    same_day = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in (*GROUP, "order_date")]
+    within = Window.partitionBy(*GROUP, "order_date").orderBy("order_line_id").rowsBetween(Window.unboundedPreceding, 0)
+    d1 = F.col("begin") + F.col("today")
+    return demand.withColumn("today", F.sum("qty").over(within)).join(begins, same_day).select(*demand.columns, (d1 - F.col("qty")).alias("d0"), d1.alias("d1"))
+
+
 def fefo_allocation_replay(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
     """One row per (line, lot drawn from), plus one NULL-lot row for units left unserved."""
-    demand = replay_demand(lines)
-    bins = stock_bins(lots, boh)
-    totals = bins.groupBy(*GROUP).agg(F.sum("stock").alias("total"))
-
-    keyed = demand.where(F.col("sku_id").isNotNull())
-    cumulative = running_aggregate(
-        keyed, GROUP, [F.col("order_date").asc(), F.col("order_line_id").asc()], F.col("qty"), "d1"
-    ).withColumn("d0", F.col("d1") - F.col("qty"))
-    cumulative = cumulative.join(totals, GROUP, "left").withColumn("total", F.coalesce(F.col("total"), F.lit(0)))
-
-    line_cols = ["order_line_id", "order_date", "picked_lot_id", "d0", "d1", "total"]
-    null_line = {c: F.lit(None).cast(t) for c, t in cumulative.select(*line_cols).dtypes}
-    bin_events = bins.select(
-        *GROUP,
-        F.col("s0").alias("pos"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("string").alias("which"),
-        F.col("k"),
-        *[v.alias(c) for c, v in null_line.items()],
-    )
-    drawing = cumulative.where(F.col("d0") < F.col("total"))
-    # Each drawing line looks up the lot holding its first unit and the lot holding its last.
-    points = F.array(
-        F.struct(F.col("d0").alias("pos"), F.lit("first").alias("which")),
-        F.struct((F.col("d1") - 1).alias("pos"), F.lit("last").alias("which")),
-    )
-    line_events = drawing.select(*GROUP, *line_cols, F.explode(points).alias("point")).select(
-        *GROUP, F.col("point.pos").alias("pos"), F.lit(1).alias("kind"), F.col("point.which").alias("which"),
-        F.lit(None).cast("long").alias("k"), *line_cols,
-    )
-    events = bin_events.unionByName(line_events)
-    scanned = running_aggregate(
-        events,
-        GROUP,
-        [F.col("pos").asc(), F.col("kind").asc(), F.col("order_line_id").asc_nulls_first(), F.col("which").asc_nulls_first()],
-        F.col("k"),
-        "bin_k",
-        how="max",
-    )
-    spans = (
-        scanned.where(F.col("kind") == 1)
-        .groupBy(*GROUP, *line_cols)
-        .agg(
-            F.max(F.when(F.col("which") == "first", F.col("bin_k"))).alias("k_first"),
-            F.max(F.when(F.col("which") == "last", F.col("bin_k"))).alias("k_last"),
-        )
-    )
-    drawn = spans.withColumn("k", F.explode(F.sequence(F.col("k_first"), F.col("k_last")))).join(
-        bins.select(*GROUP, "k", "lot_id", "s0", "s1"), [*GROUP, "k"]
-    )
-    overlap = F.least(F.col("d1"), F.col("s1")) - F.greatest(F.col("d0"), F.col("s0"))
-    allocated = drawn.where(overlap > 0).select(
+    demand = cumulative_demand(settled(replay_demand(lines)))
+    ranges = stock_ranges(lots, boh).select(*[F.col(c).alias(f"of_{c}") for c in GROUP], "lot_id", "s0", "s1")
+    drawn = F.least("d1", "s1") - F.greatest("d0", "s0")
+    same = (F.col("facility") == F.col("of_facility")) & (F.col("sku_id") == F.col("of_sku_id"))
+    # A product without any stock meets no range: all of the line is unserved.
+    return demand.join(ranges, same & (drawn > 0), "left").select(
         "order_line_id", *GROUP, "order_date", "picked_lot_id", F.col("lot_id").alias("fefo_lot_id"),
-        overlap.cast("long").alias("allocated_qty"),
-    )
-    unserved_keyed = cumulative.where(F.col("d1") > F.col("total")).select(
-        "order_line_id", *GROUP, "order_date", "picked_lot_id", F.lit(None).cast("string").alias("fefo_lot_id"),
-        (F.col("d1") - F.greatest(F.col("d0"), F.col("total"))).cast("long").alias("allocated_qty"),
-    )
-    # A line without a product matches no stock: all of it is unserved.
-    unserved_unkeyed = demand.where(F.col("sku_id").isNull()).select(
-        "order_line_id", *GROUP, "order_date", "picked_lot_id", F.lit(None).cast("string").alias("fefo_lot_id"),
-        F.col("qty").cast("long").alias("allocated_qty"),
+        F.when(F.col("s0").isNull(), F.col("qty")).otherwise(drawn).cast("long").alias("allocated_qty"),
     )
-    return allocated.unionByName(unserved_keyed).unionByName(unserved_unkeyed).select(*OUTPUT)
 
 
 def fefo_allocation_gap(replay: DataFrame) -> DataFrame:

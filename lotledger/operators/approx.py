@@ -44,12 +44,13 @@ def approx_top_dispatched_lots(lines: DataFrame, min_share_pct: float = 1.0) ->
 
     Per-lot sums are exact here: a grouped sum is as cheap as a sketch (it is
     reduced map-side) and removes the estimate's error. The grand total
-    arrives as a scalar subquery, so nothing is collected to the driver.
+    arrives as a scalar subquery, so nothing is collected to the driver. When
+    nothing was picked at all, the share is NULL.
     """
     total = lines.agg(F.sum("qty_fulfilled")).scalar()
     per_lot = lines.where(F.col("lot_id").isNotNull()).groupBy("lot_id").agg(F.sum("qty_fulfilled").alias("units"))
     return per_lot.where(F.col("units") >= total * F.lit(min_share_pct / 100.0)).select(
         "lot_id",
         F.col("units").cast("double").alias("est_units"),
-        (F.col("units").cast("double") * 100.0 / total.cast("double")).alias("share_pct"),
+        F.try_divide(F.col("units").cast("double") * 100.0, total.cast("double")).alias("share_pct"),
     )

@@ -20,7 +20,9 @@ add up to the variance. ``primary_cause`` names the cause with the most
 units (earlier causes win ties), ``UNEXPLAINED`` when none applies and
 ``NONE`` for a zero variance.
 
-All signals are computed at lot grain from pre-aggregated feed totals and
+Every order line is judged by its current status record, so a line that was
+once open but has since been completed is not stalled, and its units are
+counted once. All signals are computed at lot grain from pre-aggregated feed totals and
 joined to the reconciliation rows, so the feed is never joined row by row.
 """
 
@@ -30,22 +32,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.aging import AS_OF, STALLED, stalled_order_flags
+from lotledger.operators.current_state import latest_records
 from lotledger.operators.excursions import excursion_lots
 from lotledger.operators.quality import dq_boh_exceeds_received
 from lotledger.operators.reconciliation import reconcile
+from lotledger.sources.storage import settled
 from lotledger.sources.tables import InventoryTables
 
 CAUSES = ("receiving", "picking", "temperature", "stalled")
 SHORTAGE_ORDER = ("receiving", "picking", "temperature")
+SIGNAL_COLUMNS = ["order_id", "facility", "lot_id", "order_date", "qty_fulfilled", "lifecycle_status"]
 
 
 def cause_signals(t: InventoryTables, as_of: str = AS_OF, stall_days: int = 2) -> DataFrame:
     """Reconciliation rows with the units each cause could explain (0 when it does not apply)."""
-    rows = reconcile(t.lots, t.boh, t.counts, t.lines).where(F.col("variance_units").isNotNull())
+    lines = settled(latest_records(t.lines, SIGNAL_COLUMNS))
+    rows = reconcile(t.lots, t.boh, t.counts, lines).where(F.col("variance_units").isNotNull())
     receiving = dq_boh_exceeds_received(t.boh, t.lots).groupBy("lot_id", "facility", "boh_qty").agg(
         F.max("excess_qty").alias("receiving_cap")
     )
-    per_booking = t.lines.where(F.col("lot_id").isNotNull()).groupBy("lot_id", F.col("facility").alias("booked_at")).agg(
+    per_booking = lines.where(F.col("lot_id").isNotNull()).groupBy("lot_id", F.col("facility").alias("booked_at")).agg(
         F.sum("qty_fulfilled").alias("units")
     )
     homes = rows.select("lot_id", "facility").distinct()
@@ -57,7 +63,7 @@ def cause_signals(t: InventoryTables, as_of: str = AS_OF, stall_days: int = 2) -
     )
     breached = excursion_lots(t.skus, t.lots).select("lot_id").distinct().withColumn("breached", F.lit(True))
     stalled = (
-        stalled_order_flags(t.lines, as_of, stall_days)
+        stalled_order_flags(lines, as_of, stall_days)
         .where(F.col("stalled_flag") == STALLED)
         .groupBy("lot_id", "facility")
         .agg(F.sum("qty_fulfilled").alias("stalled_cap"))

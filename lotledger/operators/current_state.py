@@ -15,10 +15,9 @@ never replaces a newer one).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.scan import running_aggregates
 from lotledger.sources.schemas import LINES_SCHEMA
 
 LINE_COLUMNS = [f.name for f in LINES_SCHEMA.fields]
@@ -47,29 +46,22 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 def line_status_transitions(lines: DataFrame) -> DataFrame:
     """Each line's status records in time order with the hours spent in each status.
 
-    Copies of a record are collapsed first, map-side. Position and next
-    record come from a chunked scan rather than a window per line, so a line
-    with a very long history is still spread over many tasks.
+    Copies of a record are collapsed first, map-side, so a group is one line's
+    few distinct records.
     """
     records = lines.select("order_line_id", "lifecycle_status", "status_updated_at").dropDuplicates(
         ["order_line_id", "status_updated_at"]
     )
-    scanned = running_aggregates(
-        records,
-        ["order_line_id"],
-        [F.col("status_updated_at").asc()],
-        {"seq": F.lit(1).cast("long")},
-        following={"next_status": "lifecycle_status", "next_updated_at": "status_updated_at"},
-    )
-    nxt_ts = F.col("next_updated_at")
-    return scanned.select(
+    history = Window.partitionBy("order_line_id").orderBy("status_updated_at")
+    next_ts = F.lead("status_updated_at").over(history)
+    return records.select(
         "order_line_id",
-        F.col("seq").cast("int").alias("seq"),
+        F.row_number().over(history).alias("seq"),
         "lifecycle_status",
         "status_updated_at",
-        "next_status",
-        "next_updated_at",
-        ((F.unix_micros(nxt_ts) - F.unix_micros(F.col("status_updated_at"))) / F.lit(3.6e9)).alias("hours_in_status"),
+        F.lead("lifecycle_status").over(history).alias("next_status"),
+        next_ts.alias("next_updated_at"),
+        ((F.unix_micros(next_ts) - F.unix_micros("status_updated_at")) / F.lit(3.6e9)).alias("hours_in_status"),
     )
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.measures import pct
-from lotledger.operators.reconciliation import cycle_variance
+from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
+from lotledger.operators.reconciliation import cycle_variance, with_lines_sql
 
 BREACH_TYPE = "decimal(6,1)"
 
@@ -231,6 +232,7 @@ ORDER BY pct_units_at_risk DESC NULLS FIRST, u.lot_id, u.facility, v.variance_un
 
 EXCURSION_IMPACT_SQL = _impact_sql(EXCURSION_LOTS_SQL)
 EXCURSION_IMPACT_SIGNED_SQL = _impact_sql(EXCURSION_LOTS_SIGNED_SQL)
+EXCURSION_IMPACT_CURRENT_LINES_SQL = with_lines_sql(EXCURSION_IMPACT_SQL, ORDER_LINE_STATUS_UPSERT_SQL)
 
 EXCURSION_EXPOSURE_BY_FACILITY_SQL = f"""
 SELECT e.facility, count(*) AS breached_lots,

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.measures import days_between
+from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
 from lotledger.operators.aging import AS_OF, HIGH_RISK, STALLED, stalled_order_flags
 from lotledger.operators.excursions import excursion_lots, units_at_risk
 from lotledger.operators.fefo import picked_by_combination, with_earlier_lots
 from lotledger.operators.quality import dq_boh_exceeds_received
-from lotledger.operators.reconciliation import NEEDS_INVESTIGATION, reconcile
+from lotledger.operators.reconciliation import NEEDS_INVESTIGATION, reconcile, with_lines_sql
 from lotledger.sources.tables import InventoryTables
 
 FEFO = "FEFO"
@@ -389,6 +390,7 @@ ORDER BY priority, units_affected DESC, lot_id
 
 _SQL = _reports_sql()
 ROOT_CAUSE_RANKING_SQL = _SQL["ranking"]
+ROOT_CAUSE_RANKING_CURRENT_LINES_SQL = with_lines_sql(ROOT_CAUSE_RANKING_SQL, ORDER_LINE_STATUS_UPSERT_SQL)
 DISTINCT_UNITS_AFFECTED_SQL = _SQL["affected"]
 FACILITY_RISK_SCORECARD_SQL = _SQL["scorecard"]
 LOT_ACTION_LIST_SQL = _SQL["actions"]

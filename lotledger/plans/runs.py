@@ -9,6 +9,8 @@ stored rows, so later steps read the stored table instead of recomputing.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators import aging, approx, current_state, excursions, fefo, movement, profiling, quality
@@ -490,3 +492,21 @@ def run_lot_recall_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     current = current_state.latest_records(t.lines, ["order_id", "facility", "lot_id", "order_date", "qty_fulfilled"])
     return excursions.lot_recall_scope(t.skus, t.lots, current)
+
+
+def _current_tables(spark: SparkSession, source_dir: str, columns: list[str]) -> InventoryTables:
+    """The tables with each order line's current status record alone in place of the feed."""
+    t = _tables(spark, source_dir)
+    return replace(t, lines=storage.settled(current_state.latest_records(t.lines, columns)))
+
+
+def run_excursion_impact_current_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Excursion impact counting each order line once, by its current status record."""
+    t = _current_tables(spark, source_dir, ["sku_id", "facility", "lot_id", "qty_fulfilled"])
+    return excursions.excursion_impact(t.skus, t.lots, t.boh, t.counts, t.lines)
+
+
+def run_root_cause_ranking_current_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The root-cause ranking judging each order line once, by its current status record."""
+    columns = ["order_id", "sku_id", "facility", "lot_id", "order_date", "qty_fulfilled", "lifecycle_status"]
+    return reports.root_cause_ranking(_current_tables(spark, source_dir, columns))

@@ -2,12 +2,14 @@
 
 Layout under the output root::
 
-    weekly_inventory_audit/<input>/as_of=<date>/r=<run>/<result>/v=<version>/
-    weekly_inventory_audit/<input>/as_of=<date>/r=<run>/_manifest/v=<version>/
+    weekly_inventory_audit/<input>/as_of=<date>/input=<state>/r=<run>/<result>/v=<version>/
+    weekly_inventory_audit/<input>/as_of=<date>/input=<state>/r=<run>/_manifest/v=<version>/
 
 A run stores the ten results one by one, each as a committed version, and
 publishes its manifest (result name and row count) only after all ten are
-complete. Calling the job again:
+complete. ``<state>`` stands for the files of the input tables as they are now, so a
+run never mixes results of different inputs, and changed tables start a new run.
+Calling the job again on the same tables:
 
 * with the newest run complete, returns its manifest and stores nothing;
 * with the newest run cut short, resumes it, skipping the results already
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 
 from lotledger.operators import aging, excursions, fefo, quality, reports
 from lotledger.operators import reconciliation as recon
-from lotledger.sources import storage
+from lotledger.sources import schemas as S
+from lotledger.sources import storage, tables
 from lotledger.sources.tables import InventoryTables
 
 JOB = "weekly_inventory_audit"
@@ -52,7 +55,8 @@ def audit_results(t: InventoryTables, as_of: str) -> dict[str, Callable[[], Data
 
 
 def _week_dir(spark: SparkSession, source_dir: str, as_of: str) -> str:
-    return storage.result_dir(spark, JOB, source_dir, f"as_of={as_of}")
+    inputs = [tables.table_path(source_dir, name, ".parquet") for name in (S.SKUS, S.LOTS, S.BOH, S.LINES, S.COUNTS)]
+    return storage.result_dir(spark, JOB, source_dir, f"as_of={as_of}", f"input={storage.input_state(spark, inputs)}")
 
 
 def _runs(spark: SparkSession, week_dir: str) -> list[str]:

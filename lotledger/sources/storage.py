@@ -141,3 +141,31 @@ def store_and_read(df: DataFrame, table_dir: str, fmt: str = "parquet") -> DataF
     """Store ``df`` as the newest version and return the stored rows, lineage cut."""
     path = store_version(df, table_dir, fmt=fmt)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
+def new_folder(spark: SparkSession) -> str:
+    """Path of a new folder below the session's shared checkpoint folder; nothing is there yet."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder below the shared checkpoint folder and return the stored rows.
+
+    This computes the rows once, cuts their lineage and leaves them where every executor can read them,
+    so a later job survives the loss of any executor.
+    """
+    path = new_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for the present state of files: it changes when any is added, removed or rewritten."""
+    found = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]

@@ -22,14 +22,6 @@ def spark():
     yield session
 
 
-@pytest.fixture
-def chunked_scans(spark):
-    """Make every running scan take its chunked plan, as it does for a group past the size bound."""
-    spark.conf.set("spark.lotledger.scan.maxGroupRows", "50")
-    yield
-    spark.conf.unset("spark.lotledger.scan.maxGroupRows")
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -102,6 +102,8 @@ CASES = {
     "stalled_order_detail_normalised": (runs.run_stalled_order_detail_normalised, aging.STALLED_ORDER_DETAIL_NORMALISED_SQL),
     "fefo_allocation_gap": (runs.run_fefo_allocation_gap, allocation.FEFO_ALLOCATION_GAP_SQL),
     "expiry_sell_through_risk": (runs.run_expiry_sell_through_risk, movement.EXPIRY_SELL_THROUGH_RISK_SQL),
+    "excursion_impact_current_lines": (runs.run_excursion_impact_current_lines, excursions.EXCURSION_IMPACT_CURRENT_LINES_SQL),
+    "root_cause_ranking_current_lines": (runs.run_root_cause_ranking_current_lines, reports.ROOT_CAUSE_RANKING_CURRENT_LINES_SQL),
     "lot_recall_scope": (runs.run_lot_recall_scope, excursions.LOT_RECALL_SCOPE_SQL),
 }
 
@@ -127,10 +129,3 @@ def test_matches_sql(spark, folder, con, name):
     assert len(df.columns) == len(con.execute(sql).description)
     diff = multiset_diff(got, want)
     assert not diff, f"{name} at {folder}:\n{diff}"
-
-
-@pytest.mark.parametrize("name", ["fefo_allocation_replay", "fefo_allocation_gap", "line_status_transitions"])
-def test_chunked_scans_match_sql(spark, folder, con, name, chunked_scans):
-    run, sql = CASES[name]
-    diff = multiset_diff(run(spark, folder).collect(), con.execute(sql).fetchall())
-    assert not diff, f"{name} at {folder} with chunked scans:\n{diff}"

@@ -10,9 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from lotledger.operators import approx
 from lotledger.operators.allocation import fefo_allocation_gap, fefo_allocation_replay
-from lotledger.operators.attribution import variance_root_cause_attribution
-from lotledger.operators.current_state import latest_records, merge_latest
+from lotledger.operators.attribution import cause_signals, variance_root_cause_attribution
+from lotledger.operators.current_state import latest_records, line_status_transitions, merge_latest
 from lotledger.operators.movement import expiry_sell_through_risk
 
 from . import golden
@@ -98,7 +101,7 @@ def test_allocation_replay_equals_greedy(spark):
     assert per_line["OL-1"] == 15 and per_line["OL-6"] == 70
 
 
-def test_allocation_replay_spreads_one_hot_group_over_many_chunks(spark, chunked_scans):
+def test_allocation_replay_of_one_hot_group(spark):
     many = [(f"OL-{i:04d}", "A", "P", "L1", "2026-03-11", 1 + i % 3, i) for i in range(400)]
     lines = _lines(many)
     t = golden.build(spark, skus=[], lots=LOTS, boh=BOH, lines=lines, counts=[])
@@ -189,3 +192,57 @@ def test_variance_attribution_picking_and_stalled(spark):
     bry2 = rows["LOT-A-BRY-002"]
     # 50 + 30 picked, 150 counted: a surplus of 30, all of it on stalled lines still in the building.
     assert (bry2.variance_units, bry2.stalled_units, bry2.unexplained_units, bry2.primary_cause) == (-30, 30, 0, "STALLED")
+
+
+def test_transitions_of_a_long_history(spark):
+    # A made-up line with many status changes.
+    t0 = dt.datetime(2026, 3, 11)
+    statuses = ["Awaiting Shipment", "Shipped", "Completed"]
+    rows = [("OL-LONG", statuses[i % 3], t0 + dt.timedelta(hours=i)) for i in range(500)]
+    rows += [("OL-LONG", statuses[0], t0)]  # an exact re-send
+    rows += [("OL-ONE", "Completed", t0)]
+    df = spark.createDataFrame(rows, "order_line_id string, lifecycle_status string, status_updated_at timestamp")
+    got = {r["order_line_id"] + str(r["seq"]): r for r in line_status_transitions(df).collect()}
+    assert len(got) == 501
+    for i in range(1, 501):
+        r = got[f"OL-LONG{i}"]
+        assert r["lifecycle_status"] == statuses[(i - 1) % 3]
+        if i < 500:
+            assert r["next_status"] == statuses[i % 3]
+            assert r["hours_in_status"] == 1.0
+        else:
+            assert r["next_status"] is None and r["hours_in_status"] is None
+    assert got["OL-ONE1"]["next_status"] is None
+
+
+def test_variance_attribution_judges_lines_by_their_current_status(spark):
+    # The line was open for days and has since been completed, so it is not stalled and counts once.
+    staged = ("OL-A-091", "O-91", "A", "BRY", "LOT-A-BRY-002", "2026-03-12", 30, 30, "Shipped", None)
+    rows = golden.line_rows(golden.LINES + [staged])
+    done = rows[-1][:8] + ("Completed",) + rows[-1][9:10] + (rows[-1][10] + dt.timedelta(days=3),)
+    signals = [
+        {r.lot_id: r for r in cause_signals(golden.build(spark, lines=feed)).collect()}["LOT-A-BRY-002"]
+        for feed in (rows, rows + [done])
+    ]
+    assert [s.variance_units for s in signals] == [-30, -30]
+    assert signals[0].stalled_cap - signals[1].stalled_cap == 30
+
+
+def test_approximate_measures_against_exact_values(spark):
+    # Made-up feed: two products, a NULL lot and a NULL quantity.
+    feed = [(f"OL-{i}", "A", "P" if i % 2 else "Q", "L1" if i % 10 else "L2", "2026-03-11", i, 0) for i in range(1, 2001)]
+    rows = [r[:1] + (f"O-{i % 500}",) + r[2:] for i, r in enumerate(_lines(feed))]
+    rows += [rows[0][:4] + (None,) + rows[0][5:7] + (5,) + rows[0][8:], rows[1][:7] + (None,) + rows[1][8:]]
+    lines = golden.build(spark, skus=[], lots=LOTS, boh=BOH, lines=rows, counts=[]).lines
+    orders = approx.approx_distinct_orders_by_facility(lines).collect()
+    assert [r.facility for r in orders] == ["A"] and abs(orders[0].approx_orders - 500) <= 25
+    for r in approx.approx_fulfilled_quantiles_by_sku(lines).collect():
+        values = sorted(x[7] for x in rows if x[3] == r.sku_id and x[7] is not None)
+        assert r.lines == len(values)
+        assert all(abs(got - values[int(q * len(values))]) <= 4 for got, q in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)))
+    total = sum(r[7] or 0 for r in rows)
+    for r in approx.approx_top_dispatched_lots(lines).collect():
+        units = sum(x[7] or 0 for x in rows if x[4] == r.lot_id)
+        assert r.est_units == units and abs(r.share_pct - 100 * units / total) < 1e-9
+    nothing = lines.withColumn("qty_fulfilled", F.lit(0).cast("long"))
+    assert all(r.share_pct is None for r in approx.approx_top_dispatched_lots(nothing).collect())

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 import pytest
 
-from lotledger.operators import allocation, fefo, reports
+from lotledger.operators import aging, allocation, fefo, reports
 from lotledger.operators import reconciliation as recon
+from lotledger.plans import weekly_audit
 from lotledger.sources import schemas as S
 from lotledger.sources.tables import InventoryTables, MissingColumnError, scan_boh_snapshot, scan_skus
 
+from .rowcompare import multiset_diff
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -58,3 +63,21 @@ def test_plans_have_no_python_and_no_cartesian(spark, data_dir, build):
     for node in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "BroadcastNestedLoopJoin"):
         assert node not in plan
 
+
+def test_weekly_audit_follows_its_input(spark, data_dir, tmp_path):
+    source = f"{tmp_path}/week"
+    shutil.copytree(f"{data_dir}/sf0.001", source, copy_function=shutil.copyfile)
+    os.chmod(source, 0o755)
+    count = lambda: {r.output_name: r.row_count for r in weekly_audit.weekly_inventory_audit(spark, source).collect()}
+    first = count()
+    kept = weekly_audit.completed_manifest(spark, source, aging.AS_OF)
+    assert count() == first and weekly_audit.completed_manifest(spark, source, aging.AS_OF) == kept
+    shutil.copyfile(f"{data_dir}/sf0.01/inv_order_lines.parquet", f"{source}/inv_order_lines.parquet")
+    spark.catalog.refreshByPath(source)
+    second = count()
+    assert second["dq_issue_log"] > first["dq_issue_log"]
+    assert weekly_audit.completed_manifest(spark, source, aging.AS_OF) != kept
+    t = InventoryTables.from_dir(spark, source)
+    for name, build in weekly_audit.audit_results(t, aging.AS_OF).items():
+        stored = weekly_audit.read_audit_result(spark, source, aging.AS_OF, name)
+        assert not multiset_diff(stored.collect(), [tuple(r) for r in build().collect()]), name
