@@ -28,15 +28,13 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import fingerprints as fp
 from lotledger.llm.components import components
-from lotledger.llm.tables import settled
+from lotledger.llm.tables import settled, with_ids
 
 SKETCH = 256
 INDEXED = 16
 SHARED = 6
 #: Documents that one task compares with each other.
 GROUP = 3_000
-#: Up to so many ids (8 MB) are sent to all tasks to pick out texts; more are joined with a shuffle of the texts.
-SENT_IDS = 1_000_000
 _COLUMNS = 4_096
 _KIND = "id long, n long, same string, sketch array<long>"
 
@@ -160,10 +158,8 @@ def _linked(groups: DataFrame, forms: DataFrame, texts: DataFrame, size: int, pe
     rows = groups.join(forms.select("id", "n", "sketch"), "id").select(*keys, "id", "n", "sketch")
     judged = settled(rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_link(percent), "a long, b long, n_a long, n_b long, sure boolean"))
     open_ = judged.filter("not sure").select("a", "b", "n_a", "n_b").distinct()
-    wanted = settled(open_.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    if wanted.count() <= SENT_IDS:
-        wanted = F.broadcast(wanted)
-    sets = settled(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets(size), "id long, shingles array<long>"))
+    wanted = open_.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = settled(with_ids(texts, wanted).mapInArrow(_full_sets(size), "id long, shingles array<long>"))
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     proved = open_.join(side("a"), "a").join(side("b"), "b").filter(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.fingerprints import IS_SPACE, text_chunks
-from lotledger.llm.tables import settled
+from lotledger.llm.tables import settled, with_ids
 
 ORDER = 4
 _BITS = 6
@@ -131,7 +131,7 @@ def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, accepted: float =
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     known = trusted.select(F.col(id_col).alias("id")).distinct()
-    model = train_model(rows.select("id", "text").join(known, "id", "left_semi").select("text"))
+    model = train_model(with_ids(rows.select("id", "text"), known).select("text"))
     if model is None:
         return rows.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), *(F.lit(None).cast("double").alias(x) for x in ("perplexity", "threshold")), F.lit(False).alias("kept"))
     kinds = {x: rows.schema[x].dataType.simpleString() for x in ("id", "lang")}

@@ -1,26 +1,22 @@
-"""Intermediate tables of the corpus jobs."""
+"""Helpers for the tables of the corpus jobs."""
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
+from lotledger.sources.storage import new_folder, settled
 
-from lotledger.sources.storage import checkpoint_dir
+__all__ = ["new_folder", "settled", "with_ids"]
 
+#: Up to so many ids (8 MB of longs) are sent to every task; more are joined with a shuffle.
+SENT_IDS = 1_000_000
 
-def new_folder(spark: SparkSession) -> str:
-    """Path of a new folder below the session's shared checkpoint folder; nothing is there yet."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
 
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``ids``, a table with this one column and no repeats.
 
-def settled(df: DataFrame) -> DataFrame:
-    """Write ``df`` below the session's shared checkpoint folder and return the stored rows.
-
-    This computes the rows once, cuts their lineage and leaves them where every executor can read them,
-    so a later job survives the loss of any executor. Each call writes to a new folder.
+    Rows with long texts are costly to shuffle, so the ids are counted and sent to the rows while they are few.
     """
-    spark = df.sparkSession
-    path = new_folder(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    ids = settled(ids)
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", "left_semi")
