@@ -65,7 +65,12 @@ def picked_units_per_lot(lines: DataFrame) -> DataFrame:
 
 def units_at_risk_from(breached: DataFrame, lines: DataFrame) -> DataFrame:
     """Units shipped from each breached lot row, lots without lines left out."""
-    joined = breached.select("lot_id", "sku_id", "facility", "temperature_breach_f").join(picked_units_per_lot(lines), "lot_id")
+    return breached_units(breached, picked_units_per_lot(lines))
+
+
+def breached_units(breached: DataFrame, picked: DataFrame) -> DataFrame:
+    """The units of each breached lot row, from a table of ``units`` per ``lot_id``."""
+    joined = breached.select("lot_id", "sku_id", "facility", "temperature_breach_f").join(picked, "lot_id")
     return joined.groupBy("lot_id", "sku_id", "facility", "temperature_breach_f").agg(
         F.sum("units").alias("units_at_risk")
     )

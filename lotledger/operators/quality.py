@@ -123,7 +123,17 @@ def dq_orphan_lots_null_safe(lines: DataFrame, boh: DataFrame, counts: DataFrame
 
 
 def dq_issue_log(lots: DataFrame, boh: DataFrame, lines: DataFrame) -> DataFrame:
-    """All findings of the four cleaning checks in one typed log.
+    """All findings of the four cleaning checks in one typed log."""
+    return issue_log_from(
+        dq_boh_exceeds_received(boh, lots),
+        dq_missing_excursion_data(lots),
+        dq_fulfillment_mismatch(lines),
+        dq_orphan_lots(lines, boh, lots),
+    )
+
+
+def issue_log_from(exceeds: DataFrame, no_excursion: DataFrame, mismatches: DataFrame, orphans: DataFrame) -> DataFrame:
+    """One typed log of the findings of the four cleaning checks.
 
     The entity is the order line for fulfilment mismatches and the lot
     otherwise; ``qty_delta`` is the excess or the shortfall, NULL where a check
@@ -131,32 +141,18 @@ def dq_issue_log(lots: DataFrame, boh: DataFrame, lines: DataFrame) -> DataFrame
     """
     null_long = F.lit(None).cast("long")
     null_text = F.lit(None).cast("string")
+
+    def entries(findings: DataFrame, issue: str, entity: str, facility: Column, delta: Column) -> DataFrame:
+        return findings.select(
+            F.lit(issue).alias("issue_type"), F.col(entity).alias("entity_id"), facility.alias("facility"), delta.alias("qty_delta")
+        )
+
     return _union_all(
         [
-            dq_boh_exceeds_received(boh, lots).select(
-                F.lit(BOH_EXCEEDS_RECEIVED).alias("issue_type"),
-                F.col("lot_id").alias("entity_id"),
-                "facility",
-                F.col("excess_qty").alias("qty_delta"),
-            ),
-            dq_missing_excursion_data(lots).select(
-                F.lit(MISSING_EXCURSION_DATA).alias("issue_type"),
-                F.col("lot_id").alias("entity_id"),
-                "facility",
-                null_long.alias("qty_delta"),
-            ),
-            dq_fulfillment_mismatch(lines).select(
-                F.lit(FULFILLMENT_MISMATCH).alias("issue_type"),
-                F.col("order_line_id").alias("entity_id"),
-                "facility",
-                F.col("shortfall_qty").alias("qty_delta"),
-            ),
-            dq_orphan_lots(lines, boh, lots).select(
-                F.lit(ORPHAN_LOT).alias("issue_type"),
-                F.col("lot_id").alias("entity_id"),
-                null_text.alias("facility"),
-                null_long.alias("qty_delta"),
-            ),
+            entries(exceeds, BOH_EXCEEDS_RECEIVED, "lot_id", F.col("facility"), F.col("excess_qty")),
+            entries(no_excursion, MISSING_EXCURSION_DATA, "lot_id", F.col("facility"), null_long),
+            entries(mismatches, FULFILLMENT_MISMATCH, "order_line_id", F.col("facility"), F.col("shortfall_qty")),
+            entries(orphans, ORPHAN_LOT, "lot_id", null_text, null_long),
         ]
     )
 
@@ -227,10 +223,11 @@ def dq_date_anomalies(lots: DataFrame, lines: DataFrame, week_start: str = "2026
 
 
 def _duplicates(df: DataFrame, table: str, keys: list[str], facility: str | None, updated: str | None) -> DataFrame:
-    # Rows are hash-partitioned on the key once. The whole-row grouping that
-    # collapses copies and the per-key count of rows and versions both group on
-    # a superset of the key, so both run in place without another shuffle.
-    rows = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Only keys and a fingerprint of the row are shuffled, reduced map-side, so long notes stay where they are and a
+    # key with very many copies costs no task more. Fingerprints are compared within a key only. The hash skips NULLs;
+    # the flags tell (NULL, 1) from (1, NULL).
+    values = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    rows = df.select(*keys, F.xxhash64(*values).alias("version")).groupBy(*keys, "version").agg(F.count(F.lit(1)).alias("copies"))
     keyed = (
         rows.groupBy(*keys)
         .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -104,16 +104,18 @@ def run_data_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     job = "data_cleaning_audit"
     version = storage.new_version()
-    findings = {
+    checks = {
         "dq_boh_exceeds_received": quality.dq_boh_exceeds_received(t.boh, t.lots),
         "dq_missing_excursion_data": quality.dq_missing_excursion_data(t.lots),
         "dq_fulfillment_mismatch": quality.dq_fulfillment_mismatch(t.lines),
         "dq_orphan_lots": quality.dq_orphan_lots(t.lines, t.boh, t.lots),
     }
-    for name, df in findings.items():
-        storage.store_version(df, storage.result_dir(spark, job, source_dir, name), version)
+    findings = []
+    for name, df in checks.items():
+        path = storage.store_version(df, storage.result_dir(spark, job, source_dir, name), version)
+        findings.append(spark.read.schema(df.schema).parquet(path))
     log_dir = storage.result_dir(spark, job, source_dir, "dq_issue_log")
-    storage.store_version(quality.dq_issue_log(t.lots, t.boh, t.lines), log_dir, version)
+    storage.store_version(quality.issue_log_from(*findings), log_dir, version)
     log = storage.read_latest(spark, log_dir)
     return quality.check_counts_from_log(log)
 

@@ -6,10 +6,12 @@ last committed micro-batch: nothing is lost and nothing is counted twice.
 No watermark is set, so records arriving late (hours or days behind their
 timestamp) are never dropped.
 
-Two sink shapes are used:
+Three sink shapes are used:
 
-* Row outputs (ingest, FEFO alerts, stalled lines) append to a Parquet file
-  sink, whose commit log makes each micro-batch visible exactly once.
+* Row outputs (ingest, stalled lines) append to a Parquet file sink, whose
+  commit log makes each micro-batch visible exactly once.
+* FEFO alerts are found per micro-batch and stored in a folder per epoch;
+  readers take all complete ones.
 * Running totals keep their state in the checkpoint (a streaming
   aggregation with map-side partial sums per micro-batch) and publish the
   complete table after every micro-batch as a new snapshot version. A
@@ -70,8 +72,8 @@ def append_stream(rows: DataFrame, sink_dir: str, checkpoint: str, available_now
     return query
 
 
-def snapshot_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that stores each epoch's complete table once."""
+def epoch_writer(table_dir: str, result: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that stores each epoch's ``result`` once."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,18 +81,14 @@ def snapshot_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
         done = [v for v in storage.complete_versions(spark, table_dir) if v.startswith(prefix)]
         if done:
             return
-        storage.store_version(batch, table_dir, f"{epoch_id:020d}-{storage.new_version()[-8:]}")
+        storage.store_version(result(batch), table_dir, f"{epoch_id:020d}-{storage.new_version()[-8:]}")
 
     return write
 
 
-def totals_stream(totals: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
-    """Keep a running aggregate current: complete output, one snapshot per epoch."""
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshot_writer(table_dir))
-    )
+def batch_stream(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str, available_now: bool = True):
+    """Hand each micro-batch to ``write``: the new rows (``append``) or a whole running aggregate (``complete``)."""
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         _run_to_end(query)
@@ -116,64 +114,34 @@ def ingest_order_lines(spark: SparkSession, source: str) -> DataFrame:
 def dispatch_totals(spark: SparkSession, source: str) -> DataFrame:
     """Running units picked per facility and product; return the newest snapshot."""
     table, checkpoint = _dirs(spark, "dispatch_totals_stream", source)
-    totals_stream(fefo.dispatched_by_facility_sku(read_feed_stream(spark, source)), table, checkpoint)
+    batch_stream(fefo.dispatched_by_facility_sku(read_feed_stream(spark, source)), epoch_writer(table), checkpoint, "complete")
     return storage.read_latest(spark, table)
 
 
 def excursion_units_at_risk(spark: SparkSession, source: str, skus: DataFrame, lots: DataFrame) -> DataFrame:
-    """Running units shipped from breached lots; products and lots are static."""
+    """Running units shipped from breached lots; products and lots are static.
+
+    The stream keeps one sum per lot, and the sums meet the breached lots when they are published: a lot with
+    very many picks is reduced before any join.
+    """
     table, checkpoint = _dirs(spark, "excursion_units_at_risk_stream", source)
-    breached = excursions.excursion_lots(skus, lots).select("lot_id", "sku_id", "facility", "temperature_breach_f")
-    feed = read_feed_stream(spark, source).where(F.col("lot_id").isNotNull()).select("lot_id", "qty_fulfilled")
-    at_risk = feed.join(breached, "lot_id").groupBy("lot_id", "sku_id", "facility", "temperature_breach_f").agg(
-        F.sum("qty_fulfilled").alias("units_at_risk")
-    )
-    totals_stream(at_risk, table, checkpoint)
+    breached = excursions.excursion_lots(skus, lots)
+    write = epoch_writer(table, lambda picked: excursions.breached_units(breached, picked))
+    batch_stream(excursions.picked_units_per_lot(read_feed_stream(spark, source)), write, checkpoint, "complete")
     return storage.read_latest(spark, table)
 
 
 def fefo_violation_alerts(spark: SparkSession, source: str, lots: DataFrame, boh: DataFrame) -> DataFrame:
-    """One alert per (arriving line, earlier stocked lot) pair, appended exactly once."""
-    sink, checkpoint = _dirs(spark, "fefo_violation_alerts_stream", source)
-    stocked = fefo.available_lots(lots, boh).select(
-        "sku_id",
-        "facility",
-        F.col("lot_id").alias("earlier_lot"),
-        F.col("expiration_date").alias("earlier_expiry"),
-    )
+    """One alert per (arriving line, earlier stocked lot) pair, stored exactly once.
+
+    Each micro-batch pairs its distinct lots with the earlier ones first and then finds the lines of these pairs.
+    """
+    table, checkpoint = _dirs(spark, "fefo_violation_alerts_stream", source)
     feed = read_feed_stream(spark, source).select("order_line_id", "order_id", "facility", "sku_id", "lot_id", "qty_fulfilled")
-    picked = feed.join(lots.select("lot_id", F.col("expiration_date").alias("lot_expiry")), "lot_id")
-    cond = [
-        picked["sku_id"] == stocked["sku_id"],
-        picked["facility"] == stocked["facility"],
-        picked["lot_id"] != stocked["earlier_lot"],
-        stocked["earlier_expiry"] < picked["lot_expiry"],
-    ]
-    pairs = picked.join(stocked, cond).select(
-        "order_line_id",
-        "order_id",
-        picked["facility"],
-        picked["sku_id"],
-        "lot_id",
-        "lot_expiry",
-        "earlier_lot",
-        "earlier_expiry",
-        "qty_fulfilled",
-    )
-    alerts = pairs.select(
-        "order_line_id",
-        "order_id",
-        "facility",
-        "sku_id",
-        F.col("lot_id").alias("dispatched_lot"),
-        F.col("lot_expiry").alias("dispatched_lot_expiry"),
-        F.col("earlier_lot").alias("lot_that_should_have_been_picked"),
-        F.col("earlier_expiry").alias("correct_lot_expiry"),
-        F.datediff("earlier_expiry", "lot_expiry").cast("int").alias("days_difference"),
-        F.col("qty_fulfilled").alias("units_in_violation"),
-    )
-    append_stream(alerts, sink, checkpoint)
-    return spark.read.parquet(sink)
+    batch_stream(feed, epoch_writer(table, lambda lines: fefo.fefo_violations(lines, lots, boh)), checkpoint, "append")
+    schema = fefo.fefo_violations(spark.createDataFrame([], feed.schema), lots, boh).schema
+    epochs = [f"{table}/{version}" for version in storage.complete_versions(spark, table)]
+    return spark.read.schema(schema).parquet(*epochs) if epochs else spark.createDataFrame([], schema)
 
 
 def stalled_order_monitor(

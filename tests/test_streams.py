@@ -68,6 +68,7 @@ def test_at_risk_and_stalled_streams(spark, arriving_feed):
     folder, deliver, rows = arriving_feed
     week = golden.build(spark, lines=rows)
     deliver(1)
+    streams.excursion_units_at_risk(spark, folder, week.skus, week.lots)
     deliver(2)
     at_risk = streams.excursion_units_at_risk(spark, folder, week.skus, week.lots)
     want = excursions.units_at_risk(week.skus, week.lots, week.lines)
