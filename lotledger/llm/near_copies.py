@@ -11,10 +11,12 @@ One hash function orders all shingles, and a document's sketch holds its smalles
    original of a group of copies. Lists with the same hub are one group, so a group of copies
    that share many hashes is compared once.
 4. A task compares the sketches of a group with one matrix product. It passes on the links
-   that hold the group together, never all pairs, and the few pairs that sketches leave open;
-   their full sets decide.
+   that hold the group together, never all pairs. Where sketches leave pairs open, full sets
+   decide, again first for the likeliest pairs that would hold the group together.
 5. A group of more than ``GROUP`` documents is dealt into blocks, each with the hub. The
    documents that the hub does not reach are then compared with every block.
+6. Where full sets refuted one of the likeliest pairs, the group's other open pairs between
+   documents that are still apart are decided in the same way, all of them.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ SHARED = 6
 GROUP = 3_000
 _COLUMNS = 4_096
 _KIND = "id long, n long, same string, sketch array<long>"
+_KEYS = ["hub", "block", "other"]
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -73,8 +76,8 @@ def _full_sets(size: int):
     return full
 
 
-def _alike(shingles: list[np.ndarray], n: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Compare all sketches of a group: pairs that are or may be linked, and whether their sketches prove it."""
+def _alike(shingles: list[np.ndarray], n: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Compare all sketches of a group: pairs that are or may be linked, whether their sketches prove it, and their likely similarity."""
     sizes = np.array([len(x) for x in shingles])
     owner = np.repeat(np.arange(len(n)), sizes)
     values, rank, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
@@ -98,7 +101,7 @@ def _alike(shingles: list[np.ndarray], n: np.ndarray, share: float) -> tuple[np.
     union = within(a) + within(b) - common
     unseen = np.where(whole, 0, np.maximum(0, 1 - union * (1 + share) / (n[a] + n[b])))
     maybe = common >= union * (share - 4 * np.sqrt(share * (1 - share) / union * unseen)) - 1e-9
-    return a[maybe], b[maybe], whole[maybe]
+    return a[maybe], b[maybe], whole[maybe], common[maybe] / union[maybe]
 
 
 def _joined(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
@@ -115,8 +118,26 @@ def _joined(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
         label = new
 
 
-def _link(percent: int):
-    """Links within each group; rows come sorted by ``hub``, ``block`` and ``other``."""
+def _forest(a: np.ndarray, b: np.ndarray, likely: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Positions of the likeliest pairs that connect all that the pairs ``a``, ``b`` connect; members with one label count as connected."""
+    order = np.argsort(-likely, kind="stable")
+    a, b, chosen = a[order], b[order], [np.empty(0, np.int64)]
+    while True:
+        between = np.flatnonzero(label[a] != label[b])
+        if not len(between):
+            return order[np.concatenate(chosen)]
+        ends = np.stack([label[a[between]], label[b[between]]], 1).ravel()
+        best = np.unique(between[np.unique(ends, return_index=True)[1] // 2])
+        chosen.append(best)
+        label = _joined(label[a[best]], label[b[best]], len(label))[label]
+
+
+def _link(percent: int, every: bool):
+    """Links within each group, between members of different components; rows come sorted by ``_KEYS``.
+
+    Of the pairs that sketches leave open, pass on ``every`` one or the forest that connects as much;
+    ``partial`` tells that some were held back.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
@@ -124,12 +145,17 @@ def _link(percent: int):
             if len(ids) < 2:
                 continue
             n = group["n"].to_numpy()[at]
-            a, b, sure = _alike([x.values.to_numpy() for x in group["sketch"].take(at)], n, percent / 100)
-            label = _joined(a[sure], b[sure], len(ids))
-            star = np.flatnonzero(label != np.arange(len(ids)))
-            open_ = ~sure & (label[a] != label[b])
-            a, b = np.append(star, a[open_]), np.append(label[star], b[open_])
-            yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b], "n_a": n[a], "n_b": n[b], "sure": np.arange(len(a)) < len(star)})
+            _, first, member = np.unique(group["component"].to_numpy()[at], return_index=True, return_inverse=True)
+            known = first[member]
+            a, b, sure, likely = _alike([x.values.to_numpy() for x in group["sketch"].take(at)], n, percent / 100)
+            label = _joined(known[a[sure]], known[b[sure]], len(ids))[known]
+            star = np.flatnonzero(label != known)
+            open_ = np.flatnonzero(~sure & (label[a] != label[b]))
+            sent = open_ if every else open_[_forest(a[open_], b[open_], likely[open_], label)]
+            a, b = np.append(star, a[sent]), np.append(label[star], b[sent])
+            keys = {k: np.full(len(a), group[k][0].as_py()) for k in _KEYS}
+            flags = {"sure": np.arange(len(a)) < len(star), "partial": np.full(len(a), len(sent) < len(open_))}
+            yield pa.RecordBatch.from_pydict(keys | {"a": ids[a], "b": ids[b], "n_a": n[a], "n_b": n[b]} | flags)
 
     return link
 
@@ -152,18 +178,23 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _linked(groups: DataFrame, forms: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the members of each group (``hub``, ``block``, ``other``, ``id``); full sets decide where sketches cannot."""
-    keys = ["hub", "block", "other"]
-    rows = groups.join(forms.select("id", "n", "sketch"), "id").select(*keys, "id", "n", "sketch")
-    judged = settled(rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_link(percent), "a long, b long, n_a long, n_b long, sure boolean"))
+def _linked(groups: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int, every: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Links between the members of each group (``_KEYS``, ``id``, ``component``), and the groups with pairs left to decide.
+
+    Full sets decide where sketches cannot.
+    """
+    rows = groups.join(with_ids(sketches.select("id", "n", "sketch"), groups.select("id").distinct()), "id").select(*_KEYS, "id", "n", "component", "sketch")
+    found = ", ".join(f"{k} long" for k in [*_KEYS, "a", "b", "n_a", "n_b"]) + ", sure boolean, partial boolean"
+    judged = settled(rows.repartition(*_KEYS).sortWithinPartitions(*_KEYS).mapInArrow(_link(percent, every), found))
     open_ = judged.filter("not sure").select("a", "b", "n_a", "n_b").distinct()
     wanted = open_.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = settled(with_ids(texts, wanted).mapInArrow(_full_sets(size), "id long, shingles array<long>"))
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    proved = open_.join(side("a"), "a").join(side("b"), "b").filter(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent)
-    return judged.filter("sure").select("a", "b").unionByName(proved.select("a", "b"))
+    alike = shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent
+    proved = settled(open_.join(side("a"), "a").join(side("b"), "b").filter(alike).select("a", "b"))
+    refuted = judged.filter("partial and not sure").join(proved, ["a", "b"], "left_anti")
+    return judged.filter("sure").select("a", "b").unionByName(proved), refuted.select(*_KEYS).distinct()
 
 
 def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,10 +206,11 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: st
     words have no shingles and are linked with nothing. Other columns are ignored. Ids must be unique integers.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = texts.mapInArrow(_sketch(shingle), _KIND)
-    forms = settled(sketches.filter("n > 0").groupBy("same").agg(F.min(F.struct("id", "n", "sketch")).alias("form")).select("same", "form.*"))
+    sketches = settled(texts.mapInArrow(_sketch(shingle), _KIND))
+    least = F.slice("sketch", 1, INDEXED).alias("least")
+    forms = settled(sketches.filter("n > 0").groupBy("same").agg(F.min(F.struct("id", "n", least)).alias("form")).select("same", "form.*"))
 
-    values = forms.select("id", "n", F.explode(F.slice("sketch", 1, INDEXED)).alias("value"))
+    values = forms.select("id", "n", F.explode("least").alias("value"))
     common = settled(values.groupBy("value").agg(F.count("*").alias("many")).filter("many > 1"))
     own = Window.partitionBy("id")
     kept = F.least("n", F.lit(INDEXED))
@@ -195,18 +227,27 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: st
     around = settled(around.join(around.groupBy("hub").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks")), "hub"))
     dealt = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = around.select("hub", F.explode(F.when(F.col("id") == F.col("hub"), every).otherwise(F.array(dealt))).alias("block"), F.lit(-1).alias("other"), "id")
-    links = settled(_linked(blocks, forms, texts, shingle, percent))
+    alone = F.col("id").alias("component")
+    blocks = settled(around.select("hub", F.explode(F.when(F.col("id") == F.col("hub"), every).otherwise(F.array(dealt))).alias("block"), F.lit(-1).alias("other"), "id", alone))
+    links, undecided = _linked(blocks, sketches, texts, shingle, percent)
     groups = components(links)
 
     large = around.filter("blocks > 1").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = large.filter("id = hub").select("hub", F.col("component").alias("main"))
     large = settled(large.join(main, "hub").withColumn("apart", F.col("component") != F.col("main")))
     apart = large.filter("apart").groupBy("hub").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
-    strays = large.filter("apart").join(apart, "hub").select("hub", F.explode(every).alias("block"), F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("other"), "id")
-    others = large.join(apart, "hub").select("hub", dealt.alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "id")
-    more = _linked(strays.unionByName(others).distinct(), forms, texts, shingle, percent)
-    groups = components(links.unionByName(more))
+    strays = large.filter("apart").join(apart, "hub").select("hub", F.explode(every).alias("block"), F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("other"), "id", "component")
+    others = large.join(apart, "hub").select("hub", dealt.alias("block"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "id", "component")
+    across = settled(strays.unionByName(others).distinct())
+    if not across.isEmpty():
+        more, undecided_across = _linked(across, sketches, texts, shingle, percent)
+        links, undecided = links.unionByName(more), undecided.unionByName(undecided_across)
+        groups = components(links)
+
+    left = blocks.unionByName(across).join(undecided, _KEYS, "left_semi").drop("component")
+    left = settled(left.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    last, _ = _linked(left, sketches, texts, shingle, percent, every=True)
+    groups = components(links.unionByName(last))
 
     leaders = forms.select("same", F.col("id").alias("leader")).join(groups.withColumnRenamed("id", "leader"), "leader", "left").select("same", F.coalesce("component", "leader").alias("component"))
     component = F.coalesce("component", "id")

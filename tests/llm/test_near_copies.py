@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from lotledger.llm.components import components
-from lotledger.llm.near_copies import near_copies
+from lotledger.llm.near_copies import _forest, near_copies
 
 
 def plainly(texts, percent, size):
@@ -64,3 +65,14 @@ def test_components_of_chains_stars_and_loops(spark):
 
 def test_empty_table(documents):
     assert near_copies(documents([])).count() == 0
+
+
+def test_open_pairs_are_reduced_to_the_likeliest_ones_that_connect_as_much():
+    a, b = np.triu_indices(50, 1)
+    apart = (a < 20) == (b < 20)
+    a, b = a[apart], b[apart]
+    likely = np.where(b == a + 1, 0.99, 0.9)
+    label = np.arange(50)
+    label[1] = 0
+    chosen = _forest(a, b, likely, label)
+    assert sorted(zip(a[chosen], b[chosen])) == [(i, i + 1) for i in range(1, 49) if i != 19]
