@@ -203,12 +203,13 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: st
     A shingle is ``shingle`` consecutive words, with A-Z in lower case; a text with fewer words is one shingle as
     a whole. Returns one row per document: the id, ``n_shingles`` (distinct ones), ``component_id`` (the smallest
     id that links lead to, possibly its own) and ``kept``, true for that document. Null texts and texts without
-    words have no shingles and are linked with nothing. Other columns are ignored. Ids must be unique integers.
+    words have no shingles and are linked with nothing. Other columns are ignored. Ids must be unique integers;
+    rows without one are not compared, and their ``component_id`` and ``kept`` are null.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = settled(texts.mapInArrow(_sketch(shingle), _KIND))
     least = F.slice("sketch", 1, INDEXED).alias("least")
-    forms = settled(sketches.filter("n > 0").groupBy("same").agg(F.min(F.struct("id", "n", least)).alias("form")).select("same", "form.*"))
+    forms = settled(sketches.filter("n > 0 and id is not null").groupBy("same").agg(F.min(F.struct("id", "n", least)).alias("form")).select("same", "form.*"))
 
     values = forms.select("id", "n", F.explode("least").alias("value"))
     common = settled(values.groupBy("value").agg(F.count("*").alias("many")).filter("many > 1"))
@@ -250,7 +251,7 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: st
     groups = components(links.unionByName(last))
 
     leaders = forms.select("same", F.col("id").alias("leader")).join(groups.withColumnRenamed("id", "leader"), "leader", "left").select("same", F.coalesce("component", "leader").alias("component"))
-    component = F.coalesce("component", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return sketches.select("id", "n", "same").join(leaders, "same", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 

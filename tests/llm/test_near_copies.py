@@ -76,3 +76,11 @@ def test_open_pairs_are_reduced_to_the_likeliest_ones_that_connect_as_much():
     label[1] = 0
     chosen = _forest(a, b, likely, label)
     assert sorted(zip(a[chosen], b[chosen])) == [(i, i + 1) for i in range(1, 49) if i != 19]
+
+
+def test_rows_without_an_id_do_not_part_the_others(spark):
+    words = [f"w{i}" for i in range(400)]
+    text, other = " ".join(words), " ".join(words[:-1])
+    docs = spark.createDataFrame([(None, text), (None, other), (3, text), (4, other), (None, None)], "doc_id long, text string")
+    found = [(r["doc_id"], r["component_id"], r["kept"]) for r in near_copies(docs).collect()]
+    assert sorted(found, key=str) == [(3, 3, True), (4, 3, False)] + [(None, None, None)] * 3
