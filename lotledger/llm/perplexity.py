@@ -1,7 +1,11 @@
-"""Quality filter: perplexity under an n-gram model of trusted text.
+"""Quality filter: perplexity under two n-gram models of trusted text.
 
-The model is an interpolated modified Kneser-Ney model (Chen and Goodman, 1999) over
-characters. Tasks count the trusted text's n-grams; the counts are dealt out by
+One model reads words and their order (``word_model.py``); it grows with the trusted
+text. The other reads characters and so judges the spelling of words that no trusted text
+has. A document has to pass both.
+
+The character model is an interpolated modified Kneser-Ney model (Chen and Goodman, 1999) over
+symbols. Tasks count the trusted text's n-grams; the counts are dealt out by
 n-gram and joined with the totals of their contexts to give discounted shares and
 back-off weights. Bytes are read as 64 symbols, so the model has at most 64^4 entries
 however much text it has seen, and it can be broadcast. Scoring is a table lookup
@@ -20,11 +24,14 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.fingerprints import IS_SPACE, text_chunks
 from lotledger.llm.tables import settled, with_ids
+from lotledger.llm.word_model import train_words, word_perplexities
 
 ORDER = 4
 _BITS = 6
 #: Share of a language's trusted documents whose perplexity is still accepted, counted from below.
 ACCEPTED = 0.995
+#: One in so many trusted documents is kept from the word model, which knows the word order of those it has learnt from.
+HELD_OUT = 5
 
 
 def _symbols() -> np.ndarray:
@@ -120,30 +127,50 @@ def _score(model):
     return score
 
 
+def _scored_by_words(rows: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``word_perplexity`` of the ``rows``, and the ids of the trusted ones that the model has not seen.
+
+    With too few trusted documents to hold any out, all of them serve for both.
+    """
+    held = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
+    texts = lambda ids: with_ids(rows.select("id", "text"), ids).select("text")
+    judges = known.filter(held)
+    model = None if with_ids(rows.select("id"), judges).isEmpty() else train_words(texts(known.filter(~held)))
+    if model is None:
+        judges, model = known, train_words(texts(known))
+    return word_perplexities(rows, *model).withColumnRenamed("perplexity", "word_perplexity"), judges
+
+
 def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, accepted: float = ACCEPTED, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Score documents with a model of the trusted ones and keep those that read like them.
+    """Score documents with models of the trusted ones and keep those that read like them.
 
-    ``trusted`` names the trusted documents by id. A document is kept if its perplexity is at most the
-    ``accepted`` quantile of the trusted documents of its language; a language without any takes the quantile
-    over all. Null is a language like any other. Returns the id, the language, ``perplexity`` (per character),
-    ``threshold`` and ``kept``. Texts under 4 bytes, null ones included, have no perplexity and are not kept.
+    ``trusted`` names the trusted documents by id. A document is kept if its perplexities are at most the
+    ``accepted`` quantiles of the trusted documents of its language; a language without any takes the quantiles
+    over all. For words, only trusted documents that the model has not learnt from count. Null is a language like any
+    other. Returns the id, the language, ``perplexity`` (per character), ``threshold``, ``word_perplexity`` (per word),
+    ``word_threshold`` and ``kept``. Texts under 4 bytes, null ones included, have no perplexity and are not kept.
     Without trusted text, nothing is. Other columns are ignored. Ids must be unique.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    known = trusted.select(F.col(id_col).alias("id")).distinct()
+    known = settled(trusted.select(F.col(id_col).alias("id")).distinct())
     model = train_model(with_ids(rows.select("id", "text"), known).select("text"))
+    measures = {"perplexity": "threshold", "word_perplexity": "word_threshold"}
     if model is None:
-        return rows.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), *(F.lit(None).cast("double").alias(x) for x in ("perplexity", "threshold")), F.lit(False).alias("kept"))
+        nothing = [F.lit(None).cast("double").alias(x) for pair in measures.items() for x in pair]
+        return rows.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), *nothing, F.lit(False).alias("kept"))
     kinds = {x: rows.schema[x].dataType.simpleString() for x in ("id", "lang")}
-    scored = settled(rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), f"id {kinds['id']}, perplexity double, lang {kinds['lang']}"))
-    quantile = F.percentile_approx("perplexity", accepted, 10_000).alias("threshold")
-    judges = settled(scored.join(known, "id", "left_semi"))
-    limits = settled(judges.groupBy(F.col("lang").alias("of")).agg(quantile))
-    overall = judges.agg(quantile).first()["threshold"]
-    threshold = F.coalesce("threshold", F.lit(overall))
-    return scored.join(limits, F.col("of").eqNullSafe(F.col("lang")), "left").select(
-        F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept")
-    )
+    spelt = rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), f"id {kinds['id']}, perplexity double, lang {kinds['lang']}")
+    worded, unseen = _scored_by_words(rows, known)
+    worded = worded.withColumnRenamed("id", "of")
+    scored = settled(spelt.join(worded, F.col("id").eqNullSafe(F.col("of")), "left").drop("of"))
+    for (measure, limit), ids in zip(measures.items(), (known, unseen)):
+        quantile = F.percentile_approx(measure, accepted, 10_000).alias("own")
+        judges = settled(scored.join(ids, "id", "left_semi"))
+        limits = settled(judges.groupBy(F.col("lang").alias("of")).agg(quantile))
+        overall = judges.agg(quantile).first()["own"]
+        scored = scored.join(limits, F.col("of").eqNullSafe(F.col("lang")), "left").withColumn(limit, F.coalesce("own", F.lit(overall).cast("double"))).drop("of", "own")
+    kept = F.coalesce((F.col("perplexity") <= F.col("threshold")) & (F.col("word_perplexity") <= F.col("word_threshold")), F.lit(False))
+    return scored.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), *(x for pair in measures.items() for x in pair), kept.alias("kept"))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
