@@ -17,15 +17,17 @@ from lotledger.llm.languages import UNKNOWN, identify_languages, train_languages
 from lotledger.llm.near_copies import near_copies
 from lotledger.llm.tables import settled
 
-#: A document whose language is less certain than this is rejected.
-LEAST_LANGUAGE_SCORE = 0.5
+#: A document is rejected if it fits its language worse than all but this share of the documents labelled with it.
+LEAST_FIT = 0.002
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language cannot be told."""
-    found = identify_languages(docs, train_languages(docs))
-    sure = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(sure.select("doc_id"), "doc_id", "left_semi")
+    """Drop documents without letters and those that do not read like any language of the labelled documents."""
+    found = identify_languages(docs, train_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    found = settled(found.join(docs.select("doc_id", "lang"), "doc_id"))
+    least = found.filter("lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("fit", LEAST_FIT, 10_000).alias("least"))
+    fitting = found.join(F.broadcast(least), "lang_pred").filter("fit >= least")
+    return docs.join(fitting.select("doc_id"), "doc_id", "left_semi")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

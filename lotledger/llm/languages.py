@@ -99,7 +99,7 @@ def _score(model):
         languages, weights, priors = model.value.languages, model.value.weights, model.value.priors
         step = max(1 << 12, _CELLS_PER_STEP // max(1, len(languages)))
         for batch in batches:
-            names, scores = [], []
+            names, scores, fits = [], [], []
             for _, _, data, offsets in text_chunks(batch.column(1), limit=step):
                 sums = np.tile(priors, (len(offsets) - 1, 1))
                 full = np.flatnonzero(np.diff(offsets))
@@ -111,9 +111,11 @@ def _score(model):
                 best = sums.argmax(axis=1)
                 names += [languages[i] for i in best]
                 scores.append(1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1))
+                grams = sum(np.maximum(np.diff(offsets) - n + 1, 0) for n in LENGTHS)
+                fits.append((sums.max(axis=1) - priors[best]) / np.maximum(grams, 1))
             letters = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             names = [x if ok else UNKNOWN for x, ok in zip(names, letters)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(np.where(letters, np.concatenate(scores), 0.0))], ["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(np.where(letters, np.concatenate(scores), 0.0)), pa.array(np.concatenate(fits), mask=~letters)], ["id", "lang_pred", "score", "fit"])
 
     return score
 
@@ -121,16 +123,17 @@ def _score(model):
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Predict the language of every document from its text alone.
 
-    Returns the id, ``lang_pred`` and ``score``, the model's probability of that language. A text that is null
-    or has no letter is ``und`` with score 0, as is every text if the model has seen no language. Equal texts
-    get equal results. Other columns are ignored.
+    Returns the id, ``lang_pred``, ``score``, the model's probability of that language among those it knows, and ``fit``,
+    the mean log-probability of the text's n-grams in it. The score is near 1 for most texts, also in a language that
+    the model has never seen; their fit is low. A text that is null or has no letter is ``und`` with score 0 and no fit,
+    as is every text if the model has seen no language. Equal texts get equal results. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), text.rlike(r"\p{L}").alias("letters"))
     if not model.languages:
-        return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("fit"))
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), f"id {kind}, lang_pred string, score double")
+    scored = rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), f"id {kind}, lang_pred string, score double, fit double")
     return scored.withColumnRenamed("id", id_col)
 
 
