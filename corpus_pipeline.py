@@ -3,6 +3,8 @@
 ``run`` writes every stage's result below the session's shared checkpoint folder and reads it back, so a lost
 executor never costs more than the stage at hand. A stage is a function of the session, the documents and the
 folder with the other tables. All but the last return documents with their columns unchanged.
+
+Documents may come twice, share an id or have none; the stages tell them apart by ``keyed``.
 """
 
 from __future__ import annotations
@@ -21,37 +23,62 @@ from lotledger.llm.tables import settled
 LEAST_FIT = 0.002
 
 
+KEY = "document_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``document_key``: the id, or a negative number made from id and text where the id is missing or not unique.
+
+    Only rows with the same id and text share a key.
+    """
+    unclear = settled(docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("unclear")))
+    own = -1 - F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    key = F.when(F.col("doc_id").isNull() | F.col("unclear").isNotNull(), own).otherwise(F.col("doc_id"))
+    return docs.join(unclear, F.col("doc_id") == F.col("unclear"), "left").withColumn(KEY, key).drop("unclear")
+
+
+def unrepeated(docs: DataFrame) -> DataFrame:
+    """``keyed`` documents, with one row for each key."""
+    rows = keyed(docs)
+    return rows.filter(F.col(KEY) >= 0).unionByName(rows.filter(F.col(KEY) < 0).dropDuplicates([KEY]))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that do not read like any language of the labelled documents."""
-    found = identify_languages(docs, train_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    found = settled(found.join(docs.select("doc_id", "lang"), "doc_id"))
+    rows = keyed(docs)
+    found = identify_languages(rows, train_languages(docs), id_col=KEY).filter(F.col("lang_pred") != UNKNOWN).dropDuplicates([KEY])
+    found = settled(found.join(rows.select(KEY, "lang"), KEY))
     least = found.filter("lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("fit", LEAST_FIT, 10_000).alias("least"))
     fitting = found.join(F.broadcast(least), "lang_pred").filter("fit >= least")
-    return docs.join(fitting.select("doc_id"), "doc_id", "left_semi")
+    return rows.join(fitting.select(KEY), KEY, "left_semi").drop(KEY)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with the same text."""
-    return docs.join(exact_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group with the same text, and one row of each document."""
+    rows = unrepeated(docs)
+    return rows.join(exact_copies(rows, id_col=KEY).filter("kept").select(KEY), KEY, "left_semi").drop(KEY)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return docs.join(near_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near copies, and one row of each document."""
+    rows = unrepeated(docs)
+    return rows.join(near_copies(rows, id_col=KEY).filter("kept").select(KEY), KEY, "left_semi").drop(KEY)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = keyed(docs)
+    leaks = benchmark_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=KEY)
+    return rows.join(leaks.select(KEY).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training order: a row for each pass over a document that the mix takes, with its words taken and position.
 
-    The texts stay in the documents; ``doc_id`` leads to them.
+    The texts stay in the documents; ``doc_id`` leads to them. Where their own id is missing or not unique, it is
+    the key that ``keyed`` gives them.
     """
-    return curriculum(docs).filter("taken > 0")
+    return curriculum(unrepeated(docs), id_col=KEY).withColumnRenamed(KEY, "doc_id").filter("taken > 0")
 
 
 STAGES = [

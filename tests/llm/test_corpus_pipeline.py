@@ -23,3 +23,27 @@ def test_only_texts_in_a_known_language_pass(spark):
     kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs.union(more), source_dir).select("doc_id").collect()}
     assert not {i for i in kept if i >= first}
     assert len(kept) >= 0.99 * docs.count()
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, tmp_path):
+    words = [f"{a}{b}" for a in ("ba", "do", "ki", "lu", "me") for b in ("ran", "sel", "tom", "vin", "wep", "zor")]
+    text = lambda seed: " ".join(random.Random(seed).choices(words, k=60))
+    leak = text(100)
+    rows = [(i, text(i)) for i in range(1, 6)]
+    rows += [(1, text(1)), (None, text(6)), (None, text(6)), (None, text(7)), (8, text(8)), (8, text(9)), (None, leak), (None, None), (10, None), (11, text(2))]
+    docs = spark.createDataFrame([(i, t, "en", None if i == 3 else "web") for i, t in rows], "doc_id long, text string, lang string, source string").repartition(3)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = lambda df: sorted(r["text"] for r in df.collect() if r["text"])
+    whole = sorted(text(i) for i in range(1, 10))
+
+    stages = dict(corpus_pipeline.STAGES)
+    known = stages["language identification"](spark, docs, str(tmp_path))
+    assert len(left(known)) >= len(rows) - 4 and known.filter("doc_id is null").count() >= 3
+    for name in ("exact deduplication", "near deduplication"):
+        once = stages[name](spark, docs, str(tmp_path))
+        assert left(once) == sorted([*whole, leak]) and once.columns == docs.columns
+    clean = stages["benchmark decontamination"](spark, once, str(tmp_path))
+    assert left(clean) == whole
+    mixed = stages["source mixing"](spark, clean, str(tmp_path))
+    keys = {r["document_key"] for r in corpus_pipeline.keyed(clean.filter("text is not null")).collect()}
+    assert {r["doc_id"] for r in mixed.collect()} <= keys and None not in keys and len(keys) == len(whole)
