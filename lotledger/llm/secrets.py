@@ -1,7 +1,8 @@
 """Secret scan with a learned filter for false positives.
 
-A pattern finds candidates: long runs of the characters that keys and tokens are
-made of. Most such runs are harmless, such as file names, commit hashes or card
+Patterns find candidates: long runs of the characters that keys and tokens are
+made of, and whatever is assigned to a word such as "password", up to the next white
+space. Most candidates are harmless, such as file names, commit hashes or card
 numbers. A random forest tells them apart by the candidate's length, its changes
 between kinds of characters, how much of it dictionary words cover, signs of a
 path, and the words beside it. It is trained on labelled findings.
@@ -26,6 +27,10 @@ _WORD = r"\S+"
 #: Words that stand beside credentials, and words that stand beside harmless identifiers.
 _CREDENTIAL = r"(?i)(passw|passphrase|secret|token|api.?key|access.?key|auth|bearer|credential|private|client.?key)"
 _IDENTIFIER = r"(?i)(commit|sha-?\d|md5|digest|checksum|revision|etag|uuid|guid|session|order|invoice|card|phone|file|build|version)"
+#: The end of a text in which a value is assigned to such a word; the third group is the value.
+_ASSIGNED = _CREDENTIAL + r"""[\w"'`\]-]*\s*(?>:=|=>|[:=])\s*(["'`]?)(\S+?)\2[,;]*$"""
+#: The start of such an assignment anywhere in a text.
+_ASSIGNS = _CREDENTIAL + r"""[\w"'`\]-]*\s*[:=]"""
 FEATURES = ("length", "digits", "capitals", "marks", "hexadecimal", "changes", "vowel_steps", "distinct", "coverage", "path", "credential", "identifier", "assigned", "quoted")
 #: Labelled findings that the forest is trained on at most, chosen by hash.
 TRAINING_ROWS = 20_000
@@ -40,9 +45,10 @@ def frequent_words(docs: DataFrame, text_col: str = "text", least: int = 5) -> D
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every candidate: ``id``, ``word`` (its word's place in the text), ``part``, ``secret``, and what stands around it."""
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").rlike(_LOOK))
+    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").rlike(_LOOK) | F.col("text").rlike(_ASSIGNS))
     words = found.select("id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
-    hits = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(_LOOK) & F.get("words", i).rlike("[0-9]"))
+    line = lambda i: F.concat_ws(" ", F.when(i > 1, F.get("words", i - 2)), F.when(i > 0, F.get("words", i - 1)), F.get("words", i))
+    hits = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(_LOOK) | line(i).rlike(_ASSIGNED))
     around = lambda i: F.struct(
         i.alias("word"),
         F.get("words", i).alias("own"),
@@ -50,8 +56,12 @@ def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"),
     )
     rows = words.select("id", F.explode(F.transform(hits, around)).alias("hit")).select("id", "hit.*")
-    parts = F.posexplode(F.regexp_extract_all("own", F.lit(CANDIDATE), 0)).alias("part", "secret")
-    return rows.select("id", "word", "own", "before", "after", parts).filter(F.col("secret").rlike("[0-9]"))
+    value = F.regexp_extract(F.concat_ws(" ", F.when(F.col("before") != "", F.col("before")), "own"), _ASSIGNED, 3)
+    rows = rows.withColumn("value", F.when(F.col("own").contains(value), value).otherwise(""))
+    runs = F.regexp_extract_all("own", F.lit(CANDIDATE), 0)
+    others = F.filter(runs, lambda run: F.col("value").contains("&") | ~F.col("value").contains(run))  # a URL's query has several values
+    found = F.when((F.col("value") == "") | F.array_contains(runs, F.col("value")), runs).otherwise(F.concat(others, F.array("value")))
+    return rows.select("id", "word", "own", "before", "after", F.posexplode(found).alias("part", "secret"))
 
 
 def _share(secret: Column, pattern: str) -> Column:
@@ -72,7 +82,7 @@ def described(found: DataFrame, dictionary: DataFrame) -> DataFrame:
             "length": F.length(secret).cast("double"),
             "digits": _share(secret, "[0-9]"),
             "capitals": _share(secret, "[A-Z]"),
-            "marks": _share(secret, "[+/_=-]"),
+            "marks": _share(secret, "[^A-Za-z0-9]"),
             "hexadecimal": flag(secret.rlike("^[0-9a-f]+$")),
             "changes": _share(secret, changes),
             "vowel_steps": _share(secret, "(?i)[bcdfghjklmnpqrstvwxyz](?=[aeiou])"),
