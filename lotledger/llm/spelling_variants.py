@@ -5,9 +5,10 @@ of pivotal grams. A word's bigrams are put in order of rarity, over all words. I
 the two cheapest of them that do not overlap are its pivots. One edit spoils at most one of two disjoint bigrams, so
 of two words that differ by one edit, the one whose prefix ends earlier keeps a pivot in the prefix of the other.
 
-The surviving pivot also tells where: the edit is behind it, and both words begin alike up to its end, or the edit
-is in front of it, and both end alike from its start. So pivots are looked up with that side of their word, which
-makes the lists short however many words share a letter pair. What is found is verified.
+The pivots also limit the positions. Either the edit is behind the first pivot, and both words begin alike up to its
+end, or it is in front of the second, and both end alike from its start. Of the rest, the first or the last letter
+is the same too, unless the rest is that one letter. So a pivot is looked up with its side of the word and such a
+letter, which makes the lists short however many words share a letter pair. What is found is verified.
 """
 
 from __future__ import annotations
@@ -25,14 +26,12 @@ WORD = r"[A-Za-zÀ-ÿ]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: One edit spoils up to two bigrams; a third one must survive it.
 PREFIX = 3
-_ENTRIES = pa.schema(
-    {"word": pa.string(), "n": pa.int64(), "begins": pa.bool_(), "side": pa.string(), "is_pivot": pa.bool_(), "last": pa.int32()}
-)
+_ENTRIES = pa.schema({"word": pa.string(), "n": pa.int64(), "place": pa.string(), "is_pivot": pa.bool_(), "last": pa.int32()})
 
 
 def runs_of_letters(text: str | Column) -> Column:
     """The words of a text column, with A to Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(f"({WORD})"), F.lit(1))
+    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), F.lit(0))
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", min_length: int = 5, min_count: int = 3) -> DataFrame:
@@ -59,22 +58,34 @@ def pivots(costs: list[float]) -> tuple[int, int]:
     return chosen
 
 
+def places(word: str, at: int) -> tuple[list[str], list[str]]:
+    """Where a bigram stands, for an edit behind it and for one in front of it: the side without the edit, and a letter
+    of the other side, its first or its last."""
+    described = []
+    for mark, side, rest in (("^", word[: at + 2], word[at + 2 :]), ("$", word[at:], word[:at])):
+        letters = [f"first {rest[0]}", f"last {rest[-1]}"] if rest else []
+        described.append([f"{mark}{side} {x}" for x in letters + ["short"] * (len(rest) < 2)])
+    return tuple(described)
+
+
 def _index(counts: dict[str, int]):
-    """For every bigram in a word's prefix: the word up to its end, and the word from its start on."""
+    """The places of every bigram in a word's prefix. Of the pivots, the first is marked for edits behind it, the second
+    for edits in front of it."""
     order = {bigram: rank for rank, (_, bigram) in enumerate(sorted((n, b) for b, n in counts.items()))}
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {k: [] for k in ("word", "n", "begins", "side", "is_pivot", "last")}
+            rows = {k: [] for k in _ENTRIES.names}
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 bigrams = [word[i : i + 2] for i in range(len(word) - 1)]
                 ranks = [order[b] for b in bigrams]
                 last = sorted(ranks)[PREFIX - 1]
                 chosen = pivots([counts[b] if r <= last else inf for b, r in zip(bigrams, ranks)])
                 for at in (i for i, r in enumerate(ranks) if r <= last):
-                    for begins, side in ((True, word[: at + 2]), (False, word[at:])):
-                        for column, value in zip(rows.values(), (word, n, begins, side, at in chosen, last)):
-                            column.append(value)
+                    for pivot, own in zip(chosen, places(word, at)):
+                        for place in own:
+                            for column, value in zip(rows.values(), (word, n, place, at == pivot, last)):
+                                column.append(value)
             yield pa.RecordBatch.from_pydict(rows, schema=_ENTRIES)
 
     return index
@@ -85,15 +96,16 @@ def near_words(words: DataFrame) -> DataFrame:
 
     Returns ``word``, ``n``, ``other`` and ``other_n``. Words need four letters or more.
     """
-    entries = settled(words.select("word", "n").mapInArrow(_index(bigram_counts(words)), "word string, n long, begins boolean, side string, is_pivot boolean, last int"))
-    others = entries.select("begins", "side", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
+    indexed = words.select("word", "n").mapInArrow(_index(bigram_counts(words)), "word string, n long, place string, is_pivot boolean, last int")
+    entries = settled(indexed.withColumn("place", F.xxhash64("place")))
+    others = entries.select("place", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
     found = (
         entries.filter("is_pivot")
-        .join(others, ["begins", "side"])
+        .join(others, "place")
         .filter((F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1))
-        .select("word", "n", "other", "other_n")
     )
-    return found.unionByName(found.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))).distinct()
+    both = F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
+    return found.select(F.inline(both)).distinct()
 
 
 def roots(forms: DataFrame, most: int) -> DataFrame:
