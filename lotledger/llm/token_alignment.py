@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -102,6 +103,12 @@ class TokenizerPair:
         return pairs, len(shared), hashlib.sha256(written[:-1].encode()).hexdigest()
 
 
+@lru_cache(1)
+def tokenizer_pair(a_file: str, b_file: str) -> TokenizerPair:
+    """The tokenizers of a Python process, loaded once and not for each task."""
+    return TokenizerPair(a_file, b_file)
+
+
 #: A row is either one of a block's distinct pairs, with its number in the block, or a text.
 _ALIGNED = pa.schema(
     {"block": pa.int64(), "number": pa.int32(), "pair": pa.int64(), "links": pa.int64(), "text_key": pa.binary()}
@@ -134,7 +141,7 @@ def _align(a_file: str, b_file: str, block_links: int):
         yield _rows(block=block, numbers=[x.tobytes() for x in own], times=[x.astype(np.int32).tobytes() for x in times], **columns)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = TokenizerPair(a_file, b_file)
+        pair = tokenizer_pair(a_file, b_file)
         block = TaskContext.get().partitionId() << 32
         texts, found, times, size = [], [], [], 0
         for batch in batches:

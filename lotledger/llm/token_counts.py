@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Variables in a path are filled in where the file is read, in the task.
 PIECES_32K = "$TOKENIZER_DIR/piece_bpe_32k.model"
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
+_NEIGHBOURS = 1 << 19
 _STRETCH = 1 << 20
 _ROWS = 100
 
@@ -44,41 +46,62 @@ class PrefixCounter:
 
         model = SentencePieceProcessor(model_file=os.path.expandvars(model_file))
         ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        self.scores = {model.id_to_piece(i): model.get_score(i) for i in ids}
-        self.longest = max(map(len, self.scores))
+        self.pieces = ["", *map(model.id_to_piece, ids)]
+        self.scores = dict(zip(self.pieces[1:], map(model.get_score, ids)))
+        #: A piece's place in ``pieces``; 0 stands for no piece.
+        self.numbers = {piece: n for n, piece in enumerate(self.pieces) if n}
+        self.lengths = list(map(len, self.pieces))
+        self.longest = max(self.lengths)
+        self.neighbours: dict[tuple[int, int], bool] = {}
         #: Neighbouring characters inside a piece; between any others, no piece ever joins a text.
         self.joins = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
         joined = set("".join(self.joins)) | {SPACE}
         lonely = "".join(re.escape(piece) for piece in self.scores if len(piece) == 1 and piece not in joined)
         self.words = re.compile(f"[{lonely}]|{SPACE}*[^{SPACE}{lonely}]+|{SPACE}+" if lonely else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.stays = lru_cache(REMEMBERED)(self.stays)
         self.part_steps = lru_cache(REMEMBERED)(self.part_steps)
         self.word_steps = lru_cache(REMEMBERED)(self.word_steps)
 
     def stays(self, left: str, right: str) -> bool:
         """Whether the text of two neighbouring pieces is encoded as these two; ``left`` may be empty."""
-        parts = list(left + right)
+        parts = [*left, *right]
         while len(parts) > 1:
-            best, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == -np.inf:
+            joined = [self.scores.get(a + b, -inf) for a, b in zip(parts, parts[1:])]
+            best = max(joined)
+            if best == -inf:
                 break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+            at = joined.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == ([left, right] if left else [right])
 
+    def stand_together(self, left: int, right: int | None) -> bool:
+        """``stays`` for two numbers of pieces, remembered."""
+        if right is None:
+            return False
+        known = self.neighbours.get((left, right))
+        if known is None:
+            if len(self.neighbours) >= _NEIGHBOURS:
+                self.neighbours.clear()
+            known = self.neighbours[left, right] = self.stays(self.pieces[left], self.pieces[right])
+        return known
+
     def part_steps(self, part: str) -> bytes:
         """By how much each character changes the count, as 16-bit numbers."""
-        last, counts = [""], [0]
+        number, neighbours = self.numbers.get, self.neighbours.get
+        last, counts = [0], [0]
         for end in range(1, len(part) + 1):
-            longer = end - 1 - len(last[-1])  # most often the last piece goes on
-            for start in (longer, *range(end - 1, max(-1, end - 1 - self.longest), -1)):
-                piece = part[start:end]
-                if piece in self.scores and self.stays(last[start], piece):
-                    last.append(piece)
-                    counts.append(counts[start] + 1)
-                    break
-            else:  # a character without a piece: one token for each of its bytes, and nothing joins it
-                last.append("")
-                counts.append(counts[-1] + len(part[end - 1].encode()))
+            start = end - 1 - self.lengths[last[-1]]  # most often the last piece goes on
+            piece = number(part[start:end])
+            if not (neighbours((last[start], piece)) or self.stand_together(last[start], piece)):
+                for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                    piece = number(part[start:end])
+                    if piece and (neighbours((last[start], piece)) or self.stand_together(last[start], piece)):
+                        break
+                else:  # a character without a piece: one token for each of its bytes, and nothing joins it
+                    last.append(0)
+                    counts.append(counts[-1] + len(part[end - 1].encode()))
+                    continue
+            last.append(piece)
+            counts.append(counts[start] + 1)
         return array("h", [b - a for a, b in zip(counts, counts[1:])]).tobytes()
 
     def word_steps(self, word: str) -> bytes:
@@ -103,9 +126,15 @@ class PrefixCounter:
         return np.append(steps[0] + steps[1], steps[2:]).astype(np.int16)
 
 
+@lru_cache(1)
+def prefix_counter(model_file: str) -> PrefixCounter:
+    """The counter of a Python process, which keeps what it remembers from task to task."""
+    return PrefixCounter(model_file)
+
+
 def _count(model_file: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(model_file)
+        counter = prefix_counter(model_file)
         for batch in batches:
             for first in range(0, batch.num_rows, _ROWS):
                 rows = batch.slice(first, _ROWS)
