@@ -6,46 +6,80 @@ the stocked lots in (expiration_date, lot_id) order, NULL expiry last, until
 their opening stock runs out. Units left when all stock is gone give one row
 with a NULL ``fefo_lot_id``.
 
-The greedy replay equals an interval overlap: a line covers the units
+``open_order_allocation`` serves open order lines the same way, from the stock
+counted at the end of the week.
+
+The greedy order equals an interval overlap: a line covers the units
 ``[d0, d1)`` of its group's cumulative demand, a lot holds ``[s0, s1)`` of its
 group's cumulative stock, and the line draws ``min(d1, s1) - max(d0, s0)`` from
-each lot it overlaps. Behind the last lot, an open range without a lot takes
-the units left unserved, so one join gives the whole result.
+each lot it overlaps. Units beyond the group's stock stay unserved.
 
-The demand is stored once, so the feed is read once. Its running totals are the
-totals of earlier days plus a running total within the day, so no task holds
-more of a product than one day's lines.
+No step needs a product in one task. Running totals are added up in parts
+(``running_totals``), and the unit axis of each product is cut into stretches
+that hold about one lot or some thousand lines; lines and lots are joined on
+the stretches they touch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.measures import pct, sum_or_zero
+from lotledger.operators.aging import AS_OF
 from lotledger.operators.current_state import latest_records
 from lotledger.operators.fefo import AVAILABLE_LOTS_SQL, available_lots
-from lotledger.sources.storage import settled
+from lotledger.operators.running_totals import in_parts, running_total
 
 GROUP = ["facility", "sku_id"]
-NO_END = 2**63 - 1
+#: A product with many lines and few lots is cut so that a stretch holds about so many lines.
+LINES_PER_STRETCH = 10_000
+
 
+def stretches(begin: Column, end: Column) -> Column:
+    """The numbers of the stretches that the units from ``begin`` up to, not including, ``end`` touch."""
+    return F.sequence(F.floor(begin / F.col("width")), F.floor((end - 1) / F.col("width")))
 
-def stock_ranges(lots: DataFrame, boh: DataFrame) -> DataFrame:
-    """Each stocked lot's range ``[s0, s1)`` in the cumulative stock of its (facility, sku_id).
 
-    A last range per group, with a NULL lot_id, reaches from the end of the stock to ``NO_END``.
+def allocate(demand: DataFrame, stock: DataFrame) -> DataFrame:
+    """Serve lines from lots in order, within each facility and product.
+
+    ``demand`` has ``facility``, ``sku_id``, ``order_date``, ``order_line_id`` and ``qty`` above 0; lines go by date,
+    NULL last, then by id. ``stock`` has ``facility``, ``sku_id``, ``lot_id``, ``expiry`` and ``units``; lots go by
+    expiry, NULL last, then by id. Returns the lines with ``from_lot`` and ``allocated_qty``, a row for each lot drawn
+    on, and one with a NULL lot for units left unserved. A NULL facility or product has no stock.
     """
-    stocked = available_lots(lots, boh).groupBy(*GROUP, "lot_id").agg(
-        F.max("boh_qty").alias("stock"), F.min("expiration_date").alias("expiry")
-    )
-    first = Window.partitionBy(*GROUP).orderBy(F.col("expiry").asc_nulls_last(), "lot_id")
-    s1 = F.sum("stock").over(first.rowsBetween(Window.unboundedPreceding, 0))
-    ranges = stocked.select(*GROUP, "lot_id", (s1 - F.col("stock")).alias("s0"), s1.alias("s1"))
-    rest = stocked.groupBy(*GROUP).agg(F.sum("stock").alias("s0")).select(
-        *GROUP, F.lit(None).cast("string").alias("lot_id"), "s0", F.lit(NO_END).alias("s1")
-    )
-    return ranges.unionByName(rest)
+    line_order = [F.col("order_date").asc_nulls_last(), F.col("order_line_id").asc_nulls_first()]
+    lot_order = [F.col("expiry").asc_nulls_last(), F.col("lot_id").asc_nulls_first()]
+    has_group = F.col("facility").isNotNull() & F.col("sku_id").isNotNull()
+    lines = in_parts(demand, GROUP, line_order)
+    lots = in_parts(stock.where(has_group & (F.col("units") > 0)), GROUP, lot_order)
+
+    sizes = lots.groupBy(*GROUP).agg(F.sum("units").alias("total"), F.count("*").alias("lots"))
+    sizes = sizes.join(lines.where(has_group).groupBy(*GROUP).agg(F.count("*").alias("lines")), GROUP)
+    cuts = F.col("lots") + F.floor(F.col("lines") / LINES_PER_STRETCH)
+    width = F.ceil(F.col("total") / cuts).alias("width")
+
+    s1 = F.col("s0") + F.col("units")
+    ranges = running_total(lots, GROUP, lot_order, "units", "s0", sizes.select(*GROUP, width)).where("width IS NOT NULL")
+    ranges = ranges.select(*[F.col(c).alias(f"of_{c}") for c in GROUP], F.col("lot_id").alias("from_lot"), "s0", s1.alias("s1"), F.explode(stretches(F.col("s0"), s1)).alias("of_stretch"))
+
+    placed = running_total(lines.where(has_group), GROUP, line_order, "qty", "d0", sizes.select(*GROUP, "total", width))
+    d1 = F.col("d0") + F.col("qty")
+    total = F.coalesce("total", F.lit(0))
+    served_to = F.least(d1, total)
+    # A line's unserved units are a piece without a stretch, which meets no lot.
+    touched = F.when(F.col("d0") < total, stretches(F.col("d0"), served_to)).otherwise(F.array().cast("array<bigint>"))
+    rest = F.when(d1 > total, F.array(F.lit(None).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
+    pieces = placed.select(*demand.columns, "d0", d1.alias("d1"), (d1 - F.greatest("d0", total)).alias("unserved"), "width", F.explode(F.concat(touched, rest)).alias("stretch"))
+
+    first_shared = F.floor(F.greatest("d0", "s0") / F.col("width"))
+    meets = [F.col(c) == F.col(f"of_{c}") for c in GROUP]
+    meets += [F.col("stretch") == F.col("of_stretch"), F.least("d1", "s1") > F.greatest("d0", "s0"), F.col("stretch") == first_shared]
+    drawn = pieces.join(ranges, meets, "left").where("stretch IS NULL OR from_lot IS NOT NULL")
+    quantity = F.when(F.col("stretch").isNull(), F.col("unserved")).otherwise(F.least("d1", "s1") - F.greatest("d0", "s0"))
+    no_group = lines.where(~has_group).select(*demand.columns, F.lit(None).cast("string").alias("from_lot"), F.col("qty").alias("allocated_qty"))
+    return drawn.select(*demand.columns, "from_lot", quantity.cast("long").alias("allocated_qty")).unionByName(no_group)
 
 
 def replay_demand(lines: DataFrame) -> DataFrame:
@@ -61,29 +95,39 @@ def replay_demand(lines: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_demand(demand: DataFrame) -> DataFrame:
-    """``demand`` with each line's range ``[d0, d1)`` in the cumulative demand of its (facility, sku_id)."""
-    days = demand.groupBy(*GROUP, "order_date").agg(F.sum("qty").alias("units"))
-    earlier = Window.partitionBy(*GROUP).orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
-    begins = days.select(
-        *[F.col(c).alias(f"of_{c}") for c in (*GROUP, "order_date")], F.coalesce(F.sum("units").over(earlier), F.lit(0)).alias("begin")
+def fefo_allocation_replay(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
+    """One row per (line, lot drawn from), plus one NULL-lot row for units left unserved."""
+    stock = available_lots(lots, boh).groupBy(*GROUP, "lot_id").agg(F.max("boh_qty").alias("units"), F.min("expiration_date").alias("expiry"))
+    return allocate(replay_demand(lines), stock).select(
+        "order_line_id", *GROUP, "order_date", "picked_lot_id", F.col("from_lot").alias("fefo_lot_id"), "allocated_qty"
     )
-    same_day = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in (*GROUP, "order_date")]
-    within = Window.partitionBy(*GROUP, "order_date").orderBy("order_line_id").rowsBetween(Window.unboundedPreceding, 0)
-    d1 = F.col("begin") + F.col("today")
-    return demand.withColumn("today", F.sum("qty").over(within)).join(begins, same_day).select(*demand.columns, (d1 - F.col("qty")).alias("d0"), d1.alias("d1"))
 
 
-def fefo_allocation_replay(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
-    """One row per (line, lot drawn from), plus one NULL-lot row for units left unserved."""
-    demand = cumulative_demand(settled(replay_demand(lines)))
-    ranges = stock_ranges(lots, boh).select(*[F.col(c).alias(f"of_{c}") for c in GROUP], "lot_id", "s0", "s1")
-    drawn = F.least("d1", "s1") - F.greatest("d0", "s0")
-    same = (F.col("facility") == F.col("of_facility")) & (F.col("sku_id") == F.col("of_sku_id"))
-    # A product without any stock meets no range: all of the line is unserved.
-    return demand.join(ranges, same & (drawn > 0), "left").select(
-        "order_line_id", *GROUP, "order_date", "picked_lot_id", F.col("lot_id").alias("fefo_lot_id"),
-        F.when(F.col("s0").isNull(), F.col("qty")).otherwise(drawn).cast("long").alias("allocated_qty"),
+def safe_stock(lots: DataFrame, counts: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Counted units of lots that may ship: no row of the lot lacks the flag 'false' or an expiry from ``as_of`` on.
+
+    A lot counted more than once at its facility holds the largest count.
+    """
+    is_safe = F.coalesce((F.col("excursion_flag") == "false") & (F.col("expiration_date") >= F.lit(as_of).cast("date")), F.lit(False))
+    safe = lots.groupBy("lot_id").agg(F.min(is_safe).alias("safe")).where("safe").select("lot_id")
+    homes = lots.groupBy("lot_id", *GROUP).agg(F.min("expiration_date").alias("expiry")).join(safe, "lot_id")
+    counted = counts.groupBy("lot_id", "facility").agg(F.max("physical_qty").alias("units"))
+    return homes.join(counted, ["lot_id", "facility"])
+
+
+def open_order_allocation(lines: DataFrame, lots: DataFrame, counts: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Which counted stock can serve the order lines that are still short of units.
+
+    Each line counts by its current record. Open are lines with a status other than 'Completed' and 'Cancelled' and
+    fewer units picked than ordered. The oldest order is served first, from the safe lot that expires first. A row
+    for each lot that a line draws on, and one with a NULL lot for the units that no lot is left for.
+    """
+    current = latest_records(lines, ["order_id", *GROUP, "order_date", "qty_ordered", "qty_fulfilled", "lifecycle_status"])
+    short = F.col("qty_ordered") - F.coalesce("qty_fulfilled", F.lit(0))
+    still_open = ~F.col("lifecycle_status").isin("Completed", "Cancelled") & (short > 0)
+    demand = current.where(still_open).select("order_line_id", "order_id", *GROUP, "order_date", short.alias("qty"))
+    return allocate(demand, safe_stock(lots, counts, as_of)).select(
+        "order_line_id", "order_id", *GROUP, "order_date", F.col("from_lot").alias("lot_id"), "allocated_qty"
     )
 
 

@@ -14,6 +14,8 @@ silently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,12 @@ RECONCILIATION_COLUMNS = [
 ]
 
 
-def picked_units_by_lot_facility(lines: DataFrame) -> DataFrame:
-    """Units picked per (lot_id, facility) over every record of the feed.
+def picked_units_by_lot_facility(lines: DataFrame, period: Sequence[str] = ()) -> DataFrame:
+    """Units picked per (lot_id, facility), and per ``period`` if given, over every record of the feed.
 
     ``units`` is NULL when every quantity of the group is NULL.
     """
-    return lines.groupBy("lot_id", "facility").agg(F.sum("qty_fulfilled").alias("units"))
+    return lines.groupBy(*period, "lot_id", "facility").agg(F.sum("qty_fulfilled").alias("units"))
 
 
 def picked_units_by_lot(lines: DataFrame) -> DataFrame:
@@ -66,18 +68,25 @@ def reconcile(
     lines: DataFrame,
     unit_tolerance: int = 5,
     pct_tolerance: float = 3,
+    period: Sequence[str] = (),
 ) -> DataFrame:
-    """Reconciliation rows, unsorted (see ``eow_reconciliation``)."""
+    """Reconciliation rows, unsorted (see ``eow_reconciliation``).
+
+    ``period`` names columns of ``boh``, ``counts`` and ``lines`` that tell several weeks apart; each week is then
+    reconciled on its own and the columns come first in the result.
+    """
+    place = [*period, "lot_id", "facility"]
     stocked = (
         lots.select("lot_id", "sku_id", "facility")
-        .join(boh.where(F.col("boh_qty") > 0).select("lot_id", "facility", "boh_qty"), ["lot_id", "facility"])
-        .join(counts.select("lot_id", "facility", "physical_qty"), ["lot_id", "facility"])
-        .groupBy("lot_id", "sku_id", "facility", "boh_qty", "physical_qty")
+        .join(boh.where(F.col("boh_qty") > 0).select(*place, "boh_qty"), ["lot_id", "facility"])
+        .join(counts.select(*place, "physical_qty"), place)
+        .groupBy(*place, "sku_id", "boh_qty", "physical_qty")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    dispatched = stocked.join(picked_units_by_lot_facility(lines), ["lot_id", "facility"], "left")
+    dispatched = stocked.join(picked_units_by_lot_facility(lines, period), place, "left")
     total = F.coalesce(F.col("copies") * F.col("units"), F.lit(0)).cast("long")
     rows = dispatched.select(
+        *period,
         "lot_id",
         "sku_id",
         "facility",
@@ -87,7 +96,7 @@ def reconcile(
         "physical_qty",
         (F.col("boh_qty") - total - F.col("physical_qty")).alias("variance_units"),
     )
-    return _flagged(rows, unit_tolerance, pct_tolerance).select(*RECONCILIATION_COLUMNS)
+    return _flagged(rows, unit_tolerance, pct_tolerance).select(*period, *RECONCILIATION_COLUMNS)
 
 
 def by_abs_variance(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.operators import aging, approx, current_state, excursions, fefo, movement, profiling, quality
+from lotledger.operators import aging, approx, backlog, current_state, excursions, fefo, history, movement, orphans, profiling, quality
 from lotledger.operators import reconciliation as recon
 from lotledger.operators import reports
 from lotledger.sources import storage
@@ -512,3 +512,33 @@ def run_root_cause_ranking_current_lines(spark: SparkSession, source_dir: str) -
     """The root-cause ranking judging each order line once, by its current status record."""
     columns = ["order_id", "sku_id", "facility", "lot_id", "order_date", "qty_fulfilled", "lifecycle_status"]
     return reports.root_cause_ranking(_current_tables(spark, source_dir, columns))
+
+
+def run_open_order_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lotledger.operators.allocation import open_order_allocation
+
+    t = _tables(spark, source_dir)
+    return open_order_allocation(t.lines, t.lots, t.counts)
+
+
+def run_open_lines_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return backlog.open_lines_by_day(_tables(spark, source_dir).lines)
+
+
+def run_orphan_lot_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return orphans.orphan_lot_matches(t.lines, t.boh, t.counts, t.lots)
+
+
+# The audit week beside earlier weeks.
+
+
+def run_count_variance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    weeks = history.WeeklyTables.from_dir(spark, source_dir).plus(history.audit_week(t))
+    return history.count_variance_trend(weeks, t.lots)
+
+
+def run_stock_roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
+    weeks = history.WeeklyTables.from_dir(spark, source_dir).plus(history.audit_week(_tables(spark, source_dir)))
+    return history.stock_roll_forward(weeks.boh, weeks.counts)

@@ -1,4 +1,4 @@
-"""Declared schemas of the five inventory tables.
+"""Declared schemas of the five inventory tables and of the history of earlier weeks.
 
 Every field is nullable: finding bad rows is part of the job, so nothing is
 rejected at read time. Column order here is the declared position reported by
@@ -81,3 +81,23 @@ SCHEMAS: dict[str, T.StructType] = {
     LINES: LINES_SCHEMA,
     COUNTS: COUNTS_SCHEMA,
 }
+
+BOH_HISTORY = "inv_boh_history"
+COUNT_HISTORY = "inv_cycle_count_history"
+PICK_HISTORY = "inv_pick_history"
+
+_WEEK = T.StructField("week_start", T.DateType())
+
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    BOH_HISTORY: T.StructType([_WEEK, *BOH_SCHEMA.fields]),
+    COUNT_HISTORY: T.StructType([_WEEK, *COUNTS_SCHEMA.fields]),
+    PICK_HISTORY: T.StructType(
+        [
+            _WEEK,
+            T.StructField("order_date", T.DateType()),
+            T.StructField("facility", T.StringType()),
+            T.StructField("lot_id", T.StringType()),
+            T.StructField("qty_fulfilled", T.LongType()),
+        ]
+    ),
+}
