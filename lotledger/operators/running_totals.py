@@ -18,9 +18,10 @@ PART = "part_of_group"
 def in_parts(rows: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
     """Store ``rows`` by group and order, with the number of the partition that each row fell into (``part_of_group``).
 
-    ``order`` must tell the rows of a group apart, or rows that tie stay in one part.
+    ``order`` must tell the rows of a group apart, or rows that tie stay in one part. The rows are stored once
+    before, since finding the ranges reads them twice.
     """
-    dealt = rows.repartitionByRange(*[F.col(g) for g in group], *order)
+    dealt = settled(rows).repartitionByRange(*[F.col(g) for g in group], *order)
     return settled(dealt.withColumn(PART, F.spark_partition_id()))
 
 
