@@ -5,16 +5,23 @@ every text of a chunk and no Python code runs per text. A sequence is hashed
 as a polynomial modulo 2^64; with running sums, the fingerprint of any stretch
 of it costs two lookups. Every value depends on the content alone, never on
 the chunk, the task or the position, so tasks agree without talking.
+
+Modulo 2^64, some sequences of about a thousand values collide for every factor.
+Stretches of a few hundred values are safe from that; words, which can have any
+length, are hashed with a cryptographic digest when they are long.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+#: Words of more bytes get a digest of their own.
+LONG_WORD = 32
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _LOW_32 = np.uint64(0xFFFFFFFF)
@@ -103,7 +110,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = I
 
 def word_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A fingerprint for each word."""
-    return stretch(running_sums(BYTE_VALUES[data]), starts, ends)
+    values = stretch(running_sums(BYTE_VALUES[data]), starts, ends)
+    for word in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = hashlib.blake2b(data[starts[word] : ends[word]], digest_size=8).digest()
+        values[word] = int.from_bytes(digest, "little")
+    return values
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -9,14 +9,17 @@ from lotledger.sources.storage import new_folder, settled
 
 __all__ = ["new_folder", "settled", "with_ids"]
 
-#: Up to so many ids (8 MB of longs) are sent to every task; more are joined with a shuffle.
-SENT_IDS = 1_000_000
+#: Ids are first compared by so many hash values, which are sent to every task: at most 8 MB of longs.
+HASHES = 1 << 20
 
 
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``rows`` whose ``id`` is in ``ids``, a table with this one column and no repeats.
 
-    Rows with long texts are costly to shuffle, so the ids are counted and sent to the rows while they are few.
+    Rows with long texts are costly to shuffle. So only those go into the join whose id has a hash value that
+    occurs among the ids wanted; few ids take few other rows along.
     """
     ids = settled(ids)
-    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", "left_semi")
+    value = F.pmod(F.xxhash64("id"), F.lit(HASHES))
+    values = ids.select(value.alias("value")).distinct()
+    return rows.join(F.broadcast(values), value == F.col("value"), "left_semi").join(ids, "id", "left_semi")

@@ -47,3 +47,26 @@ def test_repeated_rows_and_rows_without_an_id(spark, tmp_path):
     mixed = stages["source mixing"](spark, clean, str(tmp_path))
     keys = {r["document_key"] for r in corpus_pipeline.keyed(clean.filter("text is not null")).collect()}
     assert {r["doc_id"] for r in mixed.collect()} <= keys and None not in keys and len(keys) == len(whole)
+
+
+def test_documents_without_labels_pass_the_language_stage(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 3
+    # One document is labelled with a language that no text is taken for.
+    text = "the same few words again and again " * 5
+    docs = spark.createDataFrame([(i, text, "en") for i in range(9)] + [(9, text, "fr"), (10, text, None)], docs.schema)
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 11
+
+
+def test_a_run_over_empty_long_and_repeated_texts(spark, tmp_path):
+    words = [f"{a}{b}" for a in ("ba", "do", "ki", "lu", "me") for b in ("ran", "sel", "tom", "vin", "wep", "zor")]
+    text = lambda seed, n=60: " ".join(random.Random(seed).choices(words, k=n))
+    schema = "doc_id long, text string, lang string, source string"
+    rows = [(i, text(i), "en", "web") for i in range(6)] + [(6, text(0), "en", "web"), (7, text(7, 40_000), "en", "books"), (8, "", "en", "web"), (9, None, None, None)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/some/documents.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/documents.parquet")
+    for folder in ("some", "none"):
+        spark.createDataFrame([(1, text(5))], "item_id long, text string").write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+    mixed = {r["doc_id"] for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()}
+    assert 7 in mixed and mixed <= {1, 2, 3, 4, 7, 0, 6} and len(mixed & {0, 6}) <= 1
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").collect() == []

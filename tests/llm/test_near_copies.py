@@ -52,7 +52,7 @@ def test_groups_match_a_comparison_of_all_pairs(documents, percent, size):
 def test_groups_over_several_blocks(documents, monkeypatch):
     monkeypatch.setattr("lotledger.llm.near_copies.GROUP", 7)
     monkeypatch.setattr("lotledger.llm.near_copies._COLUMNS", 50)
-    monkeypatch.setattr("lotledger.llm.tables.SENT_IDS", 0)
+    monkeypatch.setattr("lotledger.llm.tables.HASHES", 3)
     test_groups_match_a_comparison_of_all_pairs(documents, 85, 3)
 
 

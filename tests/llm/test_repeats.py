@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from lotledger.llm.byte_repeats import remove_repeated_bytes
+from lotledger.llm.near_copies import near_copies
 from lotledger.llm.passage_repeats import remove_repeated_passages
 
 
@@ -62,3 +63,12 @@ def test_an_anchor_with_many_phrases_is_dealt_out(documents, monkeypatch):
 def test_empty_table(documents):
     assert remove_repeated_bytes(documents([])).count() == 0
     assert remove_repeated_passages(documents([])).count() == 0
+
+
+def test_long_words_that_polynomials_cannot_tell_apart(documents):
+    # Each letter pair swaps with the bits of its place; the two words collide modulo 2^64 for every factor.
+    words = ["".join(pair[i.bit_count() % 2] for i in range(2048)) for pair in ("ab", "ba")]
+    shared = " ".join(f"word{i}" for i in range(34))
+    rows = remove_repeated_passages(documents([f"{shared} {w}" for w in words]), length=35).collect()
+    assert [r["n_removed"] for r in rows] == [0, 0]
+    assert all(r["kept"] for r in near_copies(documents(words), percent=85, shingle=3).collect())
