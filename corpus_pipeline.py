@@ -43,26 +43,38 @@ def unrepeated(docs: DataFrame) -> DataFrame:
     return rows.filter(F.col(KEY) >= 0).unionByName(rows.filter(F.col(KEY) < 0).dropDuplicates([KEY]))
 
 
+def among(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is in ``kept``. Most are, so the keys are merged with them at any size and never sent around."""
+    return rows.join(kept.select(KEY).hint("merge"), KEY, "left_semi").drop(KEY)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that do not read like any language of the labelled documents."""
+    """Drop documents without letters and those that do not read like any language of the labelled documents.
+
+    Without any labelled document there is nothing to judge by, and all stay; so do documents in a language that no
+    labelled document was recognised as. An empty table stays empty.
+    """
+    model = train_languages(docs)
+    if not model.languages:
+        return docs
     rows = keyed(docs)
-    found = identify_languages(rows, train_languages(docs), id_col=KEY).filter(F.col("lang_pred") != UNKNOWN).dropDuplicates([KEY])
+    found = identify_languages(rows, model, id_col=KEY).filter(F.col("lang_pred") != UNKNOWN).dropDuplicates([KEY])
     found = settled(found.join(rows.select(KEY, "lang"), KEY))
     least = found.filter("lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("fit", LEAST_FIT, 10_000).alias("least"))
-    fitting = found.join(F.broadcast(least), "lang_pred").filter("fit >= least")
-    return rows.join(fitting.select(KEY), KEY, "left_semi").drop(KEY)
+    fitting = found.join(F.broadcast(least), "lang_pred", "left").filter("least IS NULL OR fit >= least")
+    return among(rows, fitting)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with the same text, and one row of each document."""
     rows = unrepeated(docs)
-    return rows.join(exact_copies(rows, id_col=KEY).filter("kept").select(KEY), KEY, "left_semi").drop(KEY)
+    return among(rows, exact_copies(rows, id_col=KEY).filter("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one row of each document."""
     rows = unrepeated(docs)
-    return rows.join(near_copies(rows, id_col=KEY).filter("kept").select(KEY), KEY, "left_semi").drop(KEY)
+    return among(rows, near_copies(rows, id_col=KEY).filter("kept"))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
