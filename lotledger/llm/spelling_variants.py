@@ -29,15 +29,24 @@ PREFIX = 3
 _ENTRIES = pa.schema({"word": pa.string(), "n": pa.int64(), "place": pa.string(), "is_pivot": pa.bool_(), "last": pa.int32()})
 
 
+def lower_case(text: str | Column) -> Column:
+    """``text`` with A to Z in lower case, and nothing else."""
+    return F.translate(text, _UPPER, _LOWER)
+
+
 def runs_of_letters(text: str | Column) -> Column:
-    """The words of a text column, with A to Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), F.lit(0))
+    """The words of a text column as they are written."""
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", min_length: int = 5, min_count: int = 3) -> DataFrame:
-    """The words of whole texts (``word``, ``n``) with at least ``min_length`` letters and ``min_count`` occurrences."""
-    words = docs.select(F.explode(runs_of_letters(F.col(text_col))).alias("word")).filter(F.char_length("word") >= min_length)
-    return words.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= min_count)
+    """The words of whole texts (``word``, ``n``) with at least ``min_length`` letters and ``min_count`` occurrences.
+
+    Words are counted as written first, so that each spelling is put in lower case once and not at every occurrence.
+    """
+    written = docs.select(F.explode(runs_of_letters(F.col(text_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    words = written.filter(F.char_length("word") >= min_length).groupBy(lower_case("word").alias("word")).agg(F.sum("n").alias("n"))
+    return words.filter(F.col("n") >= min_count)
 
 
 def bigram_counts(words: DataFrame) -> dict[str, int]:
