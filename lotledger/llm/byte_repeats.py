@@ -1,12 +1,11 @@
 """Removal of long byte strings that occur more than once, for highly repetitive text.
 
-The method is prefix-free parsing. Rolling-hash triggers cut the corpus into
-overlapping phrases; the distinct phrases are the dictionary, and the list of
-phrases of each document is the parse. A passage with a million copies is one
-dictionary entry, so its suffixes are ordered once. Only suffixes of ``length``
-bytes matter here, and equal ones only need to be neighbours: they are ordered
-by fingerprint within their trigger, not alphabetically. The parse then carries
-the result to every copy (``repeats.repeated_windows``).
+Rolling-hash triggers cut the corpus into overlapping phrases, as in prefix-free
+parsing: the distinct phrases are a dictionary, and a passage with a million
+copies is one entry of it. No suffix array is built. Only equal strings of
+``length`` bytes matter, so those behind one trigger are brought together by
+fingerprint instead of being put in order, and the result goes back to every
+copy of their phrase (``repeats.repeated_windows``).
 """
 
 from __future__ import annotations

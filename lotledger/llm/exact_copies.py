@@ -1,11 +1,12 @@
 """Exact deduplication with counting quotient filters.
 
 Every partition counts the fingerprints of its texts in a filter of its own: a
-fingerprint's high bits, the quotient, name a slot run, and the run holds the
-low bits, the remainders, sorted and counted. No bit of a fingerprint is lost,
-so filters merge without loss: runs of one quotient are joined by remainder and
-their counts added. Only texts whose fingerprint counts more than one are
-compared byte by byte; the others cannot have a copy.
+fingerprint's high bits, the quotient, choose a run, and the run holds the low
+bits, the remainders, sorted and counted. No bit of a fingerprint is lost, so
+filters merge without loss. They are cut into ranges of quotients, the pieces
+of a range meet in one task, and equal remainders of a run add their counts.
+Only texts whose fingerprint counts more than one are compared byte by byte;
+the others cannot have a copy.
 """
 
 from __future__ import annotations
@@ -19,29 +20,55 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.tables import settled
 
-REMAINDER_BITS = 44
+REMAINDER_BITS = 40
+#: So many high bits of the quotient name its range; fingerprints spread evenly, so ranges are equally large.
+RANGE_BITS = 12
+_PIECE = pa.schema({"range": pa.int32(), "quotients": pa.binary(), "remainders": pa.binary(), "counts": pa.binary()})
 
 
 def _fill_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter of one partition: a slot for each distinct fingerprint."""
+    """The filter of one partition, cut into ranges of quotients. Runs and their remainders are in ascending order."""
     parts = [b.column(0).to_numpy(zero_copy_only=False).view(np.uint64) for b in batches]
-    if parts:
-        prints, counts = np.unique(np.concatenate(parts), return_counts=True)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "quotient": (prints >> np.uint64(REMAINDER_BITS)).astype(np.int32),
-                "remainder": (prints & np.uint64((1 << REMAINDER_BITS) - 1)).astype(np.int64),
-                "count": counts.astype(np.int64),
-            }
-        )
+    if not parts:
+        return
+    prints, counts = np.unique(np.concatenate(parts), return_counts=True)
+    quotients = (prints >> np.uint64(REMAINDER_BITS)).astype(np.uint32)
+    remainders = prints & np.uint64((1 << REMAINDER_BITS) - 1)
+    ranges, first = np.unique(prints >> np.uint64(64 - RANGE_BITS), return_index=True)
+    packed = [[x.tobytes() for x in np.split(column, first[1:])] for column in (quotients, remainders, counts.astype(np.int64))]
+    yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *[pa.array(x, pa.binary()) for x in packed]], schema=_PIECE)
+
+
+def _merged(pieces: list[tuple[bytes, bytes, bytes]]) -> np.ndarray:
+    """Merge the pieces of one range and return the fingerprints that count more than one."""
+    quotients, remainders, counts = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*pieces), (np.uint32, np.uint64, np.int64)))
+    order = np.lexsort((remainders, quotients))
+    quotients, remainders = quotients[order], remainders[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (quotients[1:] != quotients[:-1]) | (remainders[1:] != remainders[:-1])
+    slots = np.flatnonzero(new)
+    several = slots[np.add.reduceat(counts[order], slots) > 1]
+    return (quotients[several].astype(np.uint64) << np.uint64(REMAINDER_BITS) | remainders[several]).view(np.int64)
+
+
+def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by range; the pieces of a range are merged together."""
+    current, pieces = None, []
+    for batch in batches:
+        for quotient_range, *piece in zip(*[c.to_pylist() for c in batch.columns]):
+            if quotient_range != current and pieces:
+                yield pa.RecordBatch.from_pydict({"print": _merged(pieces)})
+                pieces = []
+            current = quotient_range
+            pieces.append(piece)
+    if pieces:
+        yield pa.RecordBatch.from_pydict({"print": _merged(pieces)})
 
 
 def repeated_fingerprints(prints: DataFrame) -> DataFrame:
     """The ``print`` values that occur more than once in a one-column table of longs, each once."""
-    filters = prints.mapInArrow(_fill_filter, "quotient int, remainder long, count long")
-    merged = filters.groupBy("quotient", "remainder").agg(F.sum("count").alias("count"))
-    whole = F.shiftleft(F.col("quotient").cast("long"), REMAINDER_BITS).bitwiseOR(F.col("remainder"))
-    return merged.filter("count > 1").select(whole.alias("print"))
+    filters = prints.mapInArrow(_fill_filter, "range int, quotients binary, remainders binary, counts binary")
+    return filters.repartition("range").sortWithinPartitions("range").mapInArrow(_merge_filters, "print long")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,12 +1,11 @@
 """Removal of passages of many words that occur more than once.
 
-The method is seed and extend. Winnowing picks seeds, short word sequences,
-so that each passage of the threshold length holds at least one. Documents are
-joined on their seeds, and each shared seed is extended to both sides as far
-as the surrounding words also occur elsewhere. What is left are the maximal
-repeats of at least the threshold length. The extension compares fingerprints
-of the surroundings, each distinct one once, so a passage that n documents
-share costs n rows and never n * n pairs (``repeats.repeated_windows``).
+Winnowing picks seeds, short word sequences, so that each passage of the
+threshold length holds at least one, and documents are joined on their seeds.
+Around a shared seed, all passages of the threshold length are compared by
+fingerprint, each distinct surrounding once. Together they cover what extending
+the seed to both sides would give, but a passage that n documents share costs n
+rows and never n * n pairs (``repeats.repeated_windows``).
 """
 
 from __future__ import annotations
