@@ -5,6 +5,9 @@ for distinct counts and the Greenwald-Khanna summary behind
 ``percentile_approx`` for quantiles. Both merge partial sketches across
 partitions, so a facility or product holding a third of all rows is still
 summarised map-side.
+
+Orders reached are counted from stored daily sketches, which combine over any
+range of days and any set of lots without a look at the feed.
 """
 
 from __future__ import annotations
@@ -54,3 +57,30 @@ def approx_top_dispatched_lots(lines: DataFrame, min_share_pct: float = 1.0) ->
         F.col("units").cast("double").alias("est_units"),
         F.try_divide(F.col("units").cast("double") * 100.0, total.cast("double")).alias("share_pct"),
     )
+
+
+def daily_order_sketches(lines: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """A sketch of the orders that received units, per day, facility, product and lot.
+
+    A sketch holds a few bytes per order and at most ``2**log2_buckets`` bytes; its standard error is about
+    ``1 / sqrt(2**log2_buckets)``, 0.8% by default, and far less for small counts. Rows without an order date belong
+    to no day and are left out.
+    """
+    reached = lines.where((F.col("qty_fulfilled") > 0) & F.col("order_date").isNotNull() & F.col("order_id").isNotNull())
+    orders = F.hll_sketch_agg(F.xxhash64("order_id"), log2_buckets)
+    return reached.groupBy("order_date", "facility", "sku_id", "lot_id").agg(orders.alias("orders"))
+
+
+def orders_reached(sketches: DataFrame, from_day: str, to_day: str) -> DataFrame:
+    """Estimated distinct orders per lot, product and facility and over all, from ``from_day`` to ``to_day`` inclusive.
+
+    ``sketches`` come from ``daily_order_sketches``. Rows without a lot or product count at the other levels. The row
+    of level 'all' is there even when no order was reached.
+    """
+    days = sketches.where(F.col("order_date").between(F.lit(from_day).cast("date"), F.lit(to_day).cast("date")))
+    levels = {"lot": "lot_id", "product": "sku_id", "facility": "facility"}
+    groups = F.array(*[F.struct(F.lit(level).alias("level"), F.col(c).alias("group_id")) for level, c in levels.items()])
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("orders")).cast("double")
+    each = days.select("orders", F.inline(groups)).where(F.col("group_id").isNotNull()).groupBy("level", "group_id").agg(estimate.alias("approx_orders"))
+    every = days.agg(F.coalesce(estimate, F.lit(0.0)).alias("approx_orders"))
+    return each.unionByName(every.select(F.lit("all").alias("level"), F.lit("").alias("group_id"), "approx_orders"))

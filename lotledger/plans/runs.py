@@ -426,6 +426,10 @@ def run_stalled_order_monitor_stream(spark: SparkSession, source_dir: str) -> Da
     return streams.stalled_order_monitor(spark, _feed_source(source_dir), t.lots)
 
 
+def run_stall_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stall_alerts(spark, _feed_source(source_dir))
+
+
 # The weekly audit.
 
 
@@ -542,3 +546,15 @@ def run_count_variance_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_stock_roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     weeks = history.WeeklyTables.from_dir(spark, source_dir).plus(history.audit_week(_tables(spark, source_dir)))
     return history.stock_roll_forward(weeks.boh, weeks.counts)
+
+
+def run_lot_lifetime_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    weeks = history.WeeklyTables.from_dir(spark, source_dir).plus(history.audit_week(t))
+    return history.lot_lifetime_balance(t.lots, weeks.picks, t.counts)
+
+
+def run_usable_stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    weeks = history.WeeklyTables.from_dir(spark, source_dir).plus(history.audit_week(t))
+    return history.usable_stock_cover(t.lots, t.counts, weeks.picks)

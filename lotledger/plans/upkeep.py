@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.operators.approx import daily_order_sketches, orders_reached
 from lotledger.operators.cleaning import REASON, clean_rows, marked
 from lotledger.operators.history import AUDIT_WEEK, WeeklyTables, audit_week
 from lotledger.sources import storage
@@ -18,6 +19,7 @@ from lotledger.sources.tables import InventoryTables
 
 REPORT = "report"
 CLEANING, CLOSING = "clean_inventory_tables", "close_audit_week"
+REACH = "order_reach_rollup"
 
 
 def stored_tables(spark: SparkSession, job: str, source_dir: str, *names: str) -> list[DataFrame]:
@@ -65,3 +67,21 @@ def close_audit_week(spark: SparkSession, source_dir: str, week_start: str = AUD
         stored = _stored(spark, rows, CLOSING, source_dir, name, version)
         sizes.append(stored.groupBy(F.lit(name).alias("table_name"), "week_start").agg(F.count(F.lit(1)).alias("row_count"), F.sum(quantity).alias("units")))
     return _stored(spark, sizes[0].unionByName(sizes[1]).unionByName(sizes[2]).coalesce(1), CLOSING, source_dir, REPORT, version)
+
+
+def store_order_sketches(spark: SparkSession, source_dir: str) -> None:
+    """Store the daily order sketches of the feed, in the order of their days so that a range of days reads few files."""
+    sketches = daily_order_sketches(InventoryTables.from_dir(spark, source_dir).lines)
+    by_day = sketches.repartitionByRange("order_date", "lot_id").sortWithinPartitions("order_date")
+    storage.store_version(by_day, storage.result_dir(spark, REACH, source_dir))
+
+
+def stored_order_reach(spark: SparkSession, source_dir: str, from_day: str, to_day: str) -> DataFrame:
+    """Orders reached in a range of days, from the stored sketches alone."""
+    return orders_reached(storage.read_latest(spark, storage.result_dir(spark, REACH, source_dir)), from_day, to_day)
+
+
+def order_reach_rollup(spark: SparkSession, source_dir: str, from_day: str = "2026-03-11", to_day: str = "2026-03-17") -> DataFrame:
+    """Bring the stored sketches up to date, then count the orders reached in the given days."""
+    store_order_sketches(spark, source_dir)
+    return stored_order_reach(spark, source_dir, from_day, to_day)

@@ -6,12 +6,14 @@ last committed micro-batch: nothing is lost and nothing is counted twice.
 No watermark is set, so records arriving late (hours or days behind their
 timestamp) are never dropped.
 
-Three sink shapes are used:
+Four sink shapes are used:
 
 * Row outputs (ingest, stalled lines) append to a Parquet file sink, whose
   commit log makes each micro-batch visible exactly once.
 * FEFO alerts are found per micro-batch and stored in a folder per epoch;
   readers take all complete ones.
+* Stall alerts keep each line's records in the checkpoint. A micro-batch
+  stores its lines' silent records anew, and readers take each line's latest.
 * Running totals keep their state in the checkpoint (a streaming
   aggregation with map-side partial sums per micro-batch) and publish the
   complete table after every micro-batch as a new snapshot version. A
@@ -27,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import aging, excursions, fefo
+from lotledger.operators import aging, excursions, fefo, stalls
 from lotledger.sources import storage
 from lotledger.sources.schemas import LINES_SCHEMA
 from lotledger.sources.tables import conform
@@ -87,7 +89,7 @@ def epoch_writer(table_dir: str, result: Callable[[DataFrame], DataFrame] = lamb
 
 
 def batch_stream(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str, available_now: bool = True):
-    """Hand each micro-batch to ``write``: the new rows (``append``) or a whole running aggregate (``complete``)."""
+    """Hand each micro-batch to ``write``: the new rows (``append``), a running aggregate's changed groups (``update``) or all of them (``complete``)."""
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
@@ -95,11 +97,17 @@ def batch_stream(rows: DataFrame, write: Callable[[DataFrame, int], None], check
     return query
 
 
-def _dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    base = storage.result_dir(spark, job, source)
+def _dirs(spark: SparkSession, job: str, source: str, *parts: str) -> tuple[str, str]:
+    base = storage.result_dir(spark, job, source, *parts)
     return f"{base}/table", f"{base}/_checkpoint"
 
 
+def _read_epochs(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The rows of all complete epochs."""
+    epochs = [f"{table_dir}/{version}" for version in storage.complete_versions(spark, table_dir)]
+    return spark.read.schema(schema).parquet(*epochs) if epochs else spark.createDataFrame([], schema)
+
+
 def _read_sink(spark: SparkSession, sink_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(sink_dir)
 
@@ -140,8 +148,7 @@ def fefo_violation_alerts(spark: SparkSession, source: str, lots: DataFrame, boh
     feed = read_feed_stream(spark, source).select("order_line_id", "order_id", "facility", "sku_id", "lot_id", "qty_fulfilled")
     batch_stream(feed, epoch_writer(table, lambda lines: fefo.fefo_violations(lines, lots, boh)), checkpoint, "append")
     schema = fefo.fefo_violations(spark.createDataFrame([], feed.schema), lots, boh).schema
-    epochs = [f"{table}/{version}" for version in storage.complete_versions(spark, table)]
-    return spark.read.schema(schema).parquet(*epochs) if epochs else spark.createDataFrame([], schema)
+    return _read_epochs(spark, table, schema)
 
 
 def stalled_order_monitor(
@@ -152,3 +159,17 @@ def stalled_order_monitor(
     rows = aging.stalled_lines_with_expiry(read_feed_stream(spark, source), lots, as_of, stall_days, risk_days)
     append_stream(rows.select(*aging.DETAIL_COLUMNS), sink, checkpoint)
     return aging.by_days_to_expiry(spark.read.parquet(sink))
+
+
+def stall_alerts(spark: SparkSession, source: str, stall_days: int = 2) -> DataFrame:
+    """Alerts for open order lines that had no new status record for ``stall_days``; return those that stand.
+
+    A line's alert appears as soon as records of other lines show that its time is up, and goes if a late record
+    disproves it. Each micro-batch writes only the lines that it touches. Lines stay in the stream's state for good,
+    as a record may be late by any time.
+    """
+    table, checkpoint = _dirs(spark, "stall_alerts_stream", source, f"days={stall_days}")
+    histories = stalls.line_histories(read_feed_stream(spark, source))
+    batch_stream(histories, epoch_writer(table, lambda changed: stalls.silent_records(changed, stall_days)), checkpoint, "update")
+    schema = stalls.silent_records(spark.createDataFrame([], histories.schema), stall_days).schema
+    return stalls.stall_alerts(_read_epochs(spark, table, schema))

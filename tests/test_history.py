@@ -115,3 +115,58 @@ def test_closing_a_week_twice_changes_nothing(spark, odd_weeks, tmp_path):
     for name in ("inv_skus", "inv_lots", "inv_boh_snapshot", "inv_cycle_counts", "inv_order_lines"):
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     assert {tuple(r) for r in upkeep.close_audit_week(spark, str(tmp_path)).collect()} == first
+
+
+def test_lifetime_balance_equals_a_plain_loop(spark, odd_weeks):
+    source, _, _, _, picks = odd_weeks
+    tables = InventoryTables.from_dir(spark, source)
+    master, counted = defaultdict(list), defaultdict(list)
+    for r in tables.lots.collect():
+        master[r.lot_id].append(r)
+    for r in tables.counts.collect():
+        counted[r.lot_id, r.facility] += [] if r.physical_qty is None else [r.physical_qty]
+    expected = {}
+    for lot, rows in master.items():
+        days = [r.receipt_date for r in rows if r.receipt_date]
+        if lot is None or not days or min(days) < date(2026, 1, 21):
+            continue
+        received = max((r.qty_received for r in rows if r.qty_received is not None), default=None)
+        largest = [max(units) for (of, _), units in counted.items() if of == lot and units]
+        here = sum(largest) if largest else None
+        out = sum(units or 0 for *_, of, units in picks if of == lot)
+        expected[lot] = (min(r.sku_id for r in rows), received, out, here, None if None in (received, here) else received - out - here)
+    rows = runs.run_lot_lifetime_balance(spark, source).collect()
+    assert {r.lot_id: tuple(r)[1:6] for r in rows} == expected and len(rows) == len(expected) > 0
+    assert all((r.missing_pct is None) == (r.missing_units is None or r.qty_received == 0) for r in rows)
+
+
+def test_stock_cover_equals_a_plain_loop(spark, odd_weeks):
+    source, _, _, _, picks = odd_weeks
+    tables = InventoryTables.from_dir(spark, source)
+    safe, products, places, counted = defaultdict(lambda: True), defaultdict(set), set(), defaultdict(list)
+    for r in tables.lots.where("lot_id is not null").collect():
+        safe[r.lot_id] &= r.excursion_flag == "false" and r.expiration_date is not None and r.expiration_date >= date(2026, 3, 17)
+        products[r.lot_id].add(r.sku_id)
+        places.add((r.facility, r.sku_id, r.lot_id))
+    for r in tables.counts.collect():
+        counted[r.facility, r.lot_id].append(r.physical_qty or 0)
+    usable, held, out = defaultdict(int), defaultdict(int), defaultdict(int)
+    for facility, sku, lot in places:
+        if (facility, lot) in counted:
+            (usable if safe[lot] else held)[facility, sku] += max(counted[facility, lot])
+    for *_, facility, lot, units in picks:
+        for sku in products.get(lot, ()):
+            out[facility, sku] += units or 0
+    weeks = len({p[0] for p in picks})
+    expected = {k: (usable[k], held[k], out[k] / weeks) for k in usable.keys() | held.keys() | out.keys()}
+    rows = runs.run_usable_stock_cover(spark, source).collect()
+    assert {(r.facility, r.sku_id): (r.usable_units, r.held_units, r.weekly_picks) for r in rows} == expected and len(rows) == len(expected)
+    assert all(r.weeks_left == (r.usable_units / r.weekly_picks if r.weekly_picks else None) for r in rows)
+
+
+def test_stock_cover_without_picks_or_counts(spark):
+    lots = spark.createDataFrame([("L1", "S", "A", "false", date(2026, 4, 1)), ("L2", "S", "A", "TRUE", date(2026, 4, 1))], "lot_id string, sku_id string, facility string, excursion_flag string, expiration_date date")
+    counts = spark.createDataFrame([("L1", "A", 5), ("L2", "A", 3), (None, "A", 9)], "lot_id string, facility string, physical_qty long")
+    none = spark.createDataFrame([], PICKS)
+    assert [tuple(r) for r in history.usable_stock_cover(lots, counts, none).collect()] == [("A", "S", 5, 3, 0.0, None)]
+    assert history.usable_stock_cover(lots, counts.limit(0), none).count() == 0

@@ -87,3 +87,46 @@ def test_state_table_merge_is_idempotent(spark):
     merge_into_state(spark, golden.build(spark, lines=rows[:5]).lines, table)
     state = sorted(tuple(r) for r in read_state(spark, table).collect())
     assert state == sorted(tuple(r) for r in golden.build(spark, lines=rows).lines.collect())
+
+
+def _stalled_by_hand(rows, days: int = 2) -> set:
+    """Stalled records of a whole feed, line by line."""
+    limit, records = dt.timedelta(days=days), {}
+    for r in rows:
+        records.setdefault(r.order_line_id, {})[r.status_updated_at] = r
+    now = max(r.status_updated_at for r in rows)
+    found = set()
+    for line, known in records.items():
+        times = sorted(known)
+        for at, after in zip(times, [*times[1:], None]):
+            r = known[at]
+            if r.lifecycle_status not in (None, "Completed") and (after is None or after - at > limit) and now - at > limit:
+                found.add((line, r.order_id, r.facility, r.lot_id, r.lifecycle_status, at, at + limit, after))
+    return found
+
+
+def test_stall_alerts_come_without_a_record_and_go_with_a_late_one(spark):
+    _fresh_output(spark)
+    folder, start = tempfile.mkdtemp(prefix="lotledger-feed-"), dt.datetime(2026, 3, 11, 8)
+    template = golden.line_rows()[0]
+
+    def deliver(part: int, *records):
+        rows = [(line, *template[1:8], status, None, start + dt.timedelta(hours=hours)) for line, status, hours in records]
+        golden.build(spark, lines=rows).lines.coalesce(1).write.parquet(f"{folder}/part={part}")
+        return {(r.order_line_id, r.lifecycle_status, r.resumed_at and (r.resumed_at - start) // dt.timedelta(hours=1)) for r in streams.stall_alerts(spark, folder).collect()}
+
+    assert deliver(1, ("quiet", "Picked", 0), ("done", "Completed", 0), ("none", None, 0), ("brief", "Picked", 0)) == set()
+    assert deliver(2, ("other", "Picked", 48), ("brief", "Shipped", 48)) == set()  # exactly two days is not yet too long
+    assert deliver(3, ("other", "Picked", 49)) == {("quiet", "Picked", None)}
+    assert deliver(4, ("other", "Picked", 49), ("quiet", "Shipped", 60)) == {("quiet", "Picked", 60)}
+    assert deliver(5, ("quiet", "Awaiting Shipment", 30)) == set()
+    assert deliver(6, ("other", "Completed", 200)) == {("quiet", "Shipped", None), ("brief", "Shipped", None), ("other", "Picked", 200)}
+    assert streams.stall_alerts(spark, folder).count() == 3
+
+
+def test_stall_alerts_of_the_dirty_feed_equal_a_plain_loop(spark, data_dir):
+    _fresh_output(spark)
+    source = f"{data_dir}/odd/inv_order_lines.parquet"
+    expected = _stalled_by_hand(streams.conform(spark.read.parquet(source), streams.LINES_SCHEMA, source).collect())
+    got = streams.stall_alerts(spark, source).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 0
