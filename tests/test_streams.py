@@ -9,7 +9,9 @@ from collections import Counter
 import pytest
 
 from lotledger.operators import aging, excursions, fefo
+from lotledger.plans import state_table
 from lotledger.plans.state_table import merge_into_state, read_state
+from lotledger.sources import storage
 from lotledger.streaming import feed as streams
 
 from . import golden
@@ -89,6 +91,21 @@ def test_state_table_merge_is_idempotent(spark):
     assert state == sorted(tuple(r) for r in golden.build(spark, lines=rows).lines.collect())
 
 
+def test_state_table_is_written_whole_now_and_then(spark, monkeypatch):
+    monkeypatch.setattr(state_table, "MOST_BATCHES", 3)
+    table = tempfile.mkdtemp(prefix="lotledger-state-") + "/lines"
+    assert read_state(spark, table) is None
+    rows, merged = golden.line_rows(), {}
+    for day in (0, 3, 1, 2, 5, 4, 6, 7):
+        batch = [r[:8] + (f"Day {day}",) + r[9:10] + (r[10] + dt.timedelta(days=day),) for r in rows[day : day + 4]]
+        merged |= {r[0]: r for r in batch if r[0] not in merged or r[10] > merged[r[0]][10]}
+        state = merge_into_state(spark, golden.build(spark, lines=batch).lines, table)
+        assert sorted(map(tuple, state.collect())) == sorted(merged.values())
+    assert len(storage.complete_versions(spark, f"{table}/whole")) == 2
+    picked = read_state(spark, table, ["lifecycle_status"]).collect()
+    assert {tuple(r) for r in picked} == {(r[0], r[8]) for r in merged.values()}
+
+
 def _stalled_by_hand(rows, days: int = 2) -> set:
     """Stalled records of a whole feed, line by line."""
     limit, records = dt.timedelta(days=days), {}
