@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm import fingerprints as fp
@@ -33,10 +33,22 @@ ONE_SUBSTITUTION_FROM = 9
 SHORTEST_ITEM = 7
 BLOCK_BYTES = 8 << 20
 _TABLE_BITS = 22
+#: Pairs of matching places that a task looks at together.
+PAIRS = 1 << 17
+#: Scripts that put no spaces between words; each of their characters counts as a word.
+UNSPACED = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
 #: Everything in ASCII that is not a letter or digit stands between words.
 _SEPARATORS = np.array([i < 128 and not re.match("[0-9a-z]", chr(i)) for i in range(256)])
 
 
+def _plain(text: Column) -> Column:
+    """Lower-case text with spaces for punctuation beyond ASCII and around the characters of scripts without any."""
+    text = F.lower(text)
+    marks = F.regexp_replace(text, r"[\p{P}&&\P{ASCII}]", " ")
+    spaced = F.regexp_replace(marks, "[" + "".join(rf"\p{{Is{script}}}" for script in UNSPACED) + "]", " $0 ")
+    return F.when(F.octet_length(text) == F.char_length(text), text).otherwise(spaced)
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = fp.word_bounds(data, offsets, _SEPARATORS)
     return fp.word_values(data, starts, ends), first
@@ -68,21 +80,27 @@ class BenchmarkBlock:
             known[found[at] >> np.uint64(64 - _TABLE_BITS)] = True
             self.seeds.append((found[at], at, known))
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of places, in ``words`` and in the benchmark, where a seed matches."""
-        here, there = [], []
+    def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of places, in ``words`` and in the benchmark, where a seed matches; at most ``PAIRS`` at a time."""
         for mask, (seeds, places, known) in zip(MASKS, self.seeds):
             found = _seeds(words, mask)
             at = np.flatnonzero(known[found >> np.uint64(64 - _TABLE_BITS)])
             low, high = (np.searchsorted(seeds, found[at], side) for side in ("left", "right"))
-            count = high - low
-            here.append(np.repeat(at, count))
-            there.append(places[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())])
-        return np.concatenate(here), np.concatenate(there)
+            ends = np.cumsum(high - low)
+            for first in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+                pair = np.arange(first, min(first + PAIRS, ends[-1]))
+                which = np.searchsorted(ends, pair, "right")
+                yield at[which], places[high[which] - ends[which] + pair]
 
     def overlaps(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of the texts whose first words are at ``first``: text, item, place of the overlap in the text, equal words."""
-        here, there = self.hits(words)
+        """Of the texts whose first words are at ``first``: text, item, place of the closest overlap in the text, equal words."""
+        best = tuple(np.empty(0, np.int64) for _ in range(4))
+        for here, there in self.hits(words):
+            best = _closest(*map(np.append, best, self._verified(words, first, here, there)))
+        return best
+
+    def _verified(self, words: np.ndarray, first: np.ndarray, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The overlaps around these matching places, compared word by word."""
         text = np.searchsorted(first, here, "right") - 1
         steps = np.arange(1 - WINDOW, WINDOW)
         a, b = here[:, None] + steps, there[:, None] + steps
@@ -102,6 +120,14 @@ class BenchmarkBlock:
         return text[real], self.item[there[real]], np.maximum(place[real] - first[text[real]], 0), best[real]
 
 
+def _closest(text: np.ndarray, item: np.ndarray, place: np.ndarray, equal: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of each text and item the overlap with the most equal words, the first one of several."""
+    order = np.lexsort((place, -equal, item, text))
+    text, item, place, equal = (x[order] for x in (text, item, place, equal))
+    new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]))[: len(text)])
+    return text[new], item[new], place[new], equal[new]
+
+
 def _search(block):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, index = block.value
@@ -111,11 +137,8 @@ def _search(block):
                 if len(words) == 0:
                     continue
                 text, item, place, equal = index.overlaps(words, first)
-                order = np.lexsort((place, -equal, item, text))
-                _, once = np.unique(np.stack([text[order], item[order]]), axis=1, return_index=True)
-                rows = order[once]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + text[rows])), items.take(pa.array(item[rows])), pa.array(place[rows]), pa.array(equal[rows])],
+                    [batch.column(0).take(pa.array(row + text)), items.take(pa.array(item)), pa.array(place), pa.array(equal)],
                     ["id", "item", "word", "equal_words"],
                 )
 
@@ -128,14 +151,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     A passage is 13 consecutive words of the item of which at most 2 differ; an item of 9 to 12 words must match
     as a whole with one word replaced at most, one of 7 or 8 words exactly. Items under 7 words are too short to
     tell a leak from chance and are not searched. Where the document begins or ends inside a passage, the missing
-    words count as replaced. Case and punctuation do not count. Returns one row for each
+    words count as replaced. Case and punctuation do not count. In scripts without spaces, such as Chinese, Japanese
+    and Thai, each character counts as a word. Returns one row for each
     document and item that overlap: the id, the item's id, ``word`` (where in the document the closest passage
     starts, in words) and ``equal_words``. Null texts on either side match nothing; repeated items are reported
     under each of their ids, once per document. Other columns are ignored.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).alias("item"), F.lower(item_text_col).alias("text")).filter("text is not null").distinct()
-    rows = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).filter("text is not null")
+    items = benchmark.select(F.col(item_col).alias("item"), _plain(F.col(item_text_col)).alias("text")).filter("text is not null").distinct()
+    rows = docs.select(F.col(id_col).alias("id"), _plain(F.col(text_col)).alias("text")).filter("text is not null")
     kinds = [df.schema[k].dataType.simpleString() for df, k in ((rows, "id"), (items, "item"))]
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1

@@ -48,10 +48,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, trigger: int = 64,
     repeats inside one document count. Returns one row per document: the id, ``kept`` (the remaining bytes,
     which may begin or end inside a character) and ``removed`` (the maximal removed spans, as byte offsets).
     A null text counts as empty; texts under ``length`` bytes stay whole. Other columns are ignored. Ids must
-    be unique integers. ``trigger`` is the length in bytes of the strings whose hashes cut the phrases.
+    be unique integers; a row without one stays whole and is compared with nothing. ``trigger`` is the length in bytes of the strings whose hashes cut the phrases.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = repeated_windows(docs, "byte", length, trigger)
+    runs = repeated_windows(docs.filter("id is not null"), "byte", length, trigger)
     cut = docs.join(runs, "id", "left").select("id", "text", "runs").mapInArrow(_cut(length), "id long, kept binary, removed array<struct<start:int,end:int>>")
     return cut.withColumnRenamed("id", id_col)
 

@@ -51,10 +51,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, seed: int = 12,
     go, the first one too; passages are judged on the input and never cross documents. Returns one row per
     document: the id, ``kept`` (the remaining words, joined by one space), ``n_words`` and ``n_removed``.
     A null text has no words; texts under ``length`` words stay whole. Other columns are ignored. Ids must be
-    unique integers. ``seed`` is the number of words of a seed.
+    unique integers; a row without one stays whole and is compared with nothing. ``seed`` is the number of words of a seed.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = repeated_windows(docs, "word", length, seed)
+    runs = repeated_windows(docs.filter("id is not null"), "word", length, seed)
     kept = docs.join(runs, "id", "left").select("id", "text", "runs").mapInArrow(_keep_words(length), "id long, kept string, n_words long, n_removed long")
     return kept.withColumnRenamed("id", id_col)
 

@@ -53,3 +53,25 @@ def test_punctuation_case_and_empty_tables(documents, spark):
     assert [(r["doc_id"], r["item_id"], r["word"], r["equal_words"]) for r in rows] == [(0, 1, 0, 10)]
     assert leaks.benchmark_leaks(documents([]), benchmark).count() == 0
     assert leaks.benchmark_leaks(documents(texts), benchmark.limit(0)).count() == 0
+
+
+def test_scripts_without_spaces_and_marks_beyond_ascii(documents, spark):
+    items = ["水的沸点在海平面上是多少摄氏度？", "โลกหมุนรอบดวงอาทิตย์ใช้เวลากี่วัน", "who – after “all” these years… wrote the seventh letter home"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    texts = [
+        "问题：水的沸点在海平面上是多少摄氏度，请回答。", "水在高山上沸腾得更快，因为那里的气压比较低。",
+        f"คำถาม {items[1]} ตอบ", "Who after all these years wrote the seventh letter home?",
+    ]
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.benchmark_leaks(documents(texts), benchmark).collect()} == {(0, 0), (2, 1), (3, 2)}
+
+
+def test_a_phrase_common_to_many_items_is_looked_at_in_parts(documents, spark, monkeypatch):
+    common = "which of the following best describes the main idea of"
+    items = [f"{common} text{k} and of chapter{k} in volume{k}" for k in range(60)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    given = documents([f"{common} nothing at all", f"so {items[7]} then", f"{common} " * 20])
+    found = lambda: sorted(map(tuple, leaks.benchmark_leaks(given, benchmark).collect()))
+    rows = found()
+    assert (1, 7, 1, 13) in rows
+    monkeypatch.setattr(leaks, "PAIRS", 50)
+    assert found() == rows

@@ -72,3 +72,12 @@ def test_long_words_that_polynomials_cannot_tell_apart(documents):
     rows = remove_repeated_passages(documents([f"{shared} {w}" for w in words]), length=35).collect()
     assert [r["n_removed"] for r in rows] == [0, 0]
     assert all(r["kept"] for r in near_copies(documents(words), percent=85, shingle=3).collect())
+
+
+def test_rows_without_an_id_stay_whole(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, passage), (None, passage), (1, passage), (None, None)], "doc_id long, text string")
+    for kept in (remove_repeated_passages(docs), remove_repeated_bytes(docs)):
+        assert sorted((r["doc_id"] or 0, bytes(r["kept"], "utf-8") if isinstance(r["kept"], str) else bytes(r["kept"])) for r in kept.collect()) == sorted(
+            [(0, passage.encode()), (0, passage.encode()), (1, passage.encode()), (0, b"")]
+        )
