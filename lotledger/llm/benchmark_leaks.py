@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm import fingerprints as fp
@@ -35,21 +35,32 @@ BLOCK_BYTES = 8 << 20
 _TABLE_BITS = 22
 #: Pairs of matching places that a task looks at together.
 PAIRS = 1 << 17
-#: Scripts that put no spaces between words; each of their characters counts as a word.
-UNSPACED = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+#: Scripts without spaces between words, each character of which counts as a word: Thai and Lao, Burmese, Khmer, kana, Han.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF))
+#: Punctuation in general, East Asian and full-width. The marks from U+0080 to U+00BF stand between words too.
+MARKS = ((0x2000, 0x206F), (0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
 #: Everything in ASCII that is not a letter or digit stands between words.
 _SEPARATORS = np.array([i < 128 and not re.match("[0-9a-z]", chr(i)) for i in range(256)])
 
 
-def _plain(text: Column) -> Column:
-    """Lower-case text with spaces for punctuation beyond ASCII and around the characters of scripts without any."""
-    text = F.lower(text)
-    marks = F.regexp_replace(text, r"[\p{P}&&\P{ASCII}]", " ")
-    spaced = F.regexp_replace(marks, "[" + "".join(rf"\p{{Is{script}}}" for script in UNSPACED) + "]", " $0 ")
-    return F.when(F.octet_length(text) == F.char_length(text), text).otherwise(spaced)
+def _spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with spaces in place of marks beyond ASCII and around the characters of ``UNSPACED`` scripts."""
+    two, three = np.flatnonzero(data == 0xC2), np.flatnonzero((data >= 0xE0) & (data < 0xF0))
+    high, middle, low = (data[three + i].astype(np.int32) & 63 for i in range(3))
+    point = (high & 15) << 12 | middle << 6 | low
+    among = lambda ranges: three[np.logical_or.reduce([(point >= first) & (point <= last) for first, last in ranges])]
+    marks, alone = among(MARKS), among(UNSPACED)
+    if len(two) or len(marks):
+        data = data.copy()
+        data[np.concatenate([two, two + 1, marks, marks + 1, marks + 2])] = ord(" ")
+    if len(alone):
+        edges = np.union1d(alone, alone + 3)
+        data, offsets = np.insert(data, edges, ord(" ")), offsets + np.searchsorted(edges, offsets, "right")
+    return data, offsets
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = _spaced(data, offsets)
     starts, ends, first = fp.word_bounds(data, offsets, _SEPARATORS)
     return fp.word_values(data, starts, ends), first
 
@@ -158,8 +169,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     under each of their ids, once per document. Other columns are ignored.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).alias("item"), _plain(F.col(item_text_col)).alias("text")).filter("text is not null").distinct()
-    rows = docs.select(F.col(id_col).alias("id"), _plain(F.col(text_col)).alias("text")).filter("text is not null")
+    items = benchmark.select(F.col(item_col).alias("item"), F.lower(item_text_col).alias("text")).filter("text is not null").distinct()
+    rows = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).filter("text is not null")
     kinds = [df.schema[k].dataType.simpleString() for df, k in ((rows, "id"), (items, "item"))]
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
