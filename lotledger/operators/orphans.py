@@ -19,11 +19,13 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs of texts that are equal or one inserted, deleted or replaced character apart.
 
     ``left`` and ``right`` have distinct texts in ``a`` and ``b``. Two such texts share one of their shortened forms,
-    so they are joined on these and then compared; no text meets all others.
+    so they are joined on these and then compared; no text meets all others. The forms are some twenty times as many
+    as the texts, which Spark's size estimate does not show, so they are merged and never sent to every task. Their
+    hashes do for that: texts that share only a hash fail the comparison.
     """
-    forms = lambda df, c: df.select(c, F.explode(shortened(F.col(c))).alias("form"))
+    forms = lambda df, c: df.select(c, F.explode(shortened(F.col(c))).alias("form")).select(c, F.xxhash64("form").alias("form"))
     near = F.levenshtein("a", "b", 1)
-    return forms(left, "a").join(forms(right, "b"), "form").select("a", "b", near.alias("edits")).where("edits >= 0").distinct()
+    return forms(left, "a").hint("merge").join(forms(right, "b"), "form").select("a", "b", near.alias("edits")).where("edits >= 0").distinct()
 
 
 def orphan_lot_matches(lines: DataFrame, boh: DataFrame, counts: DataFrame, lots: DataFrame) -> DataFrame:

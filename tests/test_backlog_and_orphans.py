@@ -84,3 +84,12 @@ def test_one_edit_anywhere_is_found(spark):
     got = {tuple(r) for r in orphans.orphan_lot_matches(used, used.limit(0), used.limit(0), lots).collect()}
     pairs = {(a, b, edits(a.strip().upper(), b)) for a in asked for b in known}
     assert got == {(a, b, n, 1, 1) for a, b, n in pairs if n is not None}
+
+
+def test_shortened_forms_are_never_broadcast(spark):
+    left = spark.sql("SELECT * FROM VALUES ('LOT-1') AS t(a)")
+    right = spark.sql("SELECT * FROM VALUES ('LOT-12'), ('LOT-345') AS t(b)")
+    near = orphans.within_one_edit(left, right)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    assert [tuple(r) for r in near.collect()] == [("LOT-1", "LOT-12", 1)]
