@@ -68,6 +68,8 @@ def stocked_lot_order_lines(lots: DataFrame, boh: DataFrame, lines: DataFrame) -
     Lot, snapshot and feed rows share lot_id; facility is not compared and
     repeats on any side multiply. The lot row gives sku_id and facility, the
     snapshot ``boh_facility`` and ``boh_qty``, the feed row everything else.
+    The stocked lots are hashed and the feed streams past them: it is never
+    sorted, so a lot with a tenth of all lines takes no more memory.
     """
     stocked = lots.join(
         boh.where(F.col("boh_qty") > 0).select("lot_id", F.col("facility").alias("boh_facility"), "boh_qty"), "lot_id"
@@ -85,7 +87,7 @@ def stocked_lot_order_lines(lots: DataFrame, boh: DataFrame, lines: DataFrame) -
         "notes",
         "status_updated_at",
     )
-    return stocked.join(feed, "lot_id").select(
+    return stocked.hint("shuffle_hash").join(feed, "lot_id").select(
         "lot_id",
         "sku_id",
         "facility",

@@ -81,3 +81,9 @@ def test_weekly_audit_follows_its_input(spark, data_dir, tmp_path):
     for name, build in weekly_audit.audit_results(t, aging.AS_OF).items():
         stored = weekly_audit.read_audit_result(spark, source, aging.AS_OF, name)
         assert not multiset_diff(stored.collect(), [tuple(r) for r in build().collect()]), name
+
+
+def test_wide_view_streams_the_feed_past_hashed_lots(spark, data_dir):
+    t = InventoryTables.from_dir(spark, f"{data_dir}/sf0.01")
+    join = _plan(fefo.stocked_lot_order_lines(t.lots, t.boh, t.lines)).split("ShuffledHashJoin [lot_id")
+    assert len(join) == 2 and "BuildLeft" in join[1].splitlines()[0]
