@@ -8,7 +8,7 @@ lot is missing from the master meets nothing. Cleaning the kept rows again chang
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.sources.schemas import BOH, COUNTS, LINES, LOTS, SKUS
@@ -45,22 +45,23 @@ def clean_text(df: DataFrame) -> DataFrame:
     return df.select(*[rules[c](c).alias(c) if c in rules else F.col(c) for c in df.columns])
 
 
-def clean_rows(df: DataFrame) -> DataFrame:
-    """Cleaned rows, equal ones once. Copies are dropped before the shuffle where they meet, and after it."""
-    return clean_text(df).distinct()
+def clean_rows(df: DataFrame, table: str) -> DataFrame:
+    """Cleaned rows of ``table``, equal ones once.
+
+    Rows are dealt out by their key, which equal rows share. ``marked`` finds the rows of a key together without
+    moving them again.
+    """
+    return clean_text(df).repartition(*KEYS[table]).distinct()
 
 
 def marked(rows: DataFrame, table: str, kept_lots: DataFrame | None = None) -> DataFrame:
     """``clean_rows`` of ``table`` with ``quarantine_reason``, NULL for rows to keep.
 
-    ``kept_lots`` is the cleaned lot master, which snapshots, counts and order lines are held against. Only the
-    keys are grouped and only the shared ones meet the rows, so long columns are not shuffled for it.
+    ``kept_lots`` is the cleaned lot master, which snapshots, counts and order lines are held against.
     """
-    keys = KEYS[table]
-    shared = rows.groupBy(*keys).count().where("count > 1").select(*[F.col(k).alias(f"shared_{k}") for k in keys], F.lit(True).alias("is_shared"))
-    same_key = [F.col(k).eqNullSafe(F.col(f"shared_{k}")) for k in keys]
-    reason = F.when(F.col("is_shared"), F.lit(CONFLICT))
-    checked = rows.join(shared, same_key, "left")
+    with_key = F.count(F.lit(1)).over(Window.partitionBy(*KEYS[table]))
+    reason = F.when(F.col("rows_with_key") > 1, F.lit(CONFLICT))
+    checked = rows.withColumn("rows_with_key", with_key)
     if "lot_id" in rows.columns:
         reason = F.when(F.col("lot_id").isNull(), F.lit(MISSING_LOT)).otherwise(reason)
     if kept_lots is not None:

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotledger.operators.approx import daily_order_sketches, orders_reached
 from lotledger.operators.cleaning import REASON, clean_rows, marked
 from lotledger.operators.history import AUDIT_WEEK, WeeklyTables, audit_week
 from lotledger.sources import storage
-from lotledger.sources.schemas import BOH_HISTORY, COUNT_HISTORY, LOTS, PICK_HISTORY, SKUS
+from lotledger.sources.schemas import BOH_HISTORY, COUNT_HISTORY, LOTS, PICK_HISTORY, SCHEMAS, SKUS
 from lotledger.sources.tables import InventoryTables
 
 REPORT = "report"
+QUARANTINE, SET_ASIDE = "quarantine/", "set_aside"
 CLEANING, CLOSING = "clean_inventory_tables", "close_audit_week"
 REACH = "order_reach_rollup"
 
@@ -28,11 +30,25 @@ def stored_tables(spark: SparkSession, job: str, source_dir: str, *names: str) -
     if report is None:
         raise FileNotFoundError(f"{job} has not run over {source_dir}")
     version = report.rsplit("/", 1)[-1]
-    return [spark.read.parquet(f"{storage.result_dir(spark, job, source_dir, name)}/{version}") for name in names]
+    folder = lambda name: f"{storage.result_dir(spark, job, source_dir, name)}/{version}"
+    if job != CLEANING:
+        return [spark.read.parquet(folder(name)) for name in names]
+    return [_one_part(_read_judged(spark, folder(name.removeprefix(QUARANTINE)), name.removeprefix(QUARANTINE)), name.startswith(QUARANTINE)) for name in names]
 
 
-def _stored(spark: SparkSession, df: DataFrame, job: str, source_dir: str, name: str, version: str) -> DataFrame:
-    path = storage.store_version(df, storage.result_dir(spark, job, source_dir, name), version)
+def _read_judged(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Kept and quarantined rows of a cleaned table; its schema is given, as a table without rows has no files."""
+    added = [T.StructField(REASON, T.StringType()), T.StructField(SET_ASIDE, T.BooleanType())]
+    return spark.read.schema(T.StructType([*SCHEMAS[table].fields, *added])).parquet(path)
+
+
+def _one_part(judged: DataFrame, aside: bool) -> DataFrame:
+    """The quarantined rows with their reason, or the kept ones without; each are in a folder of their own."""
+    return judged.where(F.col(SET_ASIDE) == aside).drop(SET_ASIDE, *([] if aside else [REASON]))
+
+
+def _stored(spark: SparkSession, df: DataFrame, job: str, source_dir: str, name: str, version: str, by: str | None = None) -> DataFrame:
+    path = storage.store_version(df, storage.result_dir(spark, job, source_dir, name), version, by=by)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -42,14 +58,13 @@ def clean_inventory_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     version = storage.new_version()
     kept_lots, counts = None, []
     for name in sorted(tables, key=lambda t: t != LOTS):
-        rows = storage.settled(clean_rows(tables[name]))
-        judged = storage.settled(marked(rows, name, None if name in (SKUS, LOTS) else kept_lots))
-        kept = _stored(spark, judged.where(F.col(REASON).isNull()).drop(REASON), CLEANING, source_dir, name, version)
-        aside = _stored(spark, judged.where(F.col(REASON).isNotNull()), CLEANING, source_dir, f"quarantine/{name}", version)
+        judged = marked(clean_rows(tables[name], name), name, None if name in (SKUS, LOTS) else kept_lots)
+        # Written once, kept and quarantined rows side by side: long rows are neither stored in between nor computed again.
+        stored = _stored(spark, judged.withColumn(SET_ASIDE, F.col(REASON).isNotNull()), CLEANING, source_dir, name, version, SET_ASIDE)
         if name == LOTS:
-            kept_lots = kept
-        read, distinct = tables[name].count(), rows.count()
-        counts.append((name, read, read - distinct, aside.count(), kept.count()))
+            kept_lots = _one_part(stored, False)
+        read, aside, kept = tables[name].count(), _one_part(stored, True).count(), _one_part(stored, False).count()
+        counts.append((name, read, read - aside - kept, aside, kept))
     schema = "table_name string, rows_read long, repeats_dropped long, rows_quarantined long, rows_kept long"
     return _stored(spark, spark.createDataFrame(counts, schema).coalesce(1), CLEANING, source_dir, REPORT, version)
 

@@ -123,10 +123,10 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def store_version(df: DataFrame, table_dir: str, version: str | None = None, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``table_dir`` and return its folder."""
+def store_version(df: DataFrame, table_dir: str, version: str | None = None, fmt: str = "parquet", by: str | None = None) -> str:
+    """Write ``df`` as a new version under ``table_dir``, in a folder for each value of ``by``, and return its folder."""
     path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{version or new_version()}"
-    df.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).save(path, partitionBy=by)
     return path
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lotledger.operators import cleaning
 from lotledger.plans import upkeep
 from lotledger.sources import schemas as S
 from lotledger.sources.tables import InventoryTables
@@ -82,3 +83,14 @@ def test_a_stopped_run_is_not_read(spark, tmp_path, monkeypatch):
         upkeep.clean_inventory_tables(spark, str(tmp_path))
     (after,) = upkeep.stored_tables(spark, upkeep.CLEANING, str(tmp_path), S.SKUS)
     assert after.inputFiles() == before.inputFiles()
+
+
+def test_rows_are_moved_by_their_key_and_stored_once(spark, tmp_path, monkeypatch):
+    write(spark, tmp_path, inv_skus=[{"sku_id": "S1"}, {"sku_id": "s1"}, {"sku_id": "S2"}, {"sku_id": "S2", "shelf_life_days": 1}])
+    skus = InventoryTables.from_dir(spark, str(tmp_path)).skus
+    judged = cleaning.marked(cleaning.clean_rows(skus, S.SKUS), S.SKUS)
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    monkeypatch.setattr(upkeep.storage, "settled", lambda df: pytest.fail("rows are stored in between"))
+    upkeep.clean_inventory_tables(spark, str(tmp_path))
+    kept, aside, none = upkeep.stored_tables(spark, upkeep.CLEANING, str(tmp_path), S.SKUS, "quarantine/inv_skus", S.LINES)
+    assert (kept.count(), aside.count(), none.count()) == (1, 2, 0)
