@@ -38,6 +38,10 @@ VIOLATION_COLUMNS = [
 ]
 
 
+#: How many lines of one picked combination are paired with its earlier lots by one task, about.
+LINES_PER_PART = 10_000
+
+
 def dispatched_lots(lines: DataFrame, lots: DataFrame) -> DataFrame:
     """Each feed row with the expiry of the lot it was picked from.
 
@@ -193,10 +197,23 @@ def fefo_violations(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFr
 
     ``days_difference`` is the earlier lot's expiry minus the picked lot's,
     always negative; the units are the line's whole fulfilled quantity.
+
+    A lot with very many lines has as many rows here as lines times earlier
+    lots, so its lines are dealt out over several parts, and its pairs are
+    repeated for each. Only the few combinations with more than one part are
+    sent to the feed.
     """
-    pairs = earlier_lot_pairs(lines, lots, boh)
-    feed = lines.select("order_line_id", "order_id", "facility", "sku_id", "lot_id", "qty_fulfilled")
-    return _violation_rows(feed.join(pairs, ["sku_id", "facility", "lot_id"]))
+    keys = ["sku_id", "facility", "lot_id"]
+    combos = lines.groupBy(*keys).agg(F.expr(f"(count(1) - 1) div {LINES_PER_PART}").alias("last_part"))
+    pairs = with_earlier_lots(combos, lots, boh).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), "last_part")))
+    part = F.pmod(F.xxhash64("order_line_id"), F.coalesce("last_part", F.lit(0)) + 1)
+    feed = (
+        lines.select("order_line_id", "order_id", "facility", "sku_id", "lot_id", "qty_fulfilled")
+        .join(F.broadcast(combos.where("last_part > 0")), keys, "left")
+        .withColumn("part", part)
+        .drop("last_part")
+    )
+    return _violation_rows(feed.join(pairs.repartition(*keys, "part"), [*keys, "part"]))
 
 
 def picked_by_combination(lines: DataFrame) -> DataFrame:

@@ -87,3 +87,23 @@ def test_wide_view_streams_the_feed_past_hashed_lots(spark, data_dir):
     t = InventoryTables.from_dir(spark, f"{data_dir}/sf0.01")
     join = _plan(fefo.stocked_lot_order_lines(t.lots, t.boh, t.lines)).split("ShuffledHashJoin [lot_id")
     assert len(join) == 2 and "BuildLeft" in join[1].splitlines()[0]
+
+
+def test_lines_of_a_hot_lot_are_paired_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fefo, "LINES_PER_PART", 5, raising=False)
+    lots = spark.sql("SELECT * FROM VALUES ('L1', 'S', 'A', DATE'2026-04-01'), ('L2', 'S', 'A', DATE'2026-05-01') AS t(lot_id, sku_id, facility, expiration_date)")
+    boh = spark.sql("SELECT 'L1' AS lot_id, 'A' AS facility, 9L AS boh_qty")
+    # Cut out of the data, as constants would be taken out of the join.
+    keys = [f"substring(concat('{v}', id), 1, {len(v)}) AS {c}" for c, v in {"facility": "A", "sku_id": "S", "lot_id": "L2"}.items()]
+    lines = spark.range(200).selectExpr("CAST(id AS STRING) AS order_line_id", "'O' AS order_id", *keys, "id AS qty_fulfilled")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = fefo.fefo_violations(lines, lots, boh).selectExpr("units_in_violation", "spark_partition_id() AS task").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.units_in_violation for r in rows) == list(range(200))
+    assert len({r.task for r in rows}) > 1
