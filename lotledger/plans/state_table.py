@@ -7,10 +7,15 @@ merges, the table is also written as a whole, and readers start from there.
 The reduction is idempotent and order-free: replaying a batch, merging the same feed twice or merging batches out of
 order all leave the same table, and an older record never overwrites a newer one. A merge cut short leaves an
 incomplete version that readers ignore; rerunning it is safe. One merge runs at a time.
+
+Records are dealt out by line to as many tasks as there are rows to sort, so that a task's memory does not grow with
+the feed. Nothing is sorted before that: few lines have several records in the same part of the feed.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators.current_state import latest_records
@@ -18,6 +23,14 @@ from lotledger.sources import storage
 from lotledger.sources.schemas import LINES_SCHEMA
 
 MOST_BATCHES = 16
+#: Records that one task sorts, about.
+TASK_ROWS = 500_000
+
+
+def _latest(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``latest_records`` in tasks of bounded size."""
+    tasks = max(1, ceil(records.count() / TASK_ROWS))
+    return latest_records(records.repartition(tasks, "order_line_id"), columns)
 
 
 def _parts(spark: SparkSession, table_dir: str) -> tuple[list[str], list[str]]:
@@ -34,13 +47,13 @@ def read_state(spark: SparkSession, table_dir: str, columns: list[str] | None =
         return None
     stored = spark.read.schema(LINES_SCHEMA).parquet(*whole, *batches)
     if len(whole + batches) > 1:
-        return latest_records(stored, columns)
+        return _latest(stored, columns)
     return stored.select("order_line_id", *[c for c in columns if c != "order_line_id"]) if columns else stored
 
 
 def merge_into_state(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge ``batch`` into the table at ``table_dir`` and return the new current state."""
-    storage.store_version(latest_records(batch), table_dir)
+    storage.store_version(_latest(batch), table_dir)
     batches = _parts(spark, table_dir)[1]
     if len(batches) >= MOST_BATCHES:
         # The whole table bears the name of the last batch in it, so later batches sort behind it.

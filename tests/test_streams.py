@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.operators import aging, excursions, fefo
 from lotledger.plans import state_table
@@ -106,6 +107,18 @@ def test_state_table_is_written_whole_now_and_then(spark, monkeypatch):
     assert {tuple(r) for r in picked} == {(r[0], r[8]) for r in merged.values()}
 
 
+def test_state_table_deals_large_batches_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(state_table, "TASK_ROWS", 20)
+    table = tempfile.mkdtemp(prefix="lotledger-state-") + "/lines"
+    rows = [(f"{r[0]}-{i}", *r[1:]) for r in golden.line_rows()[:8] for i in range(50)]
+    for _ in range(2):
+        state = merge_into_state(spark, golden.build(spark, lines=rows).lines, table)
+        assert sorted(r[0] for r in state.collect()) == sorted(r[0] for r in rows)
+    for version in storage.complete_versions(spark, table):
+        sizes = spark.read.parquet(f"{table}/{version}").groupBy(F.input_file_name()).count().collect()
+        assert sum(r["count"] for r in sizes) == len(rows) and max(r["count"] for r in sizes) < 80
+
+
 def _stalled_by_hand(rows, days: int = 2) -> set:
     """Stalled records of a whole feed, line by line."""
     limit, records = dt.timedelta(days=days), {}
