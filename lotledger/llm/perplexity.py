@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.fingerprints import IS_SPACE, text_chunks
-from lotledger.llm.tables import settled, with_ids
+from lotledger.llm.tables import passing, settled, with_ids
 from lotledger.llm.word_model import train_words, word_perplexities
 
 ORDER = 4
@@ -153,7 +153,8 @@ def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, accepted: float =
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     known = settled(trusted.select(F.col(id_col).alias("id")).distinct())
-    model = train_model(with_ids(rows.select("id", "text"), known).select("text"))
+    with passing(docs.sparkSession):
+        model = train_model(with_ids(rows.select("id", "text"), known).select("text"))
     measures = {"perplexity": "threshold", "word_perplexity": "word_threshold"}
     if model is None:
         nothing = [F.lit(None).cast("double").alias(x) for pair in measures.items() for x in pair]

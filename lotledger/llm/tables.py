@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.sources.storage import new_folder, settled
+from lotledger.sources.storage import new_folder, passing, settled
 
-__all__ = ["new_folder", "settled", "with_ids"]
+__all__ = ["new_folder", "passing", "settled", "with_ids"]
 
 #: Ids are first compared by so many hash values, which are sent to every task: at most 8 MB of longs.
 HASHES = 1 << 20

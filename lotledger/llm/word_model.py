@@ -8,30 +8,40 @@ n-grams and no lookup depends on another.
 Model and texts both grow with the corpus, so neither is sent to every task. Both are dealt into
 shards by n-gram. The n-grams of a block of texts travel sorted and packed, each once with the
 texts that contain it, and every shard returns what its n-grams add to each text.
+
+The n-grams take several times the space of the texts. So the model is trained, and texts are scored,
+in parts, and what a part has stored or shuffled is deleted before the next one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from math import ceil, log2
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm import fingerprints as fp
-from lotledger.llm.tables import settled
+from lotledger.llm.tables import new_folder, passing, settled
 
 ORDER = 3
 #: Texts with fewer bytes are not scored.
 LEAST_BYTES = 4
 #: Weights in a shard, about.
 SHARD = 2_000_000
+#: The model is trained, and texts are scored, in up to so many parts, to need less disk at a time.
+PARTS = 8
+#: Bytes of text in a part, at least.
+PART_BYTES = 1 << 22
 _BLOCK_BYTES = 1 << 22
 _EDGE = np.uint64(0x9E3779B97F4A7C15)
 _TURN = 21
+#: Keys of n-grams are looked up by their first 56 bits.
+_LOOKED_UP = np.uint64(2**64 - 256)
 
 
 def _byte_kinds() -> np.ndarray:
@@ -98,57 +108,126 @@ def _key(*words: str) -> Column:
     return key
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, data, offsets in fp.text_chunks(batch.column(0), _BLOCK_BYTES):
-            words, texts = _words(data, offsets)
-            keys, _ = _grams(words, texts, ORDER)
-            at = np.flatnonzero(texts[: len(texts) - ORDER + 1] == texts[ORDER - 1 :])
-            _, first, n = np.unique(keys, return_index=True, return_counts=True)
-            at = at[first]
-            for i in range(0, len(at), 100_000):
-                part = at[i : i + 100_000]
-                yield pa.RecordBatch.from_pydict({"a": words[part].view(np.int64), "b": words[part + 1].view(np.int64), "c": words[part + 2].view(np.int64), "n": n[i : i + 100_000]})
-
-
-def _discounted(counts: DataFrame) -> DataFrame:
-    """Add ``off``, what modified Kneser-Ney smoothing takes from each count ``n``."""
-    r = counts.agg(*(F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5))).first()
-    base = r["n1"] / max(1, r["n1"] + 2 * r["n2"])
-    off = [min(max(i - (i + 1) * base * r[f"n{i + 1}"] / max(1, r[f"n{i}"]), 0.1), i - 0.1) for i in (1, 2, 3)]
+def _parts(texts: DataFrame) -> int:
+    """In how many parts to work through a table with the column ``text``."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return min(PARTS, 1 + size // PART_BYTES)
+
+
+def _count(part: int, parts: int):
+    """Count the n-grams whose middle word belongs to this part of all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in fp.text_chunks(batch.column(0), _BLOCK_BYTES):
+                words, texts = _words(data, offsets)
+                keys, _ = _grams(words, texts, ORDER)
+                at = np.flatnonzero(texts[: len(texts) - ORDER + 1] == texts[ORDER - 1 :])
+                own = (words[at + 1] >> np.uint64(20)) % np.uint64(parts) == part
+                _, first, n = np.unique(keys[own], return_index=True, return_counts=True)
+                at = at[own][first]
+                for i in range(0, len(at), 100_000):
+                    some = at[i : i + 100_000]
+                    yield pa.RecordBatch.from_pydict({"a": words[some].view(np.int64), "b": words[some + 1].view(np.int64), "c": words[some + 2].view(np.int64), "n": n[i : i + 100_000]})
+
+    return count
+
+
+def _triples(texts: DataFrame, part: int, parts: int) -> DataFrame:
+    """The part's n-grams of three words and their counts ``n``; those with the same first two words are in one partition."""
+    return texts.mapInArrow(_count(part, parts), "a long, b long, c long, n long").repartition("a", "b").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+
+
+def _times(name: str) -> list[Column]:
+    """How many rows have a count ``n`` of 1, 2, 3 and 4."""
+    return [F.count(F.when(F.col("n") == i, 1)).alias(f"{name}{i}") for i in range(1, 5)]
+
+
+def _summed(*names: str) -> list[Column]:
+    return [F.sum(f"{name}{i}").alias(f"{name}{i}") for name in names for i in range(1, 5)]
+
+
+def _discounted(counts: DataFrame, rare: Row, name: str) -> DataFrame:
+    """Add ``off``, what modified Kneser-Ney smoothing takes from each count ``n``; ``rare`` has the ``_times`` of all counts."""
+    n = {i: rare[f"{name}{i}"] for i in range(1, 5)}
+    base = n[1] / max(1, n[1] + 2 * n[2])
+    off = [min(max(i - (i + 1) * base * n[i + 1] / max(1, n[i]), 0.1), i - 0.1) for i in (1, 2, 3)]
     return counts.withColumn("off", F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2]))
 
 
-def train_words(texts: DataFrame) -> tuple[DataFrame, float] | None:
-    """Learn from the one text column of ``texts``: the weights, and the log2-probability of an unknown word.
+def train_words(texts: DataFrame) -> tuple[DataFrame, int, float] | None:
+    """Learn from the one text column of ``texts``: the weights, the bits of their shards' numbers, and the log2-probability of an unknown word.
 
-    The weights are rows of ``gram`` and ``weight``; those of the same n-gram add up. A text's log2-probability is
+    The weights are packed, a row for each shard and part; those of the same n-gram add up. A text's log2-probability is
     the sum of its n-grams' weights and, for each of its words and its end, that of an unknown word. None if there is no text.
+
+    All n-grams that smoothing compares with each other share their middle word (of two, the first). So the words are
+    taken in parts, one after the other, and only one part's n-grams are on disk unpacked.
     """
-    texts = texts.filter(F.octet_length(texts.columns[0]) >= LEAST_BYTES)
-    triples = _discounted(settled(texts.mapInArrow(_count, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))))
-    pairs = _discounted(settled(triples.groupBy("b", "c").agg(F.count("*").alias("n"))))  # a shorter n-gram counts once for each word seen before it
-    words = _discounted(settled(pairs.groupBy("c").agg(F.count("*").alias("n"))))
-    whole = words.agg(F.sum("n").alias("total"), F.sum("off").alias("rest"), F.count("*").alias("known")).first()
-    if not whole["known"]:
-        return None
-    unknown = whole["rest"] / whole["total"] / (whole["known"] + 1)
-    sums = F.sum("n").alias("total"), F.sum("off").alias("rest")
-    after_pair, after_word = triples.groupBy("a", "b").agg(*sums), pairs.groupBy("b").agg(*sums)
-    own = F.col("n") - F.col("off")
-    words = words.select("c", (own / whole["total"] + unknown).alias("lower"))
-    pairs = settled(pairs.join(after_word, "b").join(words, "c").select("b", "c", (own / F.col("total") + F.col("rest") / F.col("total") * F.col("lower")).alias("p"), F.log2(1 + own / (F.col("rest") * F.col("lower"))).alias("gain")))
-    gains = triples.join(after_pair, ["a", "b"]).join(pairs.select("b", "c", "p"), ["b", "c"])
-    backoff = F.log2(F.col("rest") / F.col("total"))
+    spark = texts.sparkSession
+    with passing(spark) as settle:
+        texts = settle(texts.toDF("text").filter(F.octet_length("text") >= LEAST_BYTES))
+        found, parts = [], _parts(texts)
+        for part in range(parts):
+            pairs = _triples(texts, part, parts).groupBy("b", "c").agg(F.count("*").alias("n"), *_times("triples"))  # a shorter n-gram counts once for each word seen before it
+            found.append(settle(pairs.groupBy("c").agg(F.sum("n").alias("triples"), F.count("*").alias("n"), *_summed("triples"), *_times("pairs")).withColumn("part", F.lit(part))))
+        found = reduce(DataFrame.union, found)
+        rare = found.agg(F.sum("triples").alias("triples"), F.sum("n").alias("pairs"), *_summed("triples", "pairs")).first()
+        if not rare["pairs"]:
+            return None
+        words = settle(found.groupBy("c").agg(F.sum("n").alias("n")))
+        words = _discounted(words, words.agg(*_times("words")).first(), "words")
+        whole = words.agg(F.sum("n").alias("total"), F.sum("off").alias("rest"), F.count("*").alias("known")).first()
+        unknown = whole["rest"] / whole["total"] / (whole["known"] + 1)
+        own = F.col("n") - F.col("off")
+        words = settle(words.select("c", (own / whole["total"] + unknown).alias("lower")))
+
+        weights = _Weights(spark, rare["triples"] + 2 * rare["pairs"] + 2 * whole["known"])
+        weights.add(words.select("c", F.log2(F.col("lower") / unknown)))
+        sizes = {r["part"]: r["n"] for r in found.groupBy("part").agg(F.sum("triples").alias("n")).collect()}
+        for part in sorted(sizes, key=sizes.get, reverse=True):  # the largest while few weights are stored
+            with passing(spark) as settle_part:
+                weights.add(_part_weights(_discounted(_triples(texts, part, parts), rare, "triples"), words, rare, settle_part))
+        return weights.table(), weights.bits, log2(unknown)
+
+
+def _part_weights(triples: DataFrame, words: DataFrame, rare: Row, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keys and weights of the n-grams of two and three words, and what their contexts add."""
+    own, total, rest = F.col("n") - F.col("off"), F.sum("n"), F.sum("off")
+    same = Window.partitionBy("a", "b")
+    backoff = F.when(F.col("c") == F.min("c").over(same), F.log2(rest.over(same) / total.over(same)))  # once for each context
+    triples = settle(triples.select("a", "b", "c", (own / rest.over(same)).alias("share"), backoff.alias("backoff")))
+    pairs = settle(_discounted(triples.groupBy("b", "c").agg(F.count("*").alias("n")), rare, "pairs"))
+    after_word = pairs.groupBy("b").agg(total.alias("total"), rest.alias("rest"))
+    pairs = settle(pairs.join(after_word, "b").join(words, "c").select("b", "c", (own / F.col("total") + F.col("rest") / F.col("total") * F.col("lower")).alias("p"), F.log2(1 + own / (F.col("rest") * F.col("lower"))).alias("gain")))
     parts = [
-        gains.select(_key("a", "b", "c"), F.log2(1 + own / (F.col("rest") * F.col("p")))),
+        triples.join(pairs.select("b", "c", "p"), ["b", "c"]).select(_key("a", "b", "c"), F.log2(1 + F.col("share") / F.col("p"))),
+        triples.filter("backoff is not null").select(_key("a", "b"), "backoff"),
         pairs.select(_key("b", "c"), "gain"),
-        words.select("c", F.log2(F.col("lower") / unknown)),
-        after_pair.select(_key("a", "b"), backoff),
-        after_word.select("b", backoff),
+        after_word.select("b", F.log2(F.col("rest") / F.col("total"))),
     ]
-    weights = [part.toDF("gram", "weight").withColumn("weight", F.col("weight").cast("float")) for part in parts]
-    return settled(reduce(DataFrame.union, weights)), log2(unknown)
+    return reduce(DataFrame.union, parts)
+
+
+class _Weights:
+    """A table of packed weights, bucketed by shard so that looking them up does not shuffle them."""
+
+    def __init__(self, spark: SparkSession, count: int):
+        self.spark, self.folder = spark, new_folder(spark)
+        self.name = f"word_weights_{uuid4().hex}"
+        self.bits = max(4, ceil(log2(count / SHARD)))
+
+    def add(self, weights: DataFrame) -> None:
+        shard = F.shiftrightunsigned("gram", 64 - self.bits)
+        rows = weights.toDF("gram", "weight").select("gram", F.col("weight").cast("float")).repartition(1 << self.bits, shard)
+        packed = rows.mapInArrow(_pack_weights(self.bits), "shard int, grams binary, x binary")
+        packed.write.mode("append").option("compression", "zstd").bucketBy(1 << self.bits, "shard").option("path", self.folder).saveAsTable(self.name)
+
+    def table(self) -> DataFrame:
+        """The stored rows. The catalog forgets the table; its files stay."""
+        stored = self.spark.table(self.name)
+        self.spark.sql(f"DROP TABLE {self.name}")
+        return stored
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -173,16 +252,17 @@ def _shards(grams: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
         yield int(number[first]), slice(first, last)
 
 
-def _deal_weights(bits: int, schema: pa.Schema):
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams, weights = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+def _pack_weights(bits: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()) for batch in batches]
+        if found:
+            grams, weights = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(grams)
-            grams, weights = grams[order], weights[order]
-            rows = [{"shard": s, "asks": False, "grams": _steps(grams[at]), "x": _packed(weights[at])} for s, at in _shards(grams, bits)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            grams, weights = grams[order] & _LOOKED_UP, weights[order]
+            for shard, at in _shards(grams, bits):
+                yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "grams": [_steps(grams[at])], "x": [_packed(weights[at])]})
 
-    return deal
+    return pack
 
 
 def _deal_texts(bits: int, schema: pa.Schema):
@@ -194,53 +274,54 @@ def _deal_texts(bits: int, schema: pa.Schema):
                 found = [_grams(words, texts, k) for k in range(1, ORDER + 1)]
                 sizes = np.bincount(found[0][1], minlength=end - row).astype(np.int32)
                 grams, texts = (np.concatenate(x) for x in zip(*found))
+                grams &= _LOOKED_UP
                 order = np.argsort(grams, kind="stable")
                 grams, texts = grams[order], texts[order].astype(np.int32)
                 new = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (texts[1:] != texts[:-1])))
                 times = np.diff(new, append=len(grams)).astype(np.int32)
                 grams, texts = grams[new], texts[new]
-                yield pa.RecordBatch.from_pylist([{"shard": row % (1 << bits), "asks": True, "ids": ids.to_pylist(), "x": _packed(sizes)}], schema)
+                yield pa.RecordBatch.from_pylist([{"shard": row % (1 << bits), "ids": ids.to_pylist(), "x": _packed(sizes)}], schema)
                 for shard, at in _shards(grams, bits):
                     used, text = np.unique(texts[at], return_inverse=True)
-                    part = {"shard": shard, "asks": True, "ids": ids.take(pa.array(used)).to_pylist(), "grams": _steps(grams[at]), "x": _packed(times[at]), "texts": _packed(text.astype(np.int32))}
+                    part = {"shard": shard, "ids": ids.take(pa.array(used)).to_pylist(), "grams": _steps(grams[at]), "x": _packed(times[at]), "texts": _packed(text.astype(np.int32))}
                     yield pa.RecordBatch.from_pylist([part], schema)
 
     return deal
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer the texts' n-grams from the weights of the same shard, which come first."""
-    shard, parts, grams, sums = None, [], np.empty(0, np.uint64), np.empty(0)
-    for batch in batches:
-        for i in range(batch.num_rows):
-            number, asks, ids, keys, x, texts = (column[i] for column in batch.columns)
-            if number.as_py() != shard:
-                shard, parts, grams, sums = number.as_py(), [], np.empty(0, np.uint64), np.empty(0)
-            if not asks.as_py():
-                parts.append((np.cumsum(_unpacked(keys.as_py(), np.uint64), dtype=np.uint64), _unpacked(x.as_py(), np.float32)))
-                continue
-            if parts:
-                grams, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                sums, parts = np.bincount(place, np.concatenate([p[1] for p in parts])), []
-            times = _unpacked(x.as_py(), np.int32)
-            if not keys.is_valid:
-                yield pa.RecordBatch.from_arrays([ids.values, pa.array(np.zeros(len(times))), pa.array(times.astype(np.int64))], ["id", "bits", "words"])
-            elif len(grams):
-                asked = np.cumsum(_unpacked(keys.as_py(), np.uint64), dtype=np.uint64)
-                at = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
-                added = np.where(grams[at] == asked, sums[at], 0.0) * times
-                total = np.bincount(_unpacked(texts.as_py(), np.int32), added, minlength=len(ids.values))
-                yield pa.RecordBatch.from_arrays([ids.values, pa.array(total), pa.array(np.zeros(len(total), np.int64))], ["id", "bits", "words"])
-
-
-def word_perplexities(rows: DataFrame, weights: DataFrame, unknown: float) -> DataFrame:
-    """``id`` and ``perplexity`` per word of every text in ``rows``, which has the columns ``id`` and ``text``."""
-    bits = max(4, ceil(log2(max(1, weights.count()) / SHARD)))
+def _look_up(weights: pa.Table, asked: pa.Table) -> pa.Table:
+    """Answer the texts' n-grams from the weights of the same shard."""
+    grams = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in weights["grams"]]
+    grams, place = np.unique(np.concatenate([*grams, np.empty(0, np.uint64)]), return_inverse=True)
+    sums = np.bincount(place, np.concatenate([*(_unpacked(x.as_py(), np.float32) for x in weights["x"]), np.empty(0)]))
+    kind = asked.schema.field("ids").type.value_type
+    found = [pa.table({"id": pa.array([], kind), "bits": pa.array([], pa.float64()), "words": pa.array([], pa.int64())})]
+    for ids, keys, x, texts in zip(*(asked[name] for name in ("ids", "grams", "x", "texts"))):
+        times, bits = _unpacked(x.as_py(), np.int32), np.zeros(len(ids.values))
+        if not keys.is_valid:
+            found.append(pa.table({"id": ids.values, "bits": bits, "words": times.astype(np.int64)}))
+        elif len(grams):
+            keys = np.cumsum(_unpacked(keys.as_py(), np.uint64), dtype=np.uint64)
+            at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+            added = np.where(grams[at] == keys, sums[at], 0.0) * times
+            bits = np.bincount(_unpacked(texts.as_py(), np.int32), added, minlength=len(bits))
+            found.append(pa.table({"id": ids.values, "bits": bits, "words": np.zeros(len(bits), np.int64)}))
+    return pa.concat_tables([x.cast(found[0].schema) for x in found])
+
+
+def word_perplexities(rows: DataFrame, weights: DataFrame, bits: int, unknown: float) -> DataFrame:
+    """``id`` and ``perplexity`` per word of every text in ``rows``, which has the columns ``id`` and ``text``.
+
+    The texts are taken in parts, one after the other, and only one part's n-grams are on disk.
+    """
     kind = rows.schema["id"].dataType
-    names = f"shard int, asks boolean, ids array<{kind.simpleString()}>, grams binary, x binary, texts binary"
-    fields = [("shard", pa.int32()), ("asks", pa.bool_()), ("ids", pa.list_(rows.select("id").limit(0).toArrow().schema.field(0).type)), ("grams", pa.binary()), ("x", pa.binary()), ("texts", pa.binary())]
-    schema = pa.schema(fields)
+    names = f"shard int, ids array<{kind.simpleString()}>, grams binary, x binary, texts binary"
+    fields = [("shard", pa.int32()), ("ids", pa.list_(rows.select("id").limit(0).toArrow().schema.field(0).type)), ("grams", pa.binary()), ("x", pa.binary()), ("texts", pa.binary())]
     scored = rows.select("id", "text").filter(F.octet_length("text") >= LEAST_BYTES)
-    dealt = weights.mapInArrow(_deal_weights(bits, schema), names).union(scored.mapInArrow(_deal_texts(bits, schema), names))
-    added = dealt.repartition(1 << bits, "shard").sortWithinPartitions("shard", "asks").mapInArrow(_look_up, f"id {kind.simpleString()}, bits double, words long")
-    return added.groupBy("id").agg(F.sum("bits").alias("bits"), F.sum("words").alias("words")).select("id", F.pow(F.lit(2.0), -(F.col("bits") / F.col("words") + unknown)).alias("perplexity"))
+    added, parts = [], _parts(scored)
+    with passing(rows.sparkSession):
+        for part in range(parts):
+            asked = scored.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).mapInArrow(_deal_texts(bits, pa.schema(fields)), names)
+            answers = weights.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(_look_up, f"id {kind.simpleString()}, bits double, words long")
+            added.append(settled(answers.groupBy("id").agg(F.sum("bits").alias("bits"), F.sum("words").alias("words"))))
+    return reduce(DataFrame.union, added).select("id", F.pow(F.lit(2.0), -(F.col("bits") / F.col("words") + unknown)).alias("perplexity"))

@@ -21,11 +21,14 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.lotledger.output.dir"
 VERSION_PREFIX = "v="
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -159,6 +162,30 @@ def settled(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``settled`` whose tables are deleted at the end of the block.
+
+    Within the block, Spark also deletes the shuffle files of each query as soon as it has ended.
+    """
+    folders = []
+
+    def settle(df: DataFrame) -> DataFrame:
+        folders.append(new_folder(spark))
+        df.write.parquet(folders[-1], compression="zstd")
+        return spark.read.schema(df.schema).parquet(folders[-1])
+
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield settle
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+        for folder in folders:
+            fs, hpath = _fs(spark, folder)
+            fs.delete(hpath, True)
+
+
 def input_state(spark: SparkSession, paths: list[str]) -> str:
     """A short name for the present state of files: it changes when any is added, removed or rewritten."""
     found = []

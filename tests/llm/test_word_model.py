@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lotledger.llm import perplexity, word_model
+from lotledger.sources.storage import checkpoint_dir
 
 
 def slow_model(texts):
@@ -53,6 +56,21 @@ def test_scores_match_the_definition(documents):
     assert {r["id"]: r["perplexity"] for r in rows} == pytest.approx({i: expected(t) for i, t in enumerate(asked)}, rel=1e-4)
 
 
+def test_work_in_parts(documents, spark, monkeypatch):
+    """Every part counts, and of the tables in between only the packed weights and the texts' sums stay on disk."""
+    monkeypatch.setattr(word_model, "PART_BYTES", 16)
+    texts = ["the cat sat on the mat, the end", "a cat and a hat", "the cat and the hat é", "the mat sat on a cat", "thee end"]
+    asked = [*texts, "the hat sat on the cat", "nothing known here"]
+    expected = slow_model(texts)
+    folder = Path(urlparse(checkpoint_dir(spark)).path)
+    before = set(folder.iterdir())
+    model = word_model.train_words(documents(texts).select("text"))
+    rows = word_model.word_perplexities(documents(asked).select(F.col("doc_id").alias("id"), "text"), *model).collect()
+    assert {r["id"]: r["perplexity"] for r in rows} == pytest.approx({i: expected(t) for i, t in enumerate(asked)}, rel=1e-4)
+    columns = {tuple(spark.read.parquet(str(made)).columns) for made in set(folder.iterdir()) - before}
+    assert columns == {("shard", "grams", "x"), ("id", "bits", "words")}
+
+
 def test_shuffled_words_read_worse(documents, spark):
     rng = random.Random(3)
     sentence = lambda: f"the {rng.choice(['old', 'young', 'tired'])} {rng.choice(['cat', 'dog', 'horse'])} sat on the {rng.choice(['mat', 'chair', 'grass'])} and looked at a {rng.choice(['bird', 'tree', 'cloud'])}."
