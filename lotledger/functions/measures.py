weekly_inventory_audit: add up the pick feed once for all results

Symptom: The audit scanned the pick feed anew for nearly every sum in its ten results, and then read every stored result again to count its rows.
Evidence: On 3.8 million feed rows (0.11 GB of tables) it read 113.9 million rows, 33.7 million of them only to count the stored FEFO pairs.
Fix: The feed's totals per product, facility and lot are computed once and shared by the results that only add up; rows are counted as they are stored.
Effect: at 1 GB of input CPU 2304 -> 1955 s, shuffle 7.03 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 4.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 10960 -> 7921 s, shuffle 52.96 -> 40.91 GB, spill 0.00 -> 0.00 GB, read 41.95 -> 24.22 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 2240 -> 2016 s, shuffle 7.52 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 4.19 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 738 -> 570 MB.

@@ -5,7 +5,7 @@ All are built from Spark built-ins, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WIDE = "decimal(38,0)"
@@ -44,5 +44,10 @@ def sum_or_zero(col: Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(0).cast("long"))
 
 
+def row_count(rows: DataFrame) -> Column:
+    """How many rows a group has; rows that stand for several say so in ``line_rows``."""
+    return F.sum("line_rows") if "line_rows" in rows.columns else F.count(F.lit(1))
+
+
 def as_long(col: Column) -> Column:
     return col.cast("long")

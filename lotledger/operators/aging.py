@@ -16,13 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.measures import days_between
+from lotledger.functions.measures import days_between, row_count
 
 AS_OF = "2026-03-17"
 STALLED = "STALLED"
 HIGH_RISK = "HIGH RISK"
 MONITOR = "MONITOR"
 
+#: What is kept of the feed. Its ``feed_totals`` have no ids, and only they have ``line_rows``.
+AGING_COLUMNS = ["order_line_id", "order_id", "facility", "lot_id", "lifecycle_status", "order_date", "qty_fulfilled", "line_rows"]
+
 DETAIL_COLUMNS = [
     "order_line_id",
     "order_id",
@@ -41,17 +44,26 @@ DETAIL_COLUMNS = [
 def open_order_aging(lines: DataFrame, as_of: str = AS_OF, closed_status: str = "Completed") -> DataFrame:
     """Age in days at ``as_of`` of every feed row whose status is not closed."""
     return lines.where(F.col("lifecycle_status") != F.lit(closed_status)).select(
-        "order_line_id",
-        "order_id",
-        "facility",
-        "lot_id",
-        "lifecycle_status",
-        "order_date",
-        "qty_fulfilled",
+        *[c for c in AGING_COLUMNS if c in lines.columns],
         days_between(F.lit(as_of).cast("date"), F.col("order_date")).alias("days_open"),
     )
 
 
+def feed_totals(lines: DataFrame, as_of: str = AS_OF, stall_days: int = 2, closed_status: str = "Completed") -> DataFrame:
+    """The feed added up per product, facility and lot, for analyses that only count rows and sum picked units.
+
+    They take it in place of the feed: ``qty_fulfilled`` holds the units of ``line_rows`` rows. Rows stalled at
+    ``as_of`` are added up for each status, under their latest order date, and so are still found to be stalled. All
+    others lose their status.
+    """
+    days_open = days_between(F.lit(as_of).cast("date"), F.col("order_date"))
+    stalled = (F.col("lifecycle_status") != F.lit(closed_status)) & (days_open > F.lit(stall_days))
+    status = F.when(stalled, F.col("lifecycle_status")).alias("lifecycle_status")
+    return lines.groupBy("sku_id", "facility", "lot_id", status).agg(
+        F.max("order_date").alias("order_date"), F.sum("qty_fulfilled").alias("qty_fulfilled"), F.count(F.lit(1)).alias("line_rows")
+    )
+
+
 def stalled_order_flags(lines: DataFrame, as_of: str = AS_OF, stall_days: int = 2, closed_status: str = "Completed") -> DataFrame:
     """Open rows marked ``STALLED`` when open longer than ``stall_days``, else ``OK``."""
     aged = open_order_aging(lines, as_of, closed_status)
@@ -134,7 +146,7 @@ def stalled_order_breakdown(
     stalled = stalled_order_flags(lines, as_of, stall_days).where(F.col("stalled_flag") == STALLED)
     # Summed per lot first, so a hot lot meets the lot master as a few rows.
     per_lot = stalled.groupBy("lot_id", "facility", "lifecycle_status").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("qty_fulfilled").alias("units")
+        row_count(stalled).alias("orders"), F.sum("qty_fulfilled").alias("units")
     )
     to_expiry = days_between(F.col("expiration_date"), F.lit(as_of).cast("date"))
     high_risk = F.when(to_expiry <= F.lit(risk_days), F.col("orders")).otherwise(0)

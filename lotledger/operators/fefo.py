@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.measures import days_between, pct
+from lotledger.functions.measures import days_between, pct, row_count
 
 VIOLATION_COLUMNS = [
     "order_line_id",
@@ -192,7 +192,7 @@ def _violation_rows(joined: DataFrame) -> DataFrame:
     )
 
 
-def fefo_violations(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFrame:
+def fefo_violations(lines: DataFrame, lots: DataFrame, boh: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Every (picked line, earlier stocked lot) pair of the same product and facility.
 
     ``days_difference`` is the earlier lot's expiry minus the picked lot's,
@@ -201,10 +201,12 @@ def fefo_violations(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFr
     A lot with very many lines has as many rows here as lines times earlier
     lots, so its lines are dealt out over several parts, and its pairs are
     repeated for each. Only the few combinations with more than one part are
-    sent to the feed.
+    sent to the feed. ``totals`` are the feed's ``aging.feed_totals``, if at hand; the combinations are then taken from them.
     """
     keys = ["sku_id", "facility", "lot_id"]
-    combos = lines.groupBy(*keys).agg(F.expr(f"(count(1) - 1) div {LINES_PER_PART}").alias("last_part"))
+    combos = picked_by_combination(lines if totals is None else totals).select(
+        *keys, F.expr(f"(line_rows - 1) div {LINES_PER_PART}").alias("last_part")
+    )
     pairs = with_earlier_lots(combos, lots, boh).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), "last_part")))
     part = F.pmod(F.xxhash64("order_line_id"), F.coalesce("last_part", F.lit(0)) + 1)
     feed = (
@@ -219,7 +221,7 @@ def fefo_violations(lines: DataFrame, lots: DataFrame, boh: DataFrame) -> DataFr
 def picked_by_combination(lines: DataFrame) -> DataFrame:
     """Feed rows and units picked per (sku_id, facility, lot_id), NULL keys included."""
     return lines.groupBy("sku_id", "facility", "lot_id").agg(
-        F.count(F.lit(1)).alias("line_rows"), F.sum("qty_fulfilled").alias("units")
+        row_count(lines).alias("line_rows"), F.sum("qty_fulfilled").alias("units")
     )
 
 

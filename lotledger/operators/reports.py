@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.measures import days_between
+from lotledger.functions.measures import days_between, row_count
 from lotledger.operators.current_state import ORDER_LINE_STATUS_UPSERT_SQL
 from lotledger.operators.aging import AS_OF, HIGH_RISK, STALLED, stalled_order_flags
 from lotledger.operators.excursions import excursion_lots, units_at_risk
@@ -41,7 +41,7 @@ def stalled_by_lot_row(lines: DataFrame, lots: DataFrame, as_of: str = AS_OF, st
     """
     stalled = stalled_order_flags(lines, as_of, stall_days).where(F.col("stalled_flag") == STALLED)
     per_lot = stalled.groupBy("lot_id", "facility").agg(
-        F.count(F.lit(1)).alias("stalled_lines"), F.sum("qty_fulfilled").alias("stalled_units")
+        row_count(stalled).alias("stalled_lines"), F.sum("qty_fulfilled").alias("stalled_units")
     )
     joined = per_lot.join(lots.select("lot_id", F.col("facility").alias("lot_facility"), "expiration_date"), "lot_id")
     to_expiry = days_between(F.col("expiration_date"), F.lit(as_of).cast("date"))

@@ -18,13 +18,16 @@ Calling the job again on the same tables:
 * with ``replace=True``, starts a new run, whose manifest then supersedes the
   earlier week's results. Nothing is appended to an earlier run and nothing
   is deleted.
+
+Most results only add up the pick feed. Its totals are therefore computed once
+for each call and shared by them, and rows are counted as they are stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import aging, excursions, fefo, quality, reports
@@ -38,19 +41,23 @@ RUN_PREFIX = "r="
 MANIFEST = "_manifest"
 
 
-def audit_results(t: InventoryTables, as_of: str) -> dict[str, Callable[[], DataFrame]]:
-    """The ten results of the audit, in storing order, as deferred DataFrames."""
+def audit_results(t: InventoryTables, as_of: str, totals: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """The ten results of the audit, in storing order, as deferred DataFrames.
+
+    With ``totals``, the ``aging.feed_totals`` at ``as_of``, the feed itself is read only for results that list its rows.
+    """
+    added = t if totals is None else t.with_lines(totals)
     return {
         "dq_issue_log": lambda: quality.dq_issue_log(t.lots, t.boh, t.lines),
-        "eow_reconciliation": lambda: recon.reconcile(t.lots, t.boh, t.counts, t.lines),
-        "fefo_compliance": lambda: fefo.fefo_compliance(t.lines, t.lots, t.boh),
-        "fefo_violations": lambda: fefo.fefo_violations(t.lines, t.lots, t.boh),
-        "excursion_impact": lambda: excursions.excursion_impact(t.skus, t.lots, t.boh, t.counts, t.lines),
+        "eow_reconciliation": lambda: recon.reconcile(t.lots, t.boh, t.counts, added.lines),
+        "fefo_compliance": lambda: fefo.fefo_compliance(added.lines, t.lots, t.boh),
+        "fefo_violations": lambda: fefo.fefo_violations(t.lines, t.lots, t.boh, totals),
+        "excursion_impact": lambda: excursions.excursion_impact(t.skus, t.lots, t.boh, t.counts, added.lines),
         "stalled_order_detail": lambda: aging.stalled_lines_with_expiry(t.lines, t.lots, as_of).select(*aging.DETAIL_COLUMNS),
-        "stalled_order_breakdown": lambda: aging.stalled_order_breakdown(t.lines, t.lots, as_of),
-        "root_cause_ranking": lambda: reports.root_cause_ranking(t, as_of),
-        "facility_risk_scorecard": lambda: reports.facility_risk_scorecard(t, as_of),
-        "lot_action_list": lambda: reports.lot_action_list(t, as_of),
+        "stalled_order_breakdown": lambda: aging.stalled_order_breakdown(added.lines, t.lots, as_of),
+        "root_cause_ranking": lambda: reports.root_cause_ranking(added, as_of),
+        "facility_risk_scorecard": lambda: reports.facility_risk_scorecard(added, as_of),
+        "lot_action_list": lambda: reports.lot_action_list(added, as_of),
     }
 
 
@@ -99,17 +106,18 @@ def weekly_inventory_audit(spark: SparkSession, source_dir: str, as_of: str = ag
 
     t = InventoryTables.from_dir(spark, source_dir)
     counts = []
-    for name, build in audit_results(t, as_of).items():
-        result_dir = f"{run_dir}/{name}"
-        path = storage.latest_version_path(spark, result_dir)
-        if path is None:
-            path = storage.store_version(build(), result_dir)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("output_name"), "row_count"
-        ))
-    manifest = counts[0]
-    for part in counts[1:]:
-        manifest = manifest.unionByName(part)
+    with storage.passing(spark) as settle:
+        for name, build in audit_results(t, as_of, settle(aging.feed_totals(t.lines, as_of))).items():
+            result_dir = f"{run_dir}/{name}"
+            path = storage.latest_version_path(spark, result_dir)
+            if path is None:
+                stored = Observation()
+                storage.store_version(build().observe(stored, F.count(F.lit(1)).alias("row_count")), result_dir)
+                counts.append((name, stored.get["row_count"]))
+            else:
+                counts.append((name, spark.read.parquet(path).count()))
+    rows = [F.struct(F.lit(name).alias("output_name"), F.lit(n).cast("long").alias("row_count")) for name, n in counts]
+    manifest = spark.range(1).select(F.inline(F.array(*rows)))
     path = storage.store_version(manifest.coalesce(1), f"{run_dir}/{MANIFEST}")
     return spark.read.parquet(path)
 

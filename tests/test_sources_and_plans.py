@@ -7,11 +7,13 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.operators import aging, allocation, fefo, reports
 from lotledger.operators import reconciliation as recon
 from lotledger.plans import weekly_audit
 from lotledger.sources import schemas as S
+from lotledger.sources.storage import settled
 from lotledger.sources.tables import InventoryTables, MissingColumnError, scan_boh_snapshot, scan_skus
 
 from .rowcompare import multiset_diff
@@ -83,6 +85,27 @@ def test_weekly_audit_follows_its_input(spark, data_dir, tmp_path):
         assert not multiset_diff(stored.collect(), [tuple(r) for r in build().collect()]), name
 
 
+def test_audit_reads_the_feed_once_for_all_sums(spark, data_dir):
+    t = InventoryTables.from_dir(spark, f"{data_dir}/sf0.001")
+    totals = settled(aging.feed_totals(t.lines))
+    plans = {name: _plan(build()) for name, build in weekly_audit.audit_results(t, aging.AS_OF, totals).items()}
+    scans = {name: sum("FileScan" in x and "inv_order_lines" in x for x in plan.splitlines()) for name, plan in plans.items()}
+    assert {name: n for name, n in scans.items() if n} == {"dq_issue_log": 2, "fefo_violations": 1, "stalled_order_detail": 1}
+
+
+def test_totals_give_the_same_audit_as_the_feed(spark, data_dir):
+    t = InventoryTables.from_dir(spark, f"{data_dir}/sf0.001")
+    # Made up for the test: rows that come twice and rows that lack a value.
+    some = t.lines.where("crc32(order_line_id) % 5 = 0")
+    lines = t.lines.unionByName(some)
+    for column in ("sku_id", "facility", "lot_id", "lifecycle_status", "order_date", "qty_fulfilled"):
+        lines = lines.unionByName(some.withColumn(column, F.lit(None).cast(some.schema[column].dataType)))
+    t = t.with_lines(settled(lines))
+    plain = weekly_audit.audit_results(t, aging.AS_OF)
+    for name, build in weekly_audit.audit_results(t, aging.AS_OF, settled(aging.feed_totals(t.lines))).items():
+        assert not multiset_diff(build().collect(), [tuple(r) for r in plain[name]().collect()]), name
+
+
 def test_wide_view_streams_the_feed_past_hashed_lots(spark, data_dir):
     t = InventoryTables.from_dir(spark, f"{data_dir}/sf0.01")
     join = _plan(fefo.stocked_lot_order_lines(t.lots, t.boh, t.lines)).split("ShuffledHashJoin [lot_id")
