lot_dispatch_summary: tell ids apart in tasks of bounded size

Symptom: Counting the distinct lines and orders of each lot spilled to disk, more so the larger the feed.
Evidence: Each scan task held nearly all its ids in memory before moving them, though few repeat. On 3.8 million lines (0.10 GB) with four tasks in a heap of 1.5 GB, 289 MB were spilled.
Fix: Ids are dealt out as they come, to one task for about 500,000 of them, and told apart there.
Effect: at 1 GB of input CPU 829 -> 632 s, shuffle 2.80 -> 3.54 GB, spill 1.59 -> 0.00 GB, read 0.70 -> 0.93 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 738 -> 252 MB; at 6 GB of input CPU 3665 -> 2846 s, shuffle 19.49 -> 22.64 GB, spill 9.83 -> 0.00 GB, read 4.19 -> 5.57 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 1443 -> 772 MB; with hot keys, at 1 GB of input CPU 684 -> 654 s, shuffle 2.53 -> 3.27 GB, spill 1.45 -> 0.00 GB, read 0.68 -> 0.89 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -1,7 +1,8 @@
 """Stock movement per lot: picks, positions, fill rates and near-expiry stock.
 
 Every measure here is an aggregate of the pick feed at lot or product grain,
-reduced map-side before any shuffle, then combined with the lot-grain tables.
+reduced map-side before any shuffle (distinct ids aside), then combined with
+the lot-grain tables.
 ``lot_stock_position`` combines four tables with a union and one grouping
 instead of a chain of full outer joins: one shuffle, and a lot missing from
 any table is kept without special cases.
@@ -9,6 +10,8 @@ any table is kept without special cases.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +20,31 @@ from lotledger.functions.sqltext import pct_sql
 from lotledger.operators.fefo import AVAILABLE_LOTS_SQL, available_lots
 
 
+#: Ids that one task tells apart, about.
+TASK_IDS = 500_000
+
+
 def lot_dispatch_summary(lines: DataFrame) -> DataFrame:
-    """Lines, distinct lines and orders, units ordered and picked per (lot_id, facility)."""
-    return lines.groupBy("lot_id", "facility").agg(
-        F.count(F.lit(1)).alias("line_rows"),
-        F.countDistinct("order_line_id").alias("distinct_lines"),
-        F.countDistinct("order_id").alias("distinct_orders"),
+    """Lines, distinct lines and orders, units ordered and picked per (lot_id, facility).
+
+    Nearly every row has ids of its own, so holding them before they are moved saves nothing. They are dealt out as
+    they come, to as many tasks as there are ids to tell apart: a task's memory does not grow with the feed.
+    """
+    lot = ["lot_id", "facility"]
+    tasks = max(1, ceil(2 * lines.count() / TASK_IDS))
+    is_line = F.col("kind") == "order_line_id"
+    ids = (
+        lines.unpivot(lot, ["order_line_id", "order_id"], "kind", "id")
+        .where(F.col("id").isNotNull())
+        .select(*lot, is_line.alias("is_line"), "id")
+        .repartition(tasks, *lot, "is_line", "id")
+        .distinct()
+    )
+    rows = lines.select(*lot, F.lit(None).cast("boolean").alias("is_line"), F.lit(1).alias("row"), "qty_ordered", "qty_fulfilled")
+    return rows.unionByName(ids.drop("id"), allowMissingColumns=True).groupBy(*lot).agg(
+        F.count("row").alias("line_rows"),
+        F.count_if(F.col("is_line")).alias("distinct_lines"),
+        F.count_if(~F.col("is_line")).alias("distinct_orders"),
         F.sum("qty_ordered").alias("units_ordered"),
         F.sum("qty_fulfilled").alias("units_fulfilled"),
     )

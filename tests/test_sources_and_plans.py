@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators import aging, allocation, fefo, reports
+from lotledger.operators import aging, allocation, fefo, movement, reports
 from lotledger.operators import reconciliation as recon
 from lotledger.plans import weekly_audit
 from lotledger.sources import schemas as S
@@ -106,6 +107,21 @@ def test_totals_give_the_same_audit_as_the_feed(spark, data_dir):
         assert not multiset_diff(build().collect(), [tuple(r) for r in plain[name]().collect()]), name
 
 
+def test_ids_are_told_apart_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(movement, "TASK_IDS", 50, raising=False)
+    # Made up for the test: a hot lot, lines that come twice, and rows without a lot or an id.
+    rows = [(None if i % 7 == 0 else "L1" if i % 3 else "L2", "A", f"N{i // 2}" if i % 11 else None, f"O{i // 5}" if i % 13 else None, i, None) for i in range(300)]
+    lines = spark.createDataFrame(rows, "lot_id string, facility string, order_line_id string, order_id string, qty_ordered long, qty_fulfilled long")
+    summary = movement.lot_dispatch_summary(lines)
+    assert re.findall(r", (\d+)\), REPARTITION_BY_NUM", _plan(summary)) == ["12"]
+    expected = []
+    for lot in (None, "L1", "L2"):
+        own = [r for r in rows if r[0] == lot]
+        expected.append((lot, "A", len(own), len({r[2] for r in own} - {None}), len({r[3] for r in own} - {None}), sum(r[4] for r in own), None))
+    assert not multiset_diff(summary.collect(), expected)
+    assert movement.lot_dispatch_summary(lines.limit(0)).collect() == []
+
+
 def test_wide_view_streams_the_feed_past_hashed_lots(spark, data_dir):
     t = InventoryTables.from_dir(spark, f"{data_dir}/sf0.01")
     join = _plan(fefo.stocked_lot_order_lines(t.lots, t.boh, t.lines)).split("ShuffledHashJoin [lot_id")
