op12_spelling_variants: look words up by half of the edited side

Symptom: The join that finds words one letter apart took far more CPU time than its result needs.
Evidence: On 0.10 GB of documents, 282,392 words gave 187 million candidates for 1.3 million pairs; the longest list of words to compare had 4,718 entries, and candidates grow with the square of a list.
Fix: Words are looked up with half of the letters on the side of the edit, not just one, and each pair is found from one of its words only.
Effect: at 0.6 GB of input CPU 838 -> 673 s, shuffle 0.89 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.95 GB, longest task 57 -> 24 s, peak JVM execution memory of a task 201 -> 222 MB; at 6 GB of input CPU 6116 -> 3330 s, shuffle 5.16 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 7.57 GB, longest task 356 -> 55 s, peak JVM execution memory of a task 352 -> 277 MB; with hot keys, at 0.6 GB of input CPU 451 -> 416 s, shuffle 0.46 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 130 -> 147 MB.

@@ -6,9 +6,9 @@ the two cheapest of them that do not overlap are its pivots. One edit spoils at
 of two words that differ by one edit, the one whose prefix ends earlier keeps a pivot in the prefix of the other.
 
 The pivots also limit the positions. Either the edit is behind the first pivot, and both words begin alike up to its
-end, or it is in front of the second, and both end alike from its start. Of the rest, the first or the last letter
-is the same too, unless the rest is that one letter. So a pivot is looked up with its side of the word and such a
-letter, which makes the lists short however many words share a letter pair. What is found is verified.
+end, or it is in front of the second, and both end alike from its start. Of the rest, the edit spoils the first or
+the last half, and the other half is the same too. So a pivot is looked up with its side of the word and such a half,
+which makes the lists short however many words share a letter pair. What is found is verified.
 """
 
 from __future__ import annotations
@@ -68,12 +68,14 @@ def pivots(costs: list[float]) -> tuple[int, int]:
 
 
 def places(word: str, at: int) -> tuple[list[str], list[str]]:
-    """Where a bigram stands, for an edit behind it and for one in front of it: the side without the edit, and a letter
-    of the other side, its first or its last."""
+    """Where a bigram stands, for an edit behind it and for one in front of it: the side without the edit, and half of
+    the other side, its first or its last. An odd number of letters is halved both ways: with the smaller half, the word
+    meets words of its length and shorter ones, with the larger half longer ones."""
     described = []
     for mark, side, rest in (("^", word[: at + 2], word[at + 2 :]), ("$", word[at:], word[:at])):
-        letters = [f"first {rest[0]}", f"last {rest[-1]}"] if rest else []
-        described.append([f"{mark}{side} {x}" for x in letters + ["short"] * (len(rest) < 2)])
+        halves = sorted({len(rest) // 2, (len(rest) + 1) // 2})
+        kept = [f"first {rest[:n]}" for n in halves] + [f"last {rest[len(rest) - n :]}" for n in halves if n]
+        described.append([f"{mark}{side} {x}" for x in kept])
     return tuple(described)
 
 
@@ -108,13 +110,17 @@ def near_words(words: DataFrame) -> DataFrame:
     indexed = words.select("word", "n").mapInArrow(_index(bigram_counts(words)), "word string, n long, place string, is_pivot boolean, last int")
     entries = settled(indexed.withColumn("place", F.xxhash64("place")))
     others = entries.select("place", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
+    # Of two words whose prefixes end alike, either would find the other.
     found = (
         entries.filter("is_pivot")
         .join(others, "place")
-        .filter((F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1))
+        .filter("last < other_last OR last = other_last AND word < other")
+        .filter(F.levenshtein("word", "other", 1) == 1)
+        .select("word", "n", "other", "other_n")
+        .distinct()
     )
     both = F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
-    return found.select(F.inline(both)).distinct()
+    return found.select(F.inline(both))
 
 
 def roots(forms: DataFrame, most: int) -> DataFrame:

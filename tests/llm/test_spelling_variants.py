@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from lotledger.llm.spelling_variants import near_words, pivots, spelling_variants
+from lotledger.llm.spelling_variants import near_words, pivots, places, spelling_variants
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -66,6 +66,17 @@ def test_pivots_do_not_overlap():
     assert pivots([4, 1, 1, 4]) in [(0, 2), (1, 3)]
 
 
+def test_words_share_a_place_only_with_half_of_the_edited_side():
+    shared = lambda a, b: set(places(a, 0)[0]) & set(places(b, 0)[0])
+    assert not shared("xyabcdef", "xyaghijf") and not shared("xyabcd", "xyaefd")
+    sides = ["", "a", "b", "ab", "ba", "aab", "aba", "bab", "abab", "abba", "babab", "ababab"]
+    for a in sides:
+        for b in sides:
+            if one_edit(a, b):
+                assert shared(f"xy{a}", f"xy{b}"), (a, b)
+                assert set(places(f"{a}xy", len(a))[1]) & set(places(f"{b}xy", len(b))[1]), (a, b)
+
+
 def test_tables_without_words(documents):
     assert spelling_variants(documents([None, "one two"])).collect() == []
     assert near_words(documents(["x"]).selectExpr("text AS word", "doc_id AS n").limit(0)).collect() == []
